@@ -15,8 +15,8 @@ INF = float("inf")
 
 # A decimal or scientific number after trimming: 1, -2.5, .5, 3., 1.2e-03.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# White space at either end, tabs included.
-EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from either end of delivered text: space, tab, line breaks.
+EDGE_SPACE = " \t\n\r\f\x0b"
 
 
 def col(c) -> Column:
@@ -59,7 +59,7 @@ def bound_position(p, lo=0.0, hi=2.0, fallback=1.0) -> Column:
 
 def trimmed(c) -> Column:
     """Text with white space (spaces, tabs, line breaks) removed at both ends."""
-    return F.regexp_replace(col(c), EDGE_SPACE, "")
+    return F.btrim(col(c), F.lit(EDGE_SPACE))
 
 
 def parse_number(c) -> Column:
