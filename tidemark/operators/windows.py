@@ -74,21 +74,62 @@ def _ema_block(decay: float) -> int:
     return max(1, min(1 << 30, int(600.0 / -math.log(decay))))
 
 
+def decayed_sums(df: DataFrame, values: dict, decay: float, step: str,
+                 keys=schema.KEYS, t=schema.TIME) -> DataFrame:
+    """Add y_t = sum over earlier-or-current rows k of z_k decay^(step_t - step_k), per column.
+
+    ``values`` maps output names to the weighted inputs z (null counts as 0);
+    ``step`` is a non-decreasing integer column (the decay exponent), null on
+    rows the sums should skip.
+
+    The recurrence is solved in closed form, without a Python UDF. Steps are
+    cut into blocks small enough that decay^-(offset) cannot overflow; inside a
+    block a running sum of z decay^-(offset) gives the local part, and the
+    previous block's last value, decayed, carries the history. Older blocks
+    weigh decay^block < 1e-260 and vanish in double precision. All columns
+    share the block spec, so any number of sums costs the same two windows,
+    O(1) work per row.
+    """
+    block = _ema_block(decay)
+    tmp = "__ds"
+    step_c = F.col(step)
+    staged = df.withColumns({f"{tmp}_blk": F.floor(step_c / block), f"{tmp}_off": step_c % block})
+    blk, off = F.col(f"{tmp}_blk"), F.col(f"{tmp}_off")
+    w = ordered(keys, t)
+    in_block = Window.partitionBy(*keys, f"{tmp}_blk").orderBy(t).rowsBetween(UNBOUNDED, 0)
+    scale = F.pow(F.lit(decay), -off)
+    staged = staged.withColumns(
+        {
+            f"{tmp}_loc_{name}": F.pow(F.lit(decay), off)
+            * F.sum(F.when(step_c.isNotNull(), F.coalesce(z, F.lit(0.0)) * scale)).over(in_block)
+            for name, z in values.items()
+        }
+    )
+    last_in_block = F.lead(blk).over(w) > blk
+    staged = staged.withColumn(f"{tmp}_isend", last_in_block)
+    before = w.rowsBetween(UNBOUNDED, -1)
+    prev_blk = F.last(F.when(F.col(f"{tmp}_isend"), blk), True).over(before)
+    carried = {}
+    for name in values:
+        loc = F.col(f"{tmp}_loc_{name}")
+        carry = F.last(F.when(F.col(f"{tmp}_isend"), loc), True).over(before)
+        carried[name] = F.when(
+            step_c.isNotNull(),
+            loc + F.when(prev_blk == blk - 1, carry * F.pow(F.lit(decay), off + 1)).otherwise(F.lit(0.0)),
+        )
+    out = staged.withColumns(carried)
+    return out.drop(f"{tmp}_blk", f"{tmp}_off", f"{tmp}_isend", *[f"{tmp}_loc_{n}" for n in values])
+
+
 def ema(df: DataFrame, source: str, out: str, alpha: float, nulls: str = "zero",
         keys=schema.KEYS, t=schema.TIME) -> DataFrame:
     """Exponential moving average y = alpha x + (1 - alpha) y_prev, seeded by the first non-null x.
 
     ``nulls="zero"``: after the seed a null x counts as 0 (the average still decays);
     ``nulls="hold"``: a null x leaves the average unchanged.
-    Rows before the seed are null.
-
-    The recurrence is solved in closed form, without a Python UDF: with
-    d = 1 - alpha and z the weighted inputs (x on the seed row, alpha x after),
-    y_t = sum_k z_k d^(t-k). Steps are cut into blocks small enough that
-    d^(-offset) cannot overflow; inside a block a running sum of z d^(-offset)
-    gives the local part, and the previous block's last value, decayed, carries
-    the history. Older blocks weigh d^block < 1e-260 and vanish in double
-    precision. Two window passes, O(1) work per row.
+    Rows before the seed are null. With d = 1 - alpha and weighted inputs
+    z (x on the seed row, alpha x after), y_t = sum_k z_k d^(t-k), computed by
+    :func:`decayed_sums` without any Python code.
     """
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must lie in (0, 1]")
@@ -109,39 +150,12 @@ def ema(df: DataFrame, source: str, out: str, alpha: float, nulls: str = "zero",
     if nulls == "zero":
         staged = staged.drop(f"{tmp}_rn")
     step_c = F.col(f"{tmp}_step")
-    is_seed = (step_c == 0) & x.isNotNull()
-    z = F.when(is_seed, x).otherwise(F.lit(alpha) * F.coalesce(x, F.lit(0.0)))
     if alpha == 1.0:
         # No memory: y is x itself (zero mode) or the last value seen (hold mode).
         value = F.coalesce(x, F.lit(0.0)) if nulls == "zero" else F.last(x, True).over(running)
         return staged.withColumn(out, F.when(step_c.isNotNull(), value)).drop(f"{tmp}_step")
-    decay = 1.0 - alpha
-    block = _ema_block(decay)
-    staged = staged.withColumns(
-        {
-            f"{tmp}_blk": F.floor(step_c / block),
-            f"{tmp}_off": step_c % block,
-            f"{tmp}_z": F.when(step_c.isNotNull(), z),
-        }
-    )
-    blk, off = F.col(f"{tmp}_blk"), F.col(f"{tmp}_off")
-    in_block = Window.partitionBy(*keys, f"{tmp}_blk").orderBy(t).rowsBetween(UNBOUNDED, 0)
-    local = F.pow(F.lit(decay), off) * F.sum(
-        F.col(f"{tmp}_z") * F.pow(F.lit(decay), -off)
-    ).over(in_block)
-    staged = staged.withColumn(f"{tmp}_loc", local)
-    block_end = F.when(F.lead(blk).over(w) > blk, F.col(f"{tmp}_loc"))
-    staged = staged.withColumn(f"{tmp}_end", block_end)
-    carry = F.last(F.col(f"{tmp}_end"), True).over(w.rowsBetween(UNBOUNDED, -1))
-    prev_blk = F.last(F.when(F.col(f"{tmp}_end").isNotNull(), blk), True).over(
-        w.rowsBetween(UNBOUNDED, -1)
-    )
-    value = F.col(f"{tmp}_loc") + F.when(
-        prev_blk == blk - 1, carry * F.pow(F.lit(decay), off + 1)
-    ).otherwise(F.lit(0.0))
-    return staged.withColumn(out, F.when(step_c.isNotNull(), value)).drop(
-        f"{tmp}_step", f"{tmp}_blk", f"{tmp}_off", f"{tmp}_z", f"{tmp}_loc", f"{tmp}_end"
-    )
+    z = F.when((step_c == 0) & x.isNotNull(), x).otherwise(F.lit(alpha) * x)
+    return decayed_sums(staged, {out: z}, 1.0 - alpha, f"{tmp}_step", keys, t).drop(f"{tmp}_step")
 
 
 def span_alpha(span: float) -> float:

@@ -259,3 +259,25 @@ def weekday_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     se = F.when(F.col("_n") >= 2, F.col("_sd") / F.sqrt(F.col("_n")))
     return agg.select("market", "weekday", "n_rows", "mean_return", "mean_lagged", se.alias("se_return"))
+
+
+def resolve_feature_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resolve hand-edited feature lists to canonical history columns, in order, without repeats.
+
+    Names are trimmed and matched case-insensitively against the known feature
+    columns through a literal lookup map. A column named twice keeps its first
+    position; names that match nothing are reported once with no rank.
+    """
+    lookup = F.create_map(*[F.lit(x) for c in schema.NAMEABLE_COLUMNS for x in (c.upper(), c)])
+    raw = read_table(spark, base_dir, "feature_sets")
+    text = F.btrim(F.col("column_name"), F.lit(" \t\n\r\f\x0b"))
+    named = raw.select("set_name", "position", text.alias("_text"), lookup[F.upper(text)].alias("_canon"))
+    per_name = named.groupBy(
+        "set_name", F.coalesce("_canon", "_text").alias("canonical"), F.col("_canon").isNotNull().alias("matched")
+    ).agg(F.min("position").alias("_first"))
+    order = Window.partitionBy("set_name", "matched").orderBy("_first", "canonical")
+    return per_name.select(
+        "set_name", "canonical",
+        F.when(F.col("matched"), F.row_number().over(order)).cast("int").alias("rank"),
+        "matched",
+    )

@@ -16,8 +16,14 @@ from tidemark.operators.scoring import adjusted_sharpe
 from tidemark.session import output_dir
 from tidemark.sources.tables import history, latest_signals, read_table, signals
 
-SIG = F.col("signal")
-USABLE = SIG.isNotNull() & ~F.isnan(SIG)
+
+def _signal():
+    return F.col("signal")
+
+
+def _usable():
+    """A submitted signal that is a number (not null, not NaN)."""
+    return F.col("signal").isNotNull() & ~F.isnan(F.col("signal"))
 
 
 def score_signal_runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,7 +35,7 @@ def score_signal_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     sig = signals(spark, base_dir)
     h = history(spark, base_dir).select("series_id", "date_id", schema.RETURN, schema.RATE)
     joined = sig.join(h, ["series_id", "date_id"])
-    ok = USABLE & (SIG >= 0) & (SIG <= 2)
+    ok = _usable() & (_signal() >= 0) & (_signal() <= 2)
     scored = adjusted_sharpe(
         joined, ["run_id"], "signal",
         extra_aggs=[F.bool_and(ok).alias("valid")],
@@ -55,11 +61,11 @@ def validate_runs(raw: DataFrame) -> DataFrame:
     """Range, null and count checks per run, with a pass flag."""
     per_day = Window.partitionBy("run_id", "date_id")
     kept = latest_signals(raw.withColumn("_subs", F.count(F.lit(1)).over(per_day)))
-    number = F.when(USABLE, SIG)
+    number = F.when(_usable(), _signal())
     return kept.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(~USABLE).alias("n_null"),
-        F.count_if(USABLE & ((SIG < 0) | (SIG > 2))).alias("n_out"),
+        F.count_if(~_usable()).alias("n_null"),
+        F.count_if(_usable() & ((_signal() < 0) | (_signal() > 2))).alias("n_out"),
         F.min(number).alias("min_signal"),
         F.max(number).alias("max_signal"),
         F.avg(number).alias("mean_signal"),
@@ -95,16 +101,16 @@ def export_run_signals(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def position_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up and down days, mean position overall and on up days, active days per run."""
-    sig = signals(spark, base_dir).where(USABLE)
+    sig = signals(spark, base_dir).where(_usable())
     h = history(spark, base_dir).select("series_id", "date_id", schema.RETURN)
     j = sig.join(h, ["series_id", "date_id"])
     r = F.col(schema.RETURN)
     return j.groupBy("run_id").agg(
         F.count_if(r > 0).alias("up_days"),
         F.count_if(r < 0).alias("down_days"),
-        F.avg(SIG).alias("mean_position"),
-        F.avg(F.when(r > 0, SIG)).alias("mean_up"),
-        F.count_if(SIG > 0.01).alias("n_active"),
+        F.avg(_signal()).alias("mean_position"),
+        F.avg(F.when(r > 0, _signal())).alias("mean_up"),
+        F.count_if(_signal() > 0.01).alias("n_active"),
     )
 
 
@@ -116,8 +122,8 @@ def position_histogram(spark: SparkSession, base_dir: str, bins: int = 80,
     generated per strategy from the small strategy table and left-joined.
     """
     width = (hi - lo) / bins
-    sig = signals(spark, base_dir).where(USABLE & (SIG >= lo) & (SIG <= hi))
-    b = F.least(F.floor((SIG - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    sig = signals(spark, base_dir).where(_usable() & (_signal() >= lo) & (_signal() <= hi))
+    b = F.least(F.floor((_signal() - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
     counts = sig.groupBy("strategy", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("strategy").agg(F.sum("n").alias("_total"))
     grid = totals.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
@@ -141,11 +147,11 @@ def signal_lookup_fallback(spark: SparkSession, base_dir: str, sources=LOOKUP_OR
     signal_id). The history is then left-joined to that table once.
     """
     raw = read_table(spark, base_dir, "signal_runs").where(
-        F.col("strategy").isin(*sources) & USABLE
+        F.col("strategy").isin(*sources) & _usable()
     )
     order = F.struct("submitted_at", "signal_id")
     picks = raw.groupBy("series_id", "date_id").agg(
-        *[F.max_by(SIG, F.when(F.col("strategy") == s, order)).alias(f"_s{k}") for k, s in enumerate(sources)]
+        *[F.max_by(_signal(), F.when(F.col("strategy") == s, order)).alias(f"_s{k}") for k, s in enumerate(sources)]
     )
     h = history(spark, base_dir).select("series_id", "date_id")
     j = h.join(picks, ["series_id", "date_id"], "left")
