@@ -121,7 +121,7 @@ def utility_position(mu, var, cvar, tail_var, anchor, weights=None) -> Column:
     """
     k = dict(UTILITY_WEIGHTS, **(weights or {}))
     a = F.lit(k["var"]) * col(var) + F.lit(k["tail"]) * col(tail_var) + F.lit(k["anchor"])
-    b = col(mu) + F.lit(k["cvar"]) * col(cvar) + F.lit(2.0 * k["anchor"]) * lit(anchor)
+    b = col(mu) + F.lit(k["cvar"]) * col(cvar) + F.lit(2.0 * k["anchor"]) * (col(anchor) if isinstance(anchor, str) else lit(anchor))
     u = b / (F.lit(2.0) * a)
     below = F.greatest(F.lit(0.0), (b + F.lit(2.0 * k["under"])) / (F.lit(2.0) * (a + F.lit(k["under"]))))
     above = F.least(F.lit(2.0), F.greatest(F.lit(1.2), (b - F.lit(k["lever"])) / (F.lit(2.0) * a)))
