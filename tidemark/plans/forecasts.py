@@ -6,7 +6,7 @@ twenty lower-tail quantiles (levels 0.01 ... 0.20) and a log variance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schema
@@ -136,3 +136,77 @@ def forecast_error_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(F.abs(err)).alias("mae"),
     )
 
+
+
+# ---------------------------------------------------------------- rule searches
+
+
+def realised_forecasts(spark: SparkSession, base_dir: str, family: str = "alpha") -> DataFrame:
+    """The family's forecast f and the realised return r of each bank day.
+
+    Bank days follow each series' history, so their returns come from the
+    serving feed: the lagged return delivered with the next served day.
+    """
+    f = family_forecast(spark, base_dir, family)
+    realised = backfill_labels(serving(spark, base_dir)).select(
+        "series_id", "date_id", F.col(schema.RETURN).alias("r")
+    )
+    return f.join(realised, ["series_id", "date_id"]).where(F.col("f").isNotNull() & F.col("r").isNotNull())
+
+
+def _candidate_errors(rows: DataFrame, candidates: list[dict], position) -> DataFrame:
+    """MSE of ``position(candidate)`` against r for every candidate.
+
+    The fixed candidate list is expanded per row as a generator inside the scan
+    and folded into a partial aggregate per candidate, so no expanded rows move.
+    """
+    fields = sorted(k for k in candidates[0] if k != "trial")
+    arr = F.array(*[
+        F.struct(F.lit(c["trial"]).alias("trial"), *[F.lit(float(c[k])).alias(k) for k in fields])
+        for c in candidates
+    ])
+    x = rows.select("f", "r", F.explode(arr).alias("c"))
+    err = position(x) - F.col("r")
+    agg = x.groupBy("c").agg(F.avg(err * err).alias("mse"), F.count(F.lit(1)).alias("n_rows"))
+    w = Window.orderBy(F.col("mse").asc_nulls_last(), F.col("trial"))
+    return agg.select("c.*", "mse", "n_rows").withColumn("best", F.row_number().over(w) == 1)
+
+
+def tune_rule_thresholds(spark: SparkSession, base_dir: str, trials: int = 30, seed: int = 42) -> DataFrame:
+    """Search two exposure levels (0.1 - 1.5) and a threshold (0 - 0.005) for the threshold rules.
+
+    A candidate's position is the mean of its two threshold rules; candidates
+    are ranked by the mean squared error of that position against the realised
+    return, the objective of the stacked strategy's tuning phase.
+    """
+    import random
+
+    rnd = random.Random(seed)
+    cands = [{"trial": t, "level_a": rnd.uniform(0.1, 1.5), "level_b": rnd.uniform(0.1, 1.5),
+              "tau": rnd.uniform(0.0, 0.005)} for t in range(trials)]
+
+    def position(x):
+        above = F.col("f") > F.col("c.tau")
+        a = F.when(above, F.col("c.level_a")).otherwise(F.lit(0.0))
+        b = F.when(above, F.col("c.level_b")).otherwise(F.lit(0.0))
+        return (a + b) / F.lit(2.0)
+
+    return _candidate_errors(realised_forecasts(spark, base_dir), cands, position)
+
+
+def tune_blend_weights(spark: SparkSession, base_dir: str, trials: int = 30, seed: int = 42) -> DataFrame:
+    """Search six rule weights in [0, 5], normalised to sum 1, by error against realised returns."""
+    import random
+
+    rnd = random.Random(seed)
+    cands = []
+    for t in range(trials):
+        raw = [rnd.uniform(0.0, 5.0) for _ in range(6)]
+        total = sum(raw) or 1.0
+        cands.append({"trial": t, **{f"w{k + 1}": v / total for k, v in enumerate(raw)}})
+    rules = rule_columns("f")
+
+    def position(x):
+        return sum(F.col(f"c.w{k + 1}") * rules[k] for k in range(6))
+
+    return _candidate_errors(realised_forecasts(spark, base_dir), cands, position)
