@@ -196,3 +196,49 @@ def linear_forecast(features: Sequence[str], prefix: str = "w", intercept: str =
     for i, c in enumerate(features):
         total = total + F.col(f"{prefix}{i}") * F.col(c)
     return total
+
+
+def expanding_penalty_search(rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,
+                             alphas: Sequence[float], kind: str = "ridge", k: int = 5,
+                             min_test: int = 10) -> DataFrame:
+    """Mean test MSE per group and penalty over k expanding time-series folds.
+
+    ``rows`` must carry ``row_index`` and ``n_rows`` per group (time order).
+    Rows are cut into an initial training segment (block 0) and k test blocks of
+    m = N div (k + 1) rows; Gram sums are aggregated once per block, fold j
+    trains on the running sum of blocks 0 ... j-1 and is scored on block j, so
+    neither folds nor penalties copy a row.
+    """
+    nf = len(features)
+    m = F.floor(F.col("n_rows") / (k + 1))
+    start = F.col("n_rows") - F.lit(k) * m
+    block = F.when(F.col("row_index") < start, F.lit(0)).otherwise(F.floor((F.col("row_index") - start) / m) + 1)
+    staged = rows.where(m >= min_test).withColumn("block", block.cast("int"))
+    blocks = gram_table(staged, [*keys, "block"], features, label)
+    train = cumulative_grams(blocks, keys, "block", nf)
+    gcols = gram_columns(nf)
+    train = train.select(*keys, (F.col("block") + 1).alias("block"), *[F.col(c).alias(f"t_{c}") for c in gcols])
+    paired = blocks.join(train, [*keys, "block"]).where(F.col("block").between(1, k))
+    key_types = {f.name: f.dataType.simpleString() for f in rows.schema.fields if f.name in keys}
+    schema = ", ".join([f"{c} {key_types[c]}" for c in keys] + ["fold int", "alpha double", "mse double"])
+    alphas = [float(a) for a in alphas]
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for _, row in pdf.iterrows():
+                tr = {c: row[f"t_{c}"] for c in gcols}
+                te = {c: row[c] for c in gcols}
+                mtr, rhs = system(tr, nf)
+                for a in alphas:
+                    if kind == "lasso":
+                        theta = lasso_solution(mtr, rhs, a)
+                    else:
+                        sol = ridge_solution(mtr, rhs, a)
+                        theta = None if sol is None else sol[0]
+                    mse = None if theta is None else sse(te, theta, nf) / te["g_n"]
+                    out.append((*[row[c] for c in keys], int(row["block"]), a, mse))
+            yield pd.DataFrame(out, columns=[*keys, "fold", "alpha", "mse"])
+
+    per_fold = paired.mapInPandas(score, schema)
+    return per_fold.groupBy(*keys, "alpha").agg(F.avg("mse").alias("mean_mse"))

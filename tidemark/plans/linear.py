@@ -14,7 +14,7 @@ from tidemark import schema
 from tidemark.functions.numeric import clip
 from tidemark.operators import folds
 from tidemark.operators.linear import (
-    cumulative_grams,
+    expanding_penalty_search,
     gram_table,
     linear_forecast,
     ridge_inverses,
@@ -110,44 +110,12 @@ def tune_ridge_penalty(spark: SparkSession, base_dir: str, k: int = 5, alphas=No
                        min_test: int = 10) -> DataFrame:
     """Time-series cross-validated ridge penalty per series from 50 log-spaced values.
 
-    Rows are cut into the initial training segment (block 0) and k test blocks
-    of m = N div (k + 1) rows. Gram sums are aggregated once per block; fold j
-    trains on the running sum of blocks 0 ... j-1 and is scored on block j's sums,
-    so neither folds nor penalties copy any row.
+    Fold j = 1 ... k tests the j-th of the last k blocks of m = N div (k + 1)
+    rows and trains on everything before it; see
+    :func:`tidemark.operators.linear.expanding_penalty_search`.
     """
-    import pandas as pd
-
-    from tidemark.operators.linear import ridge_solution, sse, system
-
-    alphas = alphas or penalty_grid()
     rows = folds.indexed(training_rows(spark, base_dir))
-    m = F.floor(F.col(folds.N) / (k + 1))
-    start = F.col(folds.N) - F.lit(k) * m
-    block = F.when(F.col(folds.I) < start, F.lit(0)).otherwise(F.floor((F.col(folds.I) - start) / m) + 1)
-    rows = rows.where(m >= min_test).withColumn("block", block.cast("int"))
-    nf = len(FEATURES)
-    blocks = gram_table(rows, ["series_id", "block"], FEATURES, Y)
-    train = cumulative_grams(blocks, ["series_id"], "block", nf)
-    train = train.select("series_id", (F.col("block") + 1).alias("block"),
-                         *[F.col(c).alias(f"t_{c}") for c in train.columns if c.startswith("g_")])
-    paired = blocks.join(train, ["series_id", "block"]).where(F.col("block").between(1, k))
-    gcols = [c for c in blocks.columns if c.startswith("g_")]
-
-    def score(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                tr = {c: row[f"t_{c}"] for c in gcols}
-                te = {c: row[c] for c in gcols}
-                mtr, rhs = system(tr, nf)
-                for a in alphas:
-                    sol = ridge_solution(mtr, rhs, a)
-                    mse = None if sol is None else sse(te, sol[0], nf) / te["g_n"]
-                    out.append((row["series_id"], int(row["block"]), float(a), mse))
-            yield pd.DataFrame(out, columns=["series_id", "fold", "alpha", "mse"])
-
-    per_fold = paired.mapInPandas(score, "series_id long, fold int, alpha double, mse double")
-    mean = per_fold.groupBy("series_id", "alpha").agg(F.avg("mse").alias("mean_mse"))
+    mean = expanding_penalty_search(rows, ["series_id"], FEATURES, Y, alphas or penalty_grid(), "ridge", k, min_test)
     w = Window.partitionBy("series_id").orderBy(F.col("mean_mse").asc_nulls_last(), "alpha")
     return mean.withColumn("best", (F.row_number().over(w) == 1) & F.col("mean_mse").isNotNull())
 

@@ -224,6 +224,20 @@ def _advance(key, pdfs: Iterator[pd.DataFrame], state):
         yield pd.DataFrame(out)[OUT_COLUMNS]
 
 
+def replay_series(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Batch twin of the stream: replay one series' rows through a fresh state."""
+    key = (int(pdf["series_id"].iloc[0]),)
+
+    class _Fresh:
+        exists = False
+
+        def update(self, row):
+            pass
+
+    out = list(_advance(key, iter([pdf]), _Fresh()))
+    return out[0] if out else pd.DataFrame(columns=OUT_COLUMNS)
+
+
 def hybrid_input(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """History (seed) and served rows as one stream of (day, labels, lagged labels, features)."""
     hist = table_stream(spark, base_dir, "market_history", max_files).select(
