@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schema
 from tidemark.functions.numeric import bound_position
-from tidemark.operators.scoring import adjusted_sharpe
+from tidemark.operators.scoring import score_aggregates, score_columns
 from tidemark.session import output_dir
 from tidemark.sources.tables import history, latest_signals, read_table, signals
 
@@ -30,30 +30,31 @@ def score_signal_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Penalised Sharpe score of every run against the realised returns of its days.
 
     A run is valid when every joined signal is a number within [0, 2]; invalid
-    runs keep their row counts but get no score.
+    runs keep their row counts but get no score. One left join and one grouped
+    aggregate: the score parts only count rows that found a history row, while
+    the run's strategy and series come from all of its rows.
     """
     sig = signals(spark, base_dir)
-    h = history(spark, base_dir).select("series_id", "date_id", schema.RETURN, schema.RATE)
-    joined = sig.join(h, ["series_id", "date_id"])
+    h = history(spark, base_dir).select(
+        "series_id", "date_id", schema.RETURN, schema.RATE, F.lit(True).alias("_matched")
+    )
+    joined = sig.join(h, ["series_id", "date_id"], "left")
+    matched = F.coalesce(F.col("_matched"), F.lit(False))
     ok = _usable() & (_signal() >= 0) & (_signal() <= 2)
-    scored = adjusted_sharpe(
-        joined, ["run_id"], "signal",
-        extra_aggs=[F.bool_and(ok).alias("valid")],
+    agg = joined.groupBy("run_id").agg(
+        F.first("strategy").alias("strategy"),
+        F.first("series_id").alias("series_id"),
+        F.bool_and(F.when(matched, ok)).alias("_valid"),
+        *score_aggregates("signal", where=matched),
     )
-    runs = sig.groupBy("run_id").agg(
-        F.first("strategy").alias("strategy"), F.first("series_id").alias("series_id")
+    valid = F.coalesce(F.col("_valid"), F.lit(True))
+    scored = agg.select(
+        "run_id", "strategy", "series_id", F.col("_n").cast("long").alias("n_rows"), valid.alias("valid"),
+        *score_columns(),
     )
-    out = runs.join(scored, "run_id", "left")
-    valid = F.coalesce(F.col("valid"), F.lit(True))
-
-    def gated(c):
-        return F.when(valid, F.col(c)).alias(c)
-
-    return out.select(
-        "run_id", "strategy", "series_id",
-        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_rows"),
-        valid.alias("valid"),
-        *[gated(c) for c in ("sharpe", "vol_penalty", "return_penalty", "score")],
+    return scored.select(
+        "run_id", "strategy", "series_id", "n_rows", "valid",
+        *[F.when(F.col("valid"), F.col(c)).alias(c) for c in ("sharpe", "vol_penalty", "return_penalty", "score")],
     )
 
 
