@@ -62,8 +62,7 @@ def volatility_ratios(df: DataFrame) -> DataFrame:
 
 def ema_set(df: DataFrame, spans=(5, 12, 26), x: str = X, keys=schema.KEYS) -> DataFrame:
     """EMAs of x, their crossovers, and MACD with its signal line and histogram."""
-    for span in spans:
-        df = ema(df, x, f"ema_{span}", span_alpha(span), nulls="zero", keys=keys)
+    df = ema(df, x, {f"ema_{span}": span_alpha(span) for span in spans}, nulls="zero", keys=keys)
     out = {}
     if 5 in spans and 26 in spans:
         out["cross_5_26"] = F.col("ema_5") - F.col("ema_26")

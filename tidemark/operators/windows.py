@@ -74,11 +74,12 @@ def _ema_block(decay: float) -> int:
     return max(1, min(1 << 30, int(600.0 / -math.log(decay))))
 
 
-def decayed_sums(df: DataFrame, values: dict, decay: float, step: str,
+def decayed_sums(df: DataFrame, values: dict, decay, step: str,
                  keys=schema.KEYS, t=schema.TIME) -> DataFrame:
     """Add y_t = sum over earlier-or-current rows k of z_k decay^(step_t - step_k), per column.
 
     ``values`` maps output names to the weighted inputs z (null counts as 0);
+    ``decay`` is one factor for all outputs or a dict of factors per output;
     ``step`` is a non-decreasing integer column (the decay exponent), null on
     rows the sums should skip.
 
@@ -90,18 +91,20 @@ def decayed_sums(df: DataFrame, values: dict, decay: float, step: str,
     share the block spec, so any number of sums costs the same two windows,
     O(1) work per row.
     """
-    block = _ema_block(decay)
+    decays = decay if isinstance(decay, dict) else {name: decay for name in values}
+    block = min(_ema_block(d) for d in decays.values())
     tmp = "__ds"
     step_c = F.col(step)
     staged = df.withColumns({f"{tmp}_blk": F.floor(step_c / block), f"{tmp}_off": step_c % block})
     blk, off = F.col(f"{tmp}_blk"), F.col(f"{tmp}_off")
     w = ordered(keys, t)
     in_block = Window.partitionBy(*keys, f"{tmp}_blk").orderBy(t).rowsBetween(UNBOUNDED, 0)
-    scale = F.pow(F.lit(decay), -off)
     staged = staged.withColumns(
         {
-            f"{tmp}_loc_{name}": F.pow(F.lit(decay), off)
-            * F.sum(F.when(step_c.isNotNull(), F.coalesce(z, F.lit(0.0)) * scale)).over(in_block)
+            f"{tmp}_loc_{name}": F.pow(F.lit(decays[name]), off)
+            * F.sum(
+                F.when(step_c.isNotNull(), F.coalesce(z, F.lit(0.0)) * F.pow(F.lit(decays[name]), -off))
+            ).over(in_block)
             for name, z in values.items()
         }
     )
@@ -115,13 +118,13 @@ def decayed_sums(df: DataFrame, values: dict, decay: float, step: str,
         carry = F.last(F.when(F.col(f"{tmp}_isend"), loc), True).over(before)
         carried[name] = F.when(
             step_c.isNotNull(),
-            loc + F.when(prev_blk == blk - 1, carry * F.pow(F.lit(decay), off + 1)).otherwise(F.lit(0.0)),
+            loc + F.when(prev_blk == blk - 1, carry * F.pow(F.lit(decays[name]), off + 1)).otherwise(F.lit(0.0)),
         )
     out = staged.withColumns(carried)
     return out.drop(f"{tmp}_blk", f"{tmp}_off", f"{tmp}_isend", *[f"{tmp}_loc_{n}" for n in values])
 
 
-def ema(df: DataFrame, source: str, out: str, alpha: float, nulls: str = "zero",
+def ema(df: DataFrame, source: str, out, alpha=None, nulls: str = "zero",
         keys=schema.KEYS, t=schema.TIME) -> DataFrame:
     """Exponential moving average y = alpha x + (1 - alpha) y_prev, seeded by the first non-null x.
 
@@ -129,10 +132,13 @@ def ema(df: DataFrame, source: str, out: str, alpha: float, nulls: str = "zero",
     ``nulls="hold"``: a null x leaves the average unchanged.
     Rows before the seed are null. With d = 1 - alpha and weighted inputs
     z (x on the seed row, alpha x after), y_t = sum_k z_k d^(t-k), computed by
-    :func:`decayed_sums` without any Python code.
+    :func:`decayed_sums` without any Python code. ``out`` may be a dict of
+    output name -> alpha: averages of the same input then share one pass.
     """
-    if not 0.0 < alpha <= 1.0:
+    rates = dict(out) if isinstance(out, dict) else {out: alpha}
+    if not all(0.0 < a <= 1.0 for a in rates.values()):
         raise ValueError("alpha must lie in (0, 1]")
+    out = "_".join(rates)
     x = F.col(source)
     w = ordered(keys, t)
     running = w.rowsBetween(UNBOUNDED, 0)
@@ -150,12 +156,17 @@ def ema(df: DataFrame, source: str, out: str, alpha: float, nulls: str = "zero",
     if nulls == "zero":
         staged = staged.drop(f"{tmp}_rn")
     step_c = F.col(f"{tmp}_step")
-    if alpha == 1.0:
+    seed = (step_c == 0) & x.isNotNull()
+    memoryless = {name for name, a in rates.items() if a == 1.0}
+    if memoryless:
         # No memory: y is x itself (zero mode) or the last value seen (hold mode).
         value = F.coalesce(x, F.lit(0.0)) if nulls == "zero" else F.last(x, True).over(running)
-        return staged.withColumn(out, F.when(step_c.isNotNull(), value)).drop(f"{tmp}_step")
-    z = F.when((step_c == 0) & x.isNotNull(), x).otherwise(F.lit(alpha) * x)
-    return decayed_sums(staged, {out: z}, 1.0 - alpha, f"{tmp}_step", keys, t).drop(f"{tmp}_step")
+        staged = staged.withColumns({name: F.when(step_c.isNotNull(), value) for name in memoryless})
+    rest = {name: a for name, a in rates.items() if name not in memoryless}
+    if rest:
+        zs = {name: F.when(seed, x).otherwise(F.lit(a) * x) for name, a in rest.items()}
+        staged = decayed_sums(staged, zs, {name: 1.0 - a for name, a in rest.items()}, f"{tmp}_step", keys, t)
+    return staged.drop(f"{tmp}_step")
 
 
 def span_alpha(span: float) -> float:
