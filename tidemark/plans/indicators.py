@@ -45,19 +45,45 @@ def rolling_standardize(df: DataFrame, cols, n: int = 252, min_rows: int = 30,
     """Standardise columns by their trailing n-row mean and sample sd, after zero fill.
 
     z = (v - mean) / (sd + 1e-8) once the frame holds ``min_rows`` rows, else 0.
+
+    A sliding aggregate would re-read all n rows of the frame for every row and
+    column. Instead rows are cut into blocks of n: the frame is the current
+    block's prefix plus the tail of the previous block, and both come from
+    running sums inside a block (previous block total minus its prefix up to the
+    same offset). Every term is O(1) per row, all columns share the same three
+    window specs, and sums never run over more than one block, which keeps the
+    rounding of the moment formula at the size of one frame.
     """
-    w = frame(n, keys)
-    filled = df.na.fill(0.0, list(cols))
-    enough = F.count(F.lit(1)).over(w) >= min_rows
-    return filled.withColumns(
-        {
-            f"{prefix}{c}": F.when(
-                enough,
-                div(F.col(c) - F.avg(c).over(w), F.stddev_samp(c).over(w) + F.lit(1e-8)),
-            ).otherwise(F.lit(0.0))
-            for c in cols
-        }
+    t = schema.TIME
+    ordered = Window.partitionBy(*keys).orderBy(t)
+    filled = df.na.fill(0.0, list(cols)).withColumn("_i", F.row_number().over(ordered) - 1)
+    staged = filled.withColumns({"_blk": F.floor(F.col("_i") / n), "_off": F.col("_i") % n})
+    in_block = Window.partitionBy(*keys, "_blk").orderBy(t).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumns(
+        {f"_p1_{c}": F.sum(c).over(in_block) for c in cols}
+        | {f"_p2_{c}": F.sum(F.col(c) * F.col(c)).over(in_block) for c in cols}
     )
+    staged = staged.withColumn("_end", F.col("_off") == n - 1)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    has_prev = F.col("_blk") > 0
+    moments = {}
+    for c in cols:
+        for m in ("_p1_", "_p2_"):
+            p = F.col(f"{m}{c}")
+            carry = F.last(F.when(F.col("_end"), p), True).over(before)
+            tail = carry - F.lag(p, n).over(ordered)
+            moments[f"{m}w_{c}"] = p + F.when(has_prev, tail).otherwise(F.lit(0.0))
+    staged = staged.withColumns(moments)
+    size = F.least(F.col("_i") + 1, F.lit(n)).cast("double")
+    out = {}
+    for c in cols:
+        s1, s2 = F.col(f"_p1_w_{c}"), F.col(f"_p2_w_{c}")
+        mean = s1 / size
+        var = F.greatest((s2 - s1 * mean) / (size - 1), F.lit(0.0))
+        z = div(F.col(c) - mean, F.sqrt(var) + F.lit(1e-8))
+        out[f"{prefix}{c}"] = F.when(F.col("_i") + 1 >= min_rows, z).otherwise(F.lit(0.0))
+    helpers = ["_i", "_blk", "_off", "_end"] + [f"{m}{c}" for c in cols for m in ("_p1_", "_p2_", "_p1_w_", "_p2_w_")]
+    return staged.withColumns(out).drop(*helpers)
 
 
 def rolling_standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
