@@ -117,14 +117,18 @@ def random_forest_forecasts(spark: SparkSession, base_dir: str,
     table = model_table(spark, base_dir)
     train = training(table)
     served = table.where(F.col("source") == "serving")
-    outs = []
-    for name in presets:
-        rf = RandomForestRegressor(featuresCol="features", labelCol=Y, seed=11, **FOREST_PRESETS[name])
-        model = Pipeline(stages=[assembler(), rf]).fit(train)
-        outs.append(model.transform(served).select(
+    fitted = fit_concurrently([
+        (lambda name=name: Pipeline(stages=[assembler(), RandomForestRegressor(
+            featuresCol="features", labelCol=Y, seed=11, **FOREST_PRESETS[name])]).fit(train))
+        for name in presets
+    ])
+    outs = [
+        model.transform(served).select(
             "series_id", "date_id", F.lit(name.replace("_compact", "")).alias("model"),
             F.col("prediction").alias("forecast"),
-        ))
+        )
+        for name, model in zip(presets, fitted)
+    ]
     return outs[0].unionByName(outs[1]) if len(outs) == 2 else outs[0]
 
 
@@ -150,12 +154,16 @@ def stacked_forecasts(spark: SparkSession, base_dir: str, k: int = 3, out_dir: s
     vec = assembler().transform(table).select("series_id", "date_id", "block", "features", Y)
     vec = vec.checkpoint()
     bases = _base_estimators()
+    jobs = [(b, name) for b in range(k) for name in bases]
+    fitted = fit_concurrently([
+        (lambda b=b, name=name: bases[name].copy().fit(vec.where(F.col("block") != b))) for b, name in jobs
+    ])
+    models = dict(zip(jobs, fitted))
     oof = None
     for b in range(k):
-        train, test = vec.where(F.col("block") != b), vec.where(F.col("block") == b)
-        part = test.select("series_id", "date_id", "block", "features", Y)
-        for name, est in bases.items():
-            part = est.fit(train).transform(part).withColumnRenamed("prediction", name)
+        part = vec.where(F.col("block") == b).select("series_id", "date_id", "block", "features", Y)
+        for name in bases:
+            part = models[(b, name)].transform(part).withColumnRenamed("prediction", name)
         oof = part if oof is None else oof.unionByName(part)
     oof = oof.drop("features")
     meta_in = VectorAssembler(inputCols=list(bases), outputCol="meta_features").transform(oof)
@@ -163,8 +171,9 @@ def stacked_forecasts(spark: SparkSession, base_dir: str, k: int = 3, out_dir: s
     out = meta.transform(meta_in).withColumnRenamed("prediction", "meta_forecast")
     # The served stack: bases refitted on every row, under the meta model fitted out of fold.
     bank = out_dir or output_dir(spark, "stacked_forecasts")
-    for name, est in bases.items():
-        est.fit(vec).write().overwrite().save(f"{bank}/{name}")
+    refits = fit_concurrently([(lambda est=est: est.copy().fit(vec)) for est in bases.values()])
+    for name, model in zip(bases, refits):
+        model.write().overwrite().save(f"{bank}/{name}")
     meta.write().overwrite().save(f"{bank}/meta")
     return out.select("series_id", "date_id", "block", *bases, "meta_forecast", F.col(Y).alias("realised"))
 
@@ -196,16 +205,15 @@ def quantile_variance_models(spark: SparkSession, base_dir: str, out_dir: str |
     table = table.withColumn("part", folds.chronological_part(holdout_frac))
     vec = assembler().transform(table).select("series_id", "date_id", "part", "features", Y).checkpoint()
     train, hold = vec.where(F.col("part") == "train"), vec.where(F.col("part") == "holdout")
-    results = []
-    for fam, preset in FAMILY_PRESETS.items():
+    def family(fam, preset):
         median = GBTRegressor(featuresCol="features", labelCol=Y, lossType="absolute", seed=13, **preset["median"]).fit(train)
         resid = median.transform(train).withColumn("e", F.col(Y) - F.col("prediction")).drop("prediction")
+        resid = resid.withColumn("abs_e", F.abs("e"))
         leaf_tree = DecisionTreeRegressor(featuresCol="features", labelCol="abs_e", maxDepth=preset["leaves"],
                                           minInstancesPerNode=20, leafCol="leaf")
-        leaves = leaf_tree.fit(resid.withColumn("abs_e", F.abs("e")))
-        with_leaf = leaves.transform(resid.withColumn("abs_e", F.abs("e")))
+        leaves = leaf_tree.fit(resid)
         levels = F.array(*[F.lit(q) for q in TAIL_LEVELS])
-        leaf_q = with_leaf.groupBy("leaf").agg(F.percentile("e", levels).alias("tail_offsets"))
+        leaf_q = leaves.transform(resid).groupBy("leaf").agg(F.percentile("e", levels).alias("tail_offsets"))
         variance = LinearRegression(featuresCol="features", labelCol="log_e2", regParam=0.1).fit(
             resid.withColumn("log_e2", F.log(F.col("e") * F.col("e") + F.lit(1e-6)))
         )
@@ -219,11 +227,13 @@ def quantile_variance_models(spark: SparkSession, base_dir: str, out_dir: str |
         pred = leaves.transform(pred).drop("prediction")
         pred = variance.transform(pred).withColumnRenamed("prediction", "log_variance")
         pred = pred.join(offsets, "leaf", "left")
-        results.append(pred.select(
+        return pred.select(
             "series_id", "date_id", F.lit(fam).alias("family"), "median",
             F.transform("tail_offsets", lambda o: o + F.col("median")).alias("tail_quantiles"),
             "log_variance",
-        ))
+        )
+
+    results = fit_concurrently([(lambda f=fam, p=preset: family(f, p)) for fam, preset in FAMILY_PRESETS.items()])
     bank = results[0].unionByName(results[1]).unionByName(results[2])
     bank.write.mode("overwrite").parquet(f"{out}/forecasts")
     return spark.read.parquet(f"{out}/forecasts")
@@ -249,7 +259,7 @@ def _trials(n: int, seed: int, space: dict) -> list[dict]:
     return out
 
 
-def _fit_all(jobs, parallelism: int = 4):
+def fit_concurrently(jobs, parallelism: int = 4):
     """Run independent Spark ML fits concurrently from a small thread pool."""
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(lambda job: job(), jobs))
@@ -283,7 +293,7 @@ def tune_booster_settings(spark: SparkSession, base_dir: str, trials: int = 8, s
             })
         return run
 
-    parts = _fit_all([job(c) for c in cands])
+    parts = fit_concurrently([job(c) for c in cands])
     res = parts[0]
     for p in parts[1:]:
         res = res.unionByName(p)
@@ -346,7 +356,7 @@ def tune_feature_windows(spark: SparkSession, base_dir: str, trials: int = 6, k:
             )
         return run
 
-    parts = _fit_all([job(c, f) for c in cands for f in range(k)])
+    parts = fit_concurrently([job(c, f) for c in cands for f in range(k)])
     res = parts[0]
     for p in parts[1:]:
         res = res.unionByName(p)

@@ -196,17 +196,23 @@ def stacked_rules_strategy(spark: SparkSession, base_dir: str, k: int = 3, holdo
         "b2": dict(maxIter=10, maxDepth=4, stepSize=0.05, seed=2),
         "b3": dict(maxIter=10, maxDepth=5, stepSize=0.05, seed=3, subsamplingRate=0.8),
     }
+    from tidemark.plans.models import fit_concurrently
+
+    jobs = [(b, name) for b in range(k) for name in bases] + [(None, name) for name in bases]
+    fitted = dict(zip(jobs, fit_concurrently([
+        (lambda b=b, name=name: GBTRegressor(featuresCol="features", labelCol="y", **bases[name]).fit(
+            train if b is None else train.where(F.col("block") != b)))
+        for b, name in jobs
+    ])))
     oof = None
     for b in range(k):
         part = train.where(F.col("block") == b)
-        fit_on = train.where(F.col("block") != b)
-        for name, params in bases.items():
-            model = GBTRegressor(featuresCol="features", labelCol="y", **params).fit(fit_on)
-            part = model.transform(part).withColumnRenamed("prediction", name)
+        for name in bases:
+            part = fitted[(b, name)].transform(part).withColumnRenamed("prediction", name)
         oof = part if oof is None else oof.unionByName(part)
     meta_vec = VectorAssembler(inputCols=list(bases), outputCol="meta")
     meta = LinearRegression(featuresCol="meta", labelCol="y").fit(meta_vec.transform(oof))
-    full = {name: GBTRegressor(featuresCol="features", labelCol="y", **p).fit(train) for name, p in bases.items()}
+    full = {name: fitted[(None, name)] for name in bases}
 
     def stack(df):
         for name, model in full.items():
