@@ -87,12 +87,15 @@ def tail_naive_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def family_positions(terms: DataFrame, keys: DataFrame) -> DataFrame:
-    """Weighted family terms per (series, date); a missing family row counts as 1."""
-    pivot = terms.groupBy("series_id", "date_id").agg(
+def family_positions(terms: DataFrame) -> DataFrame:
+    """Weighted family terms per (series, date); a missing family row counts as 1.
+
+    Every forecast row yields a term (1 when invalid), so pivoting the terms
+    covers every (series, date) of the bank without a join.
+    """
+    j = terms.groupBy("series_id", "date_id").agg(
         *[F.max(F.when(F.col("family") == fam, F.col("term"))).alias(f"term_{fam}") for fam in FAMILY_WEIGHTS]
     )
-    j = keys.join(pivot, ["series_id", "date_id"], "left")
     filled = {f"term_{fam}": F.coalesce(F.col(f"term_{fam}"), F.lit(1.0)) for fam in FAMILY_WEIGHTS}
     j = j.withColumns(filled)
     total = sum(F.lit(w) * F.col(f"term_{fam}") for fam, w in FAMILY_WEIGHTS.items())
@@ -109,9 +112,7 @@ def tail_risk_positions(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = out_dir or output_dir(spark, "tail_risk_positions")
     bank = forecasts(spark, base_dir)
-    terms = turnover_terms(tail_rows(bank, need_variance=True))
-    keys = bank.select("series_id", "date_id").distinct()
-    positions = family_positions(terms, keys)
+    positions = family_positions(turnover_terms(tail_rows(bank, need_variance=True)))
     positions.write.mode("overwrite").parquet(f"{out}/positions")
     return spark.read.parquet(f"{out}/positions")
 

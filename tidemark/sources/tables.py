@@ -146,13 +146,15 @@ def forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def family_forecast(spark: SparkSession, base_dir: str, family: str = "alpha") -> DataFrame:
-    """Every (series_id, date_id) of the bank with f = that family's median (null if absent)."""
+    """Every (series_id, date_id) of the bank with f = that family's median (null if absent).
+
+    One aggregate per key over the cleaned bank (already clustered by series),
+    so keys without the family keep their row without a join.
+    """
     bank = forecasts(spark, base_dir)
-    keys = bank.select("series_id", "date_id").distinct()
-    fam = bank.where(F.col("family") == family).select(
-        "series_id", "date_id", F.col("median").alias("f")
+    return bank.groupBy("series_id", "date_id").agg(
+        F.max(F.when(F.col("family") == family, F.col("median"))).alias("f")
     )
-    return keys.join(fam, ["series_id", "date_id"], "left")
 
 
 # ---------------------------------------------------------------- signals

@@ -80,8 +80,7 @@ def stream_tail_risk_positions(spark: SparkSession, base_dir: str, max_files: in
     )
     run_until_caught_up(terms.writeStream.format("parquet").option("path", f"{out}/terms"), checkpoint)
     written = spark.read.schema("series_id long, date_id long, family string, term double").parquet(f"{out}/terms")
-    keys = written.select("series_id", "date_id").distinct()
-    return family_positions(written, keys).select("series_id", "date_id", "position")
+    return family_positions(written).select("series_id", "date_id", "position")
 
 
 def stream_signal_validation(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
