@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from tidemark import schema
 from tidemark.functions.numeric import bound_position, clip
-from tidemark.functions.sizing import linear_signal, rsi_damping, rule_signals, volatility_target
+from tidemark.functions.sizing import (
+    crash_guard,
+    linear_signal,
+    ratio_weight,
+    regime_limits,
+    rsi_damping,
+    rule_signals,
+    volatility_target,
+)
 from tidemark.operators import folds
 from tidemark.operators.linear import expanding_penalty_search, gram_table
 from tidemark.plans.history import derived_columns
@@ -127,18 +135,44 @@ def linear_vote_strategy(spark: SparkSession, base_dir: str, k: int = 5, mult: f
 # ---------------------------------------------------------------- final hybrid
 
 
-def online_hybrid_strategy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final hybrid, served row by row: the batch twin of the streaming hybrid.
+# Hybrid presets: linear blend weight schedule, volatility used for sizing with
+# its floor, and the guards applied after sizing, in order.
+HYBRID_PRESETS = {
+    "final": {"weight": "shock", "vol": ("vol_5", 1e-5), "guards": ("rsi",)},
+    "v5": {"weight": "shock", "vol": ("vol_5", 1e-5), "guards": ("rsi",)},
+    "v4": {"weight": "ratio_5_66", "vol": ("vol_5", 1e-5), "guards": ("rsi",)},
+    "lean": {"weight": "ratio_5_22", "vol": ("vol_22", 1e-6), "guards": ("regime",)},
+    "gen4": {"weight": "regime", "vol": ("vol_22", 1e-6), "guards": ("regime", "crash_deep")},
+    "gen3": {"weight": "fixed", "vol": ("vol_22", 1e-6), "guards": ("crash",)},
+}
+
+
+def _hybrid_weight(kind: str):
+    if kind == "shock":
+        return F.col("w_shock")
+    if kind == "ratio_5_66":
+        return F.col("w_ratio")
+    if kind == "ratio_5_22":
+        return ratio_weight("flash", hi=1.2, lo=None)
+    if kind == "regime":
+        return F.col("w_regime")
+    return F.lit(0.4)
+
+
+def online_hybrid_strategy(spark: SparkSession, base_dir: str, preset: str = "final") -> DataFrame:
+    """The hybrid strategy served row by row; ``final`` by default, earlier presets on request.
 
     Per series the history and served rows are replayed in date order through
     the same incremental state the stream keeps (indicators, online linear
     model, served regime and shock buffers) -- one ``applyInPandas`` group per
     series, bounded by the calendar. Boosted trees trained on the history are
-    blended in by the shock weight, then sized by volatility target, RSI
-    damping and bounds.
+    blended in by the preset's weight schedule (volatility shock, volatility
+    ratios, regime, or fixed), then sized by volatility target and passed
+    through the preset's guards (RSI damping, regime caps, crash guard) and bounds.
     """
     from tidemark.streaming.hybrid import OUT_SCHEMA, replay_series
 
+    spec = HYBRID_PRESETS[preset]
     t = model_table(spark, base_dir)
     trees = fit_boosted(training(t))
     rows = t.select(
@@ -153,12 +187,23 @@ def online_hybrid_strategy(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     state = rows.groupBy("series_id").applyInPandas(replay_series, OUT_SCHEMA)
     scored = trees.transform(state).withColumnRenamed("prediction", "tree_forecast")
-    w = F.col("w_shock")
+    w = _hybrid_weight(spec["weight"])
     blend = w * F.col("linear_forecast") + (F.lit(1.0) - w) * F.col("tree_forecast")
-    raw = volatility_target(blend, F.when(F.col("vol_5") > 0, F.col("vol_5")))
+    vol_col, floor = spec["vol"]
+    p = volatility_target(blend, F.when(F.col(vol_col) > 0, F.col(vol_col)), floor=floor)
+    stress = F.try_divide(F.col("vol_22"), F.col("vol_66")) * (F.lit(1.0) - F.lit(10.0) * F.coalesce("mom_22", F.lit(0.0)))
+    for guard in spec["guards"]:
+        if guard == "rsi":
+            p = rsi_damping(p, "rsi")
+        elif guard == "regime":
+            p = regime_limits(p, "regime", stress, flash_ratio="flash")
+        elif guard == "crash_deep":
+            p = crash_guard(p, "mom_22", limit=-0.025, to=0.9)
+        elif guard == "crash":
+            p = crash_guard(p, "mom_22", limit=-0.01, to=1.0)
     return scored.select(
-        "series_id", "date_id", "linear_forecast", "tree_forecast", "w_shock",
-        blend.alias("forecast"), clip(rsi_damping(raw, "rsi")).alias("position"),
+        "series_id", "date_id", "linear_forecast", "tree_forecast", w.alias("w_linear"),
+        blend.alias("forecast"), clip(p).alias("position"),
     )
 
 
