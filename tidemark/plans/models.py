@@ -21,9 +21,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     DecisionTreeRegressor,
+    GBTRegressionModel,
     GBTRegressor,
     LinearRegression,
+    LinearRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -181,6 +184,9 @@ def stacked_forecasts(spark: SparkSession, base_dir: str, k: int = 3, out_dir: s
 # Quantile levels of the model bank's lower tail: 0.01, 0.02, ..., 0.20.
 TAIL_LEVELS = tuple(round(0.01 * k, 2) for k in range(1, 21))
 
+# Sketch accuracy of the per-leaf residual quantiles: rank error at most 1 / accuracy.
+LEAF_QUANTILE_ACCURACY = 10_000
+
 # Three model families, as three tree presets for the median and residual leaves.
 FAMILY_PRESETS = {
     "alpha": dict(median=dict(maxIter=15, maxDepth=3, stepSize=0.1), leaves=3),
@@ -197,8 +203,9 @@ def quantile_variance_models(spark: SparkSession, base_dir: str, out_dir: str |
     absolute residuals groups rows into leaves, and the residual percentiles at
     each tail level within a leaf, added to the median, give quantiles that can
     never cross. The variance model learns log(e^2 + 1e-6). Models and the leaf
-    quantile table are written as a model bank; the result is the bank's
-    forecasts for each series' holdout rows, in the forecast-bank layout.
+    quantile table are written as a model bank, read back by name, and the
+    result is the loaded bank's forecasts for each series' holdout rows, in the
+    forecast-bank layout.
     """
     out = out_dir or output_dir(spark, "quantile_variance_models")
     table = folds.indexed(training(model_table(spark, base_dir)))
@@ -212,8 +219,12 @@ def quantile_variance_models(spark: SparkSession, base_dir: str, out_dir: str |
         leaf_tree = DecisionTreeRegressor(featuresCol="features", labelCol="abs_e", maxDepth=preset["leaves"],
                                           minInstancesPerNode=20, leafCol="leaf")
         leaves = leaf_tree.fit(resid)
+        # A leaf pools rows of every series, so its residual quantiles come from a
+        # mergeable sketch (rank error 1e-4) instead of holding all its values in one task.
         levels = F.array(*[F.lit(q) for q in TAIL_LEVELS])
-        leaf_q = leaves.transform(resid).groupBy("leaf").agg(F.percentile("e", levels).alias("tail_offsets"))
+        leaf_q = leaves.transform(resid).groupBy("leaf").agg(
+            F.percentile_approx("e", levels, LEAF_QUANTILE_ACCURACY).alias("tail_offsets")
+        )
         variance = LinearRegression(featuresCol="features", labelCol="log_e2", regParam=0.1).fit(
             resid.withColumn("log_e2", F.log(F.col("e") * F.col("e") + F.lit(1e-6)))
         )
@@ -222,21 +233,57 @@ def quantile_variance_models(spark: SparkSession, base_dir: str, out_dir: str |
         leaves.write().overwrite().save(f"{base}/leaves")
         variance.write().overwrite().save(f"{base}/variance")
         leaf_q.write.mode("overwrite").parquet(f"{base}/leaf_quantiles")
-        offsets = spark.read.parquet(f"{base}/leaf_quantiles")
-        pred = median.transform(hold).withColumnRenamed("prediction", "median")
-        pred = leaves.transform(pred).drop("prediction")
-        pred = variance.transform(pred).withColumnRenamed("prediction", "log_variance")
-        pred = pred.join(offsets, "leaf", "left")
-        return pred.select(
+
+    fit_concurrently([(lambda f=fam, p=preset: family(f, p)) for fam, preset in FAMILY_PRESETS.items()])
+    bank_forecasts(load_model_bank(spark, out), hold).write.mode("overwrite").parquet(f"{out}/forecasts")
+    return spark.read.parquet(f"{out}/forecasts")
+
+
+# Roles of one family in a model bank folder: <bank>/<family>/<role>.
+BANK_MODELS = {"median": GBTRegressionModel, "leaves": DecisionTreeRegressionModel, "variance": LinearRegressionModel}
+
+
+def load_model_bank(spark: SparkSession, bank_dir: str, families=tuple(FAMILY_PRESETS)) -> dict:
+    """Read back the models of each family by role; a missing family or role is an error.
+
+    Returns {family: {"median", "leaves", "variance": fitted models,
+    "leaf_quantiles": DataFrame of tail offsets per leaf}}.
+    """
+    bank = {}
+    for fam in families:
+        parts = {}
+        for role, kind in BANK_MODELS.items():
+            path = f"{bank_dir.rstrip('/')}/{fam}/{role}"
+            try:
+                parts[role] = kind.load(path)
+            except Exception as err:
+                raise FileNotFoundError(f"model bank {bank_dir} has no {role} model for family {fam!r}") from err
+        try:
+            parts["leaf_quantiles"] = spark.read.parquet(f"{bank_dir.rstrip('/')}/{fam}/leaf_quantiles")
+        except Exception as err:
+            raise FileNotFoundError(f"model bank {bank_dir} has no leaf quantiles for family {fam!r}") from err
+        bank[fam] = parts
+    return bank
+
+
+def bank_forecasts(bank: dict, rows: DataFrame) -> DataFrame:
+    """Forecast-bank rows for every input row and family: median, 20 tail quantiles, log variance.
+
+    ``rows`` carries series_id, date_id and the assembled ``features`` vector.
+    The per-leaf offset table has one row per tree leaf, so joining it is small.
+    """
+    out = None
+    for fam, m in bank.items():
+        pred = m["median"].transform(rows).withColumnRenamed("prediction", "median")
+        pred = m["leaves"].transform(pred).drop("prediction")
+        pred = m["variance"].transform(pred).withColumnRenamed("prediction", "log_variance")
+        pred = pred.join(m["leaf_quantiles"], "leaf", "left").select(
             "series_id", "date_id", F.lit(fam).alias("family"), "median",
             F.transform("tail_offsets", lambda o: o + F.col("median")).alias("tail_quantiles"),
             "log_variance",
         )
-
-    results = fit_concurrently([(lambda f=fam, p=preset: family(f, p)) for fam, preset in FAMILY_PRESETS.items()])
-    bank = results[0].unionByName(results[1]).unionByName(results[2])
-    bank.write.mode("overwrite").parquet(f"{out}/forecasts")
-    return spark.read.parquet(f"{out}/forecasts")
+        out = pred if out is None else out.unionByName(pred)
+    return out
 
 
 # ---------------------------------------------------------------- searches
