@@ -119,11 +119,13 @@ def sse(row, theta: np.ndarray, k: int) -> float:
 
 
 def solve_groups(grams: DataFrame, keys: Sequence[str], k: int, alphas: Sequence[float],
-                 kind: str = "ridge", min_rows: int = 1) -> DataFrame:
+                 kind: str = "ridge", min_rows: int = 1, per_row: bool = False) -> DataFrame:
     """Coefficients per group and penalty: (keys..., alpha, n_rows, intercept, w0..w{k-1}, train_sse).
 
     ``kind`` is "ols" (alpha ignored, rank-deficient designs give nulls),
     "ridge" or "lasso". Groups with fewer than ``min_rows`` rows give no output.
+    ``per_row`` makes a ridge penalty alpha * n for a group of n rows (the
+    batch optimum of per-row weight decay alpha).
     """
     key_types = {f.name: f.dataType.simpleString() for f in grams.schema.fields if f.name in keys}
     out_schema = ", ".join(
@@ -145,7 +147,7 @@ def solve_groups(grams: DataFrame, keys: Sequence[str], k: int, alphas: Sequence
                     if kind == "lasso":
                         theta = lasso_solution(m, rhs, a)
                     else:
-                        sol = ridge_solution(m, rhs, a)
+                        sol = ridge_solution(m, rhs, a * row["g_n"] if per_row else a)
                         theta = None if sol is None else sol[0]
                     base = [row[c] for c in keys] + [a, int(row["g_n"])]
                     if theta is None:

@@ -126,6 +126,23 @@ def online_linear_replay(spark: SparkSession, base_dir: str, eta: float = 0.001,
     return online_linear_forecasts(h, FEATURES, Y, eta, alpha)
 
 
+def fit_online_seed(spark: SparkSession, base_dir: str, alpha: float = 0.001, min_rows: int = 10) -> DataFrame:
+    """Batch fit that seeds the online linear model: per series, ridge with penalty alpha * N.
+
+    The online step w <- (1 - eta alpha) w - eta e u is stochastic gradient
+    descent on e^2 / 2 + alpha |w|^2 / 2 per row, so over a series' N labelled
+    rows it approaches min SSE + alpha N |w|^2 (intercept unpenalised). Features
+    and rows are those of the online model: E1, M3, S2 with null as 0, on every
+    row with a return. Presets use alpha 0.01, 1e-4 or 1e-3.
+    """
+    h = history(spark, base_dir).where(F.col(Y).isNotNull()).select(
+        "series_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES], Y
+    )
+    grams = gram_table(h, ["series_id"], FEATURES, Y)
+    sol = solve_groups(grams, ["series_id"], len(FEATURES), [alpha], "ridge", min_rows, per_row=True)
+    return sol.select("series_id", "n_rows", *_coefficients(sol))
+
+
 # The ridge allocation strategy's 14 features.
 RIDGE_FEATURES = ("E3", "E14", "E20", "M3", "M12", "P6", "P8", "P10", "P11", "P13", "S4", "S5", "S11", "V2")
 
