@@ -158,19 +158,25 @@ def ridge_allocation_strategy(spark: SparkSession, base_dir: str, skip: int = 10
     """
     feats = list(RIDGE_FEATURES)
     h = with_row_index(history(spark, base_dir).select("series_id", "date_id", *feats, Y))
-    train = h.where((F.col("row_index") >= skip) & F.col(Y).isNotNull())
-    means = train.groupBy("series_id").agg(*[F.avg(c).alias(f"_m_{c}") for c in feats])
-
-    def impute(df):
-        j = df.join(means, "series_id", "left")
-        return j.select(
-            *[c for c in df.columns if c not in feats],
-            *[F.coalesce(F.col(c), F.col(f"_m_{c}"), F.lit(0.0)).alias(c) for c in feats],
-        )
+    is_train = (F.col("row_index") >= skip) & F.col(Y).isNotNull()
+    # Training means as a window over the series: the history is already
+    # partitioned by series, so imputing, the Gram aggregate and the per-series
+    # mean table all reuse that one shuffle and one scan.
+    whole_series = Window.partitionBy("series_id")
+    staged = h.select(
+        "series_id", is_train.alias("_train"), Y, *feats,
+        *[F.coalesce(F.avg(F.when(is_train, F.col(c))).over(whole_series), F.lit(0.0)).alias(f"_m_{c}")
+          for c in feats],
+    )
+    train = staged.where("_train").select(
+        "series_id", Y, *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in feats]
+    )
+    means = staged.groupBy("series_id").agg(*[F.first(f"_m_{c}").alias(f"_m_{c}") for c in feats])
 
-    grams = gram_table(impute(train), ["series_id"], feats, Y)
+    grams = gram_table(train, ["series_id"], feats, Y)
     sol = solve_groups(grams, ["series_id"], len(feats), [alpha], "ridge", min_rows)
-    s = impute(serving(spark, base_dir).select("series_id", "date_id", *feats))
+    s = serving(spark, base_dir).select("series_id", "date_id", *feats).join(means, "series_id", "left")
+    s = s.select("series_id", "date_id", *[F.coalesce(F.col(c), F.col(f"_m_{c}"), F.lit(0.0)).alias(c) for c in feats])
     j = s.join(sol.drop("alpha", "train_sse"), "series_id", "left")
     forecast = F.when(F.col("intercept").isNotNull(), linear_forecast(feats))
     return j.select(

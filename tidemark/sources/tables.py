@@ -40,8 +40,11 @@ def clean_history(raw: DataFrame) -> DataFrame:
     """
     by_key = Window.partitionBy("series_id", "date_id").orderBy(F.col("loaded_at").desc())
     doubles = {f.name for f in raw.schema.fields if f.dataType.typeName() == "double"}
+    # Keys are never null; stating it here makes every branch that derives from
+    # the history scan the same, so Spark reuses one shuffle across self-joins.
     current = (
-        raw.repartition("series_id")
+        raw.where(F.col("series_id").isNotNull() & F.col("date_id").isNotNull())
+        .repartition("series_id")
         .withColumn("_version", F.row_number().over(by_key))
         .where(F.col("_version") == 1)
         .drop("_version")
@@ -87,7 +90,8 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
     """Per (series_id, date_id) the delivery with the smallest arrival_id."""
     w = Window.partitionBy("series_id", "date_id").orderBy("arrival_id")
     return (
-        raw.repartition("series_id")
+        raw.where(F.col("series_id").isNotNull() & F.col("date_id").isNotNull())
+        .repartition("series_id")
         .withColumn("_arrival", F.row_number().over(w))
         .where(F.col("_arrival") == 1)
         .drop("_arrival")
