@@ -46,3 +46,25 @@ def test_turnover_terms_follow_the_anchor(spark):
         w = utility_position_py(mu, var, cvar, tv, (last + before) / 2)
         assert term == pytest.approx(0.9 * w + 0.1 * naive, abs=1e-15)
         before, last = last, w
+
+
+@pytest.mark.parametrize("block", [1, 3, 7, 1000])
+def test_online_linear_blocks_equal_the_sequential_replay(spark, block):
+    from tidemark.operators.recurrences import online_linear_path
+
+    # Made-up series for the test: day gaps leave some blocks empty and others with one row.
+    rng = np.random.default_rng(9)
+    rows, expected = [], {}
+    for sid, n in ((1, 80), (2, 33)):
+        days = np.cumsum(rng.integers(1, 6, size=n))
+        u = rng.normal(size=(n, 2))
+        y = rng.normal(0, 0.5, n)
+        rows += [(sid, int(days[i]), float(u[i, 0]), float(u[i, 1]), float(y[i])) for i in range(n)]
+        f, _, _ = online_linear_path(u, y, 0.05, 0.01)
+        expected.update({(sid, int(days[i])): f[i] for i in range(n)})
+    df = spark.createDataFrame(rows, "series_id long, date_id long, a double, b double, y double")
+    got = {(r.series_id, r.date_id): r.forecast
+           for r in online_linear_forecasts(df, ["a", "b"], "y", eta=0.05, alpha=0.01, block=block).collect()}
+    assert got.keys() == expected.keys()
+    for key, want in expected.items():
+        assert got[key] == pytest.approx(want, rel=1e-9, abs=1e-13)

@@ -1,9 +1,12 @@
 """Path-dependent recurrences that no closed form or window expression covers.
 
-Both run per key with ``applyInPandas``: Spark shuffles rows by key, and each
-group -- one series (and model family), bounded by the trading calendar --
-is replayed in date order inside a task. Only the few columns the recurrence
-needs are shipped through Arrow.
+The turnover-anchored position is non-linear in its state, so it runs per
+(series, family) with ``applyInPandas``: each group is the series' served days
+(bounded by the fixed trading calendar) replayed in date order inside a task.
+The online linear model's step is an affine map of its state, so its replay is
+split into blocks of days that are summarised, chained and replayed in
+parallel; no group holds more than one block of a series. Only the few columns
+a recurrence needs are shipped through Arrow.
 """
 
 from __future__ import annotations
@@ -86,24 +89,120 @@ def online_linear_path(u: np.ndarray, y: np.ndarray, eta: float, alpha: float,
     return out, w, b
 
 
+def _step_maps(z: np.ndarray, y: np.ndarray, eta: float, alpha: float) -> np.ndarray:
+    """Each row's online step as an augmented affine map of the state s = (w, b).
+
+    With z = (u, 1): e = z.s - y, w <- (1 - eta alpha) w - eta e u,
+    b <- b - eta e, so s <- A s + c with A = D - eta z z^T (D shrinks w only)
+    and c = eta y z. Row j's map is the (k+2) x (k+2) matrix [[A, c], [0, 1]].
+    """
+    n, d = z.shape
+    maps = np.zeros((n, d + 1, d + 1))
+    diag = np.full(d, 1.0 - eta * alpha)
+    diag[-1] = 1.0
+    maps[:, np.arange(d), np.arange(d)] = diag
+    maps[:, :d, :d] -= eta * z[:, :, None] * z[:, None, :]
+    maps[:, :d, d] = eta * y[:, None] * z
+    maps[:, d, d] = 1.0
+    return maps
+
+
+def _compose(maps: np.ndarray) -> np.ndarray:
+    """maps[n-1] @ ... @ maps[0] by pairwise products, vectorised level by level."""
+    size = maps.shape[-1]
+    if len(maps) == 0:
+        return np.eye(size)
+    while len(maps) > 1:
+        if len(maps) % 2:
+            maps = np.concatenate([maps, np.eye(size)[None]])
+        maps = maps[1::2] @ maps[0::2]
+    return maps[0]
+
+
 def online_linear_forecasts(rows: DataFrame, features, label: str, eta: float = 0.001,
-                            alpha: float = 0.001, keys=("series_id",), t: str = "date_id") -> DataFrame:
-    """Replay the online linear model per key; nulls in features and label count as 0."""
+                            alpha: float = 0.001, keys=("series_id",), t: str = "date_id",
+                            block: int = 256) -> DataFrame:
+    """Replay the online linear model per key; nulls in features and label count as 0.
+
+    Each row's gradient step is an affine map of the state (w, b), and affine
+    maps compose, so a key's rows need not pass through one task. Rows are cut
+    into blocks of ``block`` consecutive ``t`` values and the replay runs in
+    three parallel passes:
+
+    1. per (key, block): compose the block's steps into one map, and the same
+       map without its last row's step (the state a block's first forecast
+       uses was last updated before that step);
+    2. per key: a prefix over the block maps -- one small row per block --
+       gives each block's two starting states;
+    3. per (key, block): replay the block from those states.
+
+    A key with any number of rows so spreads over its blocks, and no group ever
+    holds more than one block. The forecasts equal the sequential replay up to
+    rounding (the composed maps multiply in a different order).
+    """
     feats = list(features)
+    k1 = len(feats) + 1
     slim = rows.select(
         *keys, t,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feats],
         F.coalesce(F.col(label).cast("double"), F.lit(0.0)).alias("_y"),
+    ).withColumn("_blk", F.floor(F.col(t) / F.lit(block)))
+    # Stated, not inferred, so the block pass and the replay share one shuffle of the rows.
+    not_null = F.col("_blk").isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    slim = slim.where(not_null)
+    key_schema = ", ".join([f"{k} long" for k in keys])
+
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(t, kind="stable")
+        z = np.column_stack([pdf[feats].to_numpy(dtype=float), np.ones(len(pdf))])
+        maps = _step_maps(z, pdf["_y"].to_numpy(dtype=float), eta, alpha)
+        full, but_last = _compose(maps), _compose(maps[:-1])
+        out = pdf[[*keys, "_blk"]].iloc[:1].copy()
+        out["m"], out["c"] = [full[:k1, :k1].ravel()], [full[:k1, k1]]
+        out["m_but"], out["c_but"] = [but_last[:k1, :k1].ravel()], [but_last[:k1, k1]]
+        return out
+
+    maps = slim.groupBy(*keys, "_blk").applyInPandas(
+        summarize,
+        f"{key_schema}, _blk long, m array<double>, c array<double>, m_but array<double>, c_but array<double>",
     )
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(t, kind="stable")
-        forecast, _, _ = online_linear_path(
-            pdf[feats].to_numpy(dtype=float), pdf["_y"].to_numpy(dtype=float), eta, alpha
-        )
-        out = pdf[[*keys, t]].copy()
-        out["forecast"] = forecast
+    def prefix(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_blk", kind="stable")
+        cur, prev = np.zeros(k1), np.zeros(k1)
+        starts_cur, starts_prev = [], []
+        for m, c, m_but, c_but in zip(pdf["m"], pdf["c"], pdf["m_but"], pdf["c_but"]):
+            starts_cur.append(cur)
+            starts_prev.append(prev)
+            prev = np.asarray(m_but).reshape(k1, k1) @ cur + np.asarray(c_but)
+            cur = np.asarray(m).reshape(k1, k1) @ cur + np.asarray(c)
+        out = pdf[[*keys, "_blk"]].copy()
+        out["s_cur"], out["s_prev"] = starts_cur, starts_prev
         return out
 
+    starts = maps.groupBy(*keys).applyInPandas(
+        prefix, f"{key_schema}, _blk long, s_cur array<double>, s_prev array<double>"
+    )
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(t, kind="stable")
+        z = np.column_stack([pdf[feats].to_numpy(dtype=float), np.ones(len(pdf))])
+        y = pdf["_y"].to_numpy(dtype=float)
+        cur = np.asarray(pdf["s_cur"].iloc[0], dtype=float)
+        prev = np.asarray(pdf["s_prev"].iloc[0], dtype=float)
+        shrink = np.full(k1, 1.0 - eta * alpha)
+        shrink[-1] = 1.0
+        out = np.empty(len(pdf))
+        for j in range(len(pdf)):
+            out[j] = float(z[j] @ prev)
+            e = float(z[j] @ cur) - y[j]
+            prev, cur = cur, shrink * cur - eta * e * z[j]
+        res = pdf[[*keys, t]].copy()
+        res["forecast"] = out
+        return res
+
+    joined = slim.join(starts, [*keys, "_blk"])
     schema = ", ".join([f"{k} long" for k in keys] + [f"{t} long", "forecast double"])
-    return slim.groupBy(*keys).applyInPandas(replay, schema)
+    return joined.groupBy(*keys, "_blk").applyInPandas(replay, schema)
