@@ -1,7 +1,7 @@
 WITH s AS (
   SELECT series_id, date_id,
-         CASE WHEN regexp_matches(trim(lagged_forward_returns, ' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(lagged_forward_returns, ' \t\n\r') AS DOUBLE) END AS lagged_forward_returns,
-         CASE WHEN regexp_matches(trim(lagged_risk_free_rate, ' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(lagged_risk_free_rate, ' \t\n\r') AS DOUBLE) END AS lagged_risk_free_rate
+         CASE WHEN regexp_matches(trim(lagged_forward_returns, E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(lagged_forward_returns, E' \t\n\r') AS DOUBLE) END AS lagged_forward_returns,
+         CASE WHEN regexp_matches(trim(lagged_risk_free_rate, E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(lagged_risk_free_rate, E' \t\n\r') AS DOUBLE) END AS lagged_risk_free_rate
   FROM serving_feed
   QUALIFY row_number() OVER (PARTITION BY series_id, date_id ORDER BY arrival_id) = 1
 )

@@ -5,7 +5,7 @@ WITH bank AS (
 fa AS (SELECT series_id, date_id, median AS f FROM bank WHERE family = 'alpha'),
 s AS (
   SELECT series_id, date_id,
-         CASE WHEN regexp_matches(trim(lagged_forward_returns, ' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(lagged_forward_returns, ' \t\n\r') AS DOUBLE) END AS x
+         CASE WHEN regexp_matches(trim(lagged_forward_returns, E' \t\n\r'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(lagged_forward_returns, E' \t\n\r') AS DOUBLE) END AS x
   FROM serving_feed
   QUALIFY row_number() OVER (PARTITION BY series_id, date_id ORDER BY arrival_id) = 1
 ),
