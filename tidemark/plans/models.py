@@ -91,6 +91,18 @@ def model_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return feats
 
 
+def saved_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model table written once to the shared checkpoint folder.
+
+    Training and scoring both read it, so the window pipeline behind the
+    indicators runs once, and a lost executor re-reads the saved table instead
+    of recomputing the pipeline.
+    """
+    return model_table(spark, base_dir).select(
+        "series_id", "date_id", "source", *MODEL_FEATURES, Y, schema.RATE
+    ).checkpoint()
+
+
 def assembler(features=MODEL_FEATURES, out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep")
 
@@ -108,7 +120,7 @@ def fit_boosted(train: DataFrame, preset: str = "compact", seed: int = 7, loss:
 
 def boosted_tree_forecasts(spark: SparkSession, base_dir: str, preset: str = "compact") -> DataFrame:
     """Boosted regression trees trained on all history rows, forecasting every serving row."""
-    table = model_table(spark, base_dir)
+    table = saved_model_table(spark, base_dir)
     model = fit_boosted(training(table), preset)
     served = table.where(F.col("source") == "serving")
     return model.transform(served).select("series_id", "date_id", F.col("prediction").alias("forecast"))
@@ -117,7 +129,7 @@ def boosted_tree_forecasts(spark: SparkSession, base_dir: str, preset: str = "co
 def random_forest_forecasts(spark: SparkSession, base_dir: str,
                             presets=("forest_compact", "extra_trees_compact")) -> DataFrame:
     """A random forest and an extra-trees style forest forecasting each serving row's return."""
-    table = model_table(spark, base_dir)
+    table = saved_model_table(spark, base_dir)
     train = training(table)
     served = table.where(F.col("source") == "serving")
     fitted = fit_concurrently([

@@ -29,7 +29,7 @@ from tidemark.operators import folds
 from tidemark.operators.linear import expanding_penalty_search, gram_table
 from tidemark.plans.history import derived_columns
 from tidemark.plans.linear import penalty_grid
-from tidemark.plans.models import fit_boosted, model_table, training
+from tidemark.plans.models import fit_boosted, model_table, saved_model_table, training
 from tidemark.plans.preparation import ewm_fill_columns
 from tidemark.sources.tables import history, serving
 
@@ -173,7 +173,7 @@ def online_hybrid_strategy(spark: SparkSession, base_dir: str, preset: str = "fi
     from tidemark.streaming.hybrid import OUT_SCHEMA, replay_series
 
     spec = HYBRID_PRESETS[preset]
-    t = model_table(spark, base_dir)
+    t = saved_model_table(spark, base_dir)
     trees = fit_boosted(training(t))
     rows = t.select(
         "series_id", "date_id",
