@@ -119,16 +119,22 @@ def position_histogram(spark: SparkSession, base_dir: str, bins: int = 80,
                        lo: float = 0.0, hi: float = 2.0) -> DataFrame:
     """Density of submitted positions in equal bins over [lo, hi] per strategy; empty bins kept.
 
-    Counts are aggregated per (strategy, bin) first; the full bin grid is then
-    generated per strategy from the small strategy table and left-joined.
+    Counts are aggregated per (strategy, bin) first (partial per task, so a
+    strategy holding many rows costs one row per bin and task). Each strategy's
+    at most ``bins`` counts then fold into one map, and the full bin grid is
+    read from it, so the signals are scanned once and nothing is joined.
     """
     width = (hi - lo) / bins
     sig = signals(spark, base_dir).where(_usable() & (_signal() >= lo) & (_signal() <= hi))
     b = F.least(F.floor((_signal() - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
     counts = sig.groupBy("strategy", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("strategy").agg(F.sum("n").alias("_total"))
-    grid = totals.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    full = grid.join(counts, ["strategy", "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    per_strategy = counts.groupBy("strategy").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("_by_bin"),
+        F.sum("n").alias("_total"),
+    )
+    full = per_strategy.select(
+        "strategy", "_by_bin", "_total", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
+    ).withColumn("n", F.coalesce(F.element_at("_by_bin", F.col("bin")), F.lit(0)))
     return full.select(
         "strategy", "bin", F.col("n").cast("long").alias("n"),
         (F.col("n") / (F.col("_total") * F.lit(width))).alias("density"),
