@@ -60,3 +60,16 @@ def test_pooled_booster_has_held_out_skill(spark):
     pred = model.transform(test).select("prediction", "forward_returns").toPandas()
     agree = (np.sign(pred["prediction"]) == np.sign(pred["forward_returns"])).mean()
     assert agree > 0.9
+
+
+def test_preset_positions_equal_each_preset_served_alone(spark, data_root, served_keys):
+    data = f"{data_root}/sf0.01"
+    every = strategies.hybrid_preset_positions(spark, data).toPandas().set_index(["series_id", "date_id"])
+    assert set(every.index) == served_keys
+    for name in strategies.HYBRID_PRESETS:
+        col = every[f"position_{name}"]
+        assert col.notna().all() and col.between(0.0, 2.0).all()
+    for name in ("final", "gen4"):
+        alone = strategies.online_hybrid_strategy(spark, data, preset=name).toPandas()
+        alone = alone.set_index(["series_id", "date_id"]).loc[every.index]
+        np.testing.assert_allclose(every[f"position_{name}"].to_numpy(), alone["position"].to_numpy(), rtol=1e-12)

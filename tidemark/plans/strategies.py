@@ -170,9 +170,32 @@ def online_hybrid_strategy(spark: SparkSession, base_dir: str, preset: str = "fi
     ratios, regime, or fixed), then sized by volatility target and passed
     through the preset's guards (RSI damping, regime caps, crash guard) and bounds.
     """
+    scored = _hybrid_state(spark, base_dir)
+    w, blend, position = _preset_columns(preset)
+    return scored.select(
+        "series_id", "date_id", "linear_forecast", "tree_forecast", w.alias("w_linear"),
+        blend.alias("forecast"), position.alias("position"),
+    )
+
+
+def hybrid_preset_positions(spark: SparkSession, base_dir: str, presets=tuple(HYBRID_PRESETS)) -> DataFrame:
+    """Positions of every hybrid preset per served row, from one tree fit and one replay.
+
+    The presets differ only in their weight schedule, volatility input and
+    guards, which are column expressions on the same replayed state and tree
+    forecast, so all of them come out of a single select.
+    """
+    scored = _hybrid_state(spark, base_dir)
+    return scored.select(
+        "series_id", "date_id", "linear_forecast", "tree_forecast",
+        *[_preset_columns(name)[2].alias(f"position_{name}") for name in presets],
+    )
+
+
+def _hybrid_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Served rows with the replayed state (indicators, online forecast, regime) and the tree forecast."""
     from tidemark.streaming.hybrid import OUT_SCHEMA, replay_series
 
-    spec = HYBRID_PRESETS[preset]
     t = saved_model_table(spark, base_dir)
     trees = fit_boosted(training(t))
     rows = t.select(
@@ -186,7 +209,12 @@ def online_hybrid_strategy(spark: SparkSession, base_dir: str, preset: str = "fi
         F.lit(0).cast("long").alias("order"),
     )
     state = rows.groupBy("series_id").applyInPandas(replay_series, OUT_SCHEMA)
-    scored = trees.transform(state).withColumnRenamed("prediction", "tree_forecast")
+    return trees.transform(state).withColumnRenamed("prediction", "tree_forecast")
+
+
+def _preset_columns(preset: str):
+    """(linear weight, blended forecast, bounded position) columns of one preset."""
+    spec = HYBRID_PRESETS[preset]
     w = _hybrid_weight(spec["weight"])
     blend = w * F.col("linear_forecast") + (F.lit(1.0) - w) * F.col("tree_forecast")
     vol_col, floor = spec["vol"]
@@ -201,10 +229,7 @@ def online_hybrid_strategy(spark: SparkSession, base_dir: str, preset: str = "fi
             p = crash_guard(p, "mom_22", limit=-0.025, to=0.9)
         elif guard == "crash":
             p = crash_guard(p, "mom_22", limit=-0.01, to=1.0)
-    return scored.select(
-        "series_id", "date_id", "linear_forecast", "tree_forecast", w.alias("w_linear"),
-        blend.alias("forecast"), clip(p).alias("position"),
-    )
+    return w, blend, clip(p)
 
 
 # ---------------------------------------------------------------- stacked rules
