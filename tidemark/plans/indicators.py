@@ -14,7 +14,7 @@ from tidemark import schema
 from tidemark.functions.numeric import div
 from tidemark.functions.sizing import ratio_weight, regime_label, regime_weight, shock_weight
 from tidemark.operators import indicators as ind
-from tidemark.operators.windows import frame, kdj, lag_features as add_lags
+from tidemark.operators.windows import kdj, lag_features as add_lags
 from tidemark.operators.windows import bollinger
 from tidemark.sources.tables import history, price_bars, series_window
 
