@@ -57,7 +57,12 @@ def ingest_market_history(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     out = out_dir or output_dir(spark, "ingest_market_history")
     raw = read_table(spark, base_dir, "market_history")
-    clean_history(raw).write.mode("overwrite").partitionBy("market").parquet(f"{out}/history")
+    # The writer sorts each task's rows by market anyway; sorting by series and
+    # day within it gives every file tight min/max statistics on those keys, so
+    # later filters on a series or a day skip row groups.
+    clean_history(raw).sortWithinPartitions("market", "series_id", "date_id").write.mode(
+        "overwrite"
+    ).partitionBy("market").parquet(f"{out}/history")
     load_statistics(raw).write.mode("overwrite").parquet(f"{out}/load_statistics")
     return spark.read.parquet(f"{out}/history").select(*schema.HISTORY_COLUMNS)
 
