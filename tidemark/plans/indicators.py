@@ -64,14 +64,18 @@ def rolling_standardize(df: DataFrame, cols, n: int = 252, min_rows: int = 30,
         | {f"_p2_{c}": F.sum(F.col(c) * F.col(c)).over(in_block) for c in cols}
     )
     staged = staged.withColumn("_end", F.col("_off") == n - 1)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    # Blocks number the rows in date order, so (block, date) is the same row
+    # order as date alone; stating it that way lets this window reuse the sort
+    # of the in-block sums instead of sorting the wide rows again.
+    by_block = Window.partitionBy(*keys).orderBy("_blk", t)
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
     has_prev = F.col("_blk") > 0
     moments = {}
     for c in cols:
         for m in ("_p1_", "_p2_"):
             p = F.col(f"{m}{c}")
             carry = F.last(F.when(F.col("_end"), p), True).over(before)
-            tail = carry - F.lag(p, n).over(ordered)
+            tail = carry - F.lag(p, n).over(by_block)
             moments[f"{m}w_{c}"] = p + F.when(has_prev, tail).otherwise(F.lit(0.0))
     staged = staged.withColumns(moments)
     size = F.least(F.col("_i") + 1, F.lit(n)).cast("double")
