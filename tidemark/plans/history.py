@@ -85,6 +85,7 @@ def serving_view(h: DataFrame, last: int = 180) -> DataFrame:
 
 
 def serving_view_from_history(spark: SparkSession, base_dir: str, last: int = 180) -> DataFrame:
+    """Each series' last ``last`` history rows as serving rows: labels hidden, the previous row's labels shown as ``lagged_*``."""
     return serving_view(history(spark, base_dir), last)
 
 
@@ -103,6 +104,7 @@ def with_calendar(h: DataFrame, cal: DataFrame, how: str = "left") -> DataFrame:
 
 
 def attach_trade_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every history row with its trading date, weekday (Monday = 0) and approximate year."""
     h = history(spark, base_dir).select("series_id", "date_id")
     return with_calendar(h, calendar(spark, base_dir)).select(
         "series_id", "date_id", "trade_date", "weekday", "approx_year"
@@ -141,6 +143,7 @@ def complete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zero_fill_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature with missing values set to 0."""
     h = history(spark, base_dir)
     return h.select("series_id", "date_id", *schema.FEATURE_COLUMNS).na.fill(0.0, list(schema.FEATURE_COLUMNS))
 
@@ -162,6 +165,7 @@ def derived_columns() -> dict:
 
 
 def derived_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Derived features U1 to U5 (differences, ratios, a product and a sum of raw features) and E1 x M1."""
     h = history(spark, base_dir)
     cols = derived_columns()
     return h.select("series_id", "date_id", *[v.alias(k) for k, v in cols.items()])
@@ -178,6 +182,7 @@ def time_encoding_columns(t: str = "date_id", periods=(5, 21, 63, 252)) -> dict:
 
 
 def time_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """log(1 + day) and sine and cosine of the day over periods of 5, 21, 63 and 252 trading days."""
     h = history(spark, base_dir).select("series_id", "date_id")
     return h.select("series_id", "date_id", *[v.alias(k) for k, v in time_encoding_columns().items()])
 
@@ -194,6 +199,7 @@ def missing_flag_columns(cols=("E7", "S3"), sentinel: float = -1.0) -> list:
 
 
 def missing_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E7 and S3, each with a missing-value flag and a copy whose gaps are filled with -1."""
     h = history(spark, base_dir)
     return h.select("series_id", "date_id", *missing_flag_columns())
 

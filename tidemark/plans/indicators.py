@@ -24,6 +24,7 @@ def _h(spark, base_dir, *cols) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, base_dir: str, lags=(1, 2, 3, 5, 10, 22)) -> DataFrame:
+    """Returns and rates of the previous 1, 2, 3, 5, 10 and 22 rows of each series."""
     h = _h(spark, base_dir, schema.RETURN, schema.RATE)
     names = {schema.RETURN: "fr", schema.RATE: "rf"}
     out = add_lags(h, lags=lags, names=names)
@@ -33,6 +34,7 @@ def lag_features(spark: SparkSession, base_dir: str, lags=(1, 2, 3, 5, 10, 22))
 
 
 def rolling_return_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rolling means (5, 10, 22 rows), sample volatilities (5, 10, 22, 66 rows) and the 22-row z-score of the lagged return."""
     h = ind.return_stats(ind.with_lagged_return(_h(spark, base_dir, schema.RETURN)))
     return h.select(
         "series_id", "date_id", "mom_5", "mom_10", "mom_22",
@@ -91,12 +93,14 @@ def rolling_standardize(df: DataFrame, cols, n: int = 252, min_rows: int = 30,
 
 
 def rolling_standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature, zero-filled, standardised by its trailing 252-row mean and sample spread (0 before 30 rows)."""
     h = _h(spark, base_dir, *schema.FEATURE_COLUMNS)
     out = rolling_standardize(h, schema.FEATURE_COLUMNS)
     return out.select("series_id", "date_id", *[f"z_{c}" for c in schema.FEATURE_COLUMNS])
 
 
 def ema_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """EMAs of the lagged return (spans 5, 12, 26), their crossovers, and MACD with its signal line and histogram."""
     h = ind.ema_set(ind.with_lagged_return(_h(spark, base_dir, schema.RETURN)))
     return h.select(
         "series_id", "date_id", "ema_5", "ema_12", "ema_26", "cross_5_26",
@@ -105,17 +109,20 @@ def ema_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rsi_bollinger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """14-row RSI of the lagged return with its high and low flags, and 20-row Bollinger band width and position."""
     h = ind.rsi_set(ind.with_lagged_return(_h(spark, base_dir, schema.RETURN)))
     h = bollinger(h, ind.X, 20, 2.0)
     return h.select("series_id", "date_id", "rsi", "rsi_high", "rsi_low", "bb_width", "bb_pos")
 
 
 def price_kdj(spark: SparkSession, base_dir: str, n: int = 9) -> DataFrame:
+    """Stochastic K, D and J lines of each series' daily bars over ``n`` bars."""
     bars = price_bars(spark, base_dir)
     return kdj(bars, n).select("series_id", "date_id", "rsv", "k", "d", "j")
 
 
 def volatility_stress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volatility ratios (22/66, 5/22, 5/66), rising-volatility flag, market stress and trend strength."""
     h = ind.with_lagged_return(_h(spark, base_dir, schema.RETURN))
     h = ind.volatility_ratios(ind.return_stats(h, moms=(22,), vols=(5, 22, 66)))
     return h.select(
@@ -125,11 +132,13 @@ def volatility_stress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily change of the risk-free rate, its 5- and 22-row means, and whether the 22-row mean is positive."""
     h = ind.rate_trend(_h(spark, base_dir, schema.RATE))
     return h.select("series_id", "date_id", "rf_diff", "rf_mom_5", "rf_mom_22", "rate_rising")
 
 
 def classify_regime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """BULL, BEAR or SIDEWAYS from 22-row momentum and volatility of the lagged return, with the regime's persistence."""
     h = ind.classify_regime(ind.with_lagged_return(_h(spark, base_dir, schema.RETURN)))
     return h.select("series_id", "date_id", "regime", "persistence")
 

@@ -43,6 +43,7 @@ def ewm_fill_columns(df: DataFrame, cols, com: float = 0.5) -> DataFrame:
 
 
 def ewm_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E1-E20 with each gap filled by the exponentially weighted mean (weight 1/3 per row back) of earlier values."""
     h = history(spark, base_dir).select("series_id", "date_id", *E)
     return ewm_fill_columns(h, E).select("series_id", "date_id", *E)
 
@@ -99,12 +100,14 @@ def _indexed_keys(spark, base_dir):
 
 
 def chronological_split(spark: SparkSession, base_dir: str, frac: float = 0.99) -> DataFrame:
+    """Row index and train / holdout part per row: the first floor(N frac) rows of each series train."""
     h = folds.indexed(history(spark, base_dir).select("series_id", "date_id"))
     return h.select("series_id", "date_id", F.col(folds.I).alias("row_index"),
                     folds.chronological_part(frac).alias("part"))
 
 
 def random_holdout(spark: SparkSession, base_dir: str, frac: float = 0.01, seed: int = 42) -> DataFrame:
+    """Seeded holdout flag per row: ceil(N frac) rows of each series chosen by a hash rank, not by time."""
     h = history(spark, base_dir).select("series_id", "date_id")
     return folds.random_holdout(h, frac, seed).select("series_id", "date_id", "holdout")
 
@@ -128,5 +131,6 @@ def walk_forward_folds(spark: SparkSession, base_dir: str, min_train: int = 1500
 
 
 def contiguous_folds(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Fold block per row: each series cut into ``k`` contiguous, unshuffled blocks in date order."""
     h = folds.indexed(history(spark, base_dir).select("series_id", "date_id"))
     return h.select("series_id", "date_id", folds.contiguous_block(k).alias("block"))

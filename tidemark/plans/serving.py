@@ -122,6 +122,7 @@ def backfill_labels(s: DataFrame) -> DataFrame:
 
 
 def backfill_serving_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A served day's own labels, read from the next served day's lagged labels (first arrival per day)."""
     return backfill_labels(serving(spark, base_dir))
 
 

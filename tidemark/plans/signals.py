@@ -75,6 +75,8 @@ def validate_runs(raw: DataFrame) -> DataFrame:
 
 
 def validate_signal_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: rows, null or NaN signals, signals outside [0, 2], range and mean of the usable signals,
+    resubmitted days, and whether the run passes."""
     return validate_runs(read_table(spark, base_dir, "signal_runs"))
 
 
