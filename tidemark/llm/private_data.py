@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +33,8 @@ CUES = r"(?i)(?:mail|phone|tel|call|fax|mobile|card|visa|account|contact|ip|host
 SPANS = "array<struct<kind:string,start:int,end:int,match:string,before:string,after:string>>"
 FOUND = "array<struct<kind:string,start:int,end:int,match:string>>"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+#: Texts without any of these hold no candidate of any kind.
+TRIGGER = r"@|[\[(](?:at|AT)[\])]|[0-9][\x20()./,:_-]{0,3}[0-9]"
 _STEP = 256
 
 
@@ -52,9 +54,10 @@ def _cumulated(values: Column) -> Column:
 def _running_totals(values: Column) -> Column:
     """Running totals of an array, block by block so that long arrays are not copied for each element."""
     blocks = F.transform(F.sequence(F.lit(1), F.size(values), F.lit(_STEP)), lambda first: F.slice(values, first, F.lit(_STEP)))
-    totals = _cumulated(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, x: total + x)))
-    shifts = F.concat(F.array(F.lit(0)), totals)
-    return F.flatten(F.transform(blocks, lambda block, i: F.transform(_cumulated(block), lambda x: x + F.get(shifts, i))))
+    sums = F.transform(blocks, _cumulated)
+    before = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, x: total + x))
+    shifts = F.slice(F.concat(F.array(F.lit(0)), _cumulated(before)), F.lit(1), F.size(before))
+    return F.flatten(F.zip_with(sums, shifts, lambda block, shift: F.transform(block, lambda x: x + shift)))
 
 
 def _pieces(docs: DataFrame, text: str, pattern: str, found: str, between: str) -> DataFrame:
@@ -138,20 +141,23 @@ def train(docs: DataFrame, text: str = "text", most: int = 5000, precision: floa
     """
     share = most / max(1, docs.count())
     sample = docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    spans = _with_candidates(sample, "text").select(F.explode("_candidates").alias("span"))
+    spans = _with_candidates(sample.where(F.col("text").rlike(TRIGGER)), "text")
+    # An outer explode, for a plain one would filter by the candidates before it and so find them again.
+    spans = spans.select(F.explode_outer("_candidates").alias("span")).where("span is not null")
     holds = F.coalesce(*(F.when(F.col("span.kind") == kind, _holds_format(kind, F.col("span.match"))) for kind in FORMATS))
     examples = materialize(
         spans.select(
             "span.kind",
-            array_to_vector("span.features").alias("features"),
+            F.col("span.features").alias("values"),
             holds.cast("double").alias("label"),
             (F.pmod(F.xxhash64("span.match"), F.lit(4)) == 0).alias("kept"),
         )
     )
-    learned = examples.where("not kept")
+    learned = examples.where("not kept").withColumn("features", array_to_vector("values")).coalesce(1).cache()
     if learned.select("label").distinct().count() < 2:
         return SpanModel(None, {})
     model = GBTClassifier(maxIter=rounds, maxDepth=3, seed=3).fit(learned)
+    learned.unpersist()
     trees = [(weight, tree._call_java("rootNode")) for weight, tree in zip(model.treeWeights, model.trees, strict=True)]
 
     def score(features: Column) -> Column:
@@ -161,7 +167,7 @@ def train(docs: DataFrame, text: str = "text", most: int = 5000, precision: floa
 
     levels = (
         examples.where("kept")
-        .groupBy("kind", F.floor(score(vector_to_array("features")) * 50).alias("level"))
+        .groupBy("kind", F.floor(score(F.col("values")) * 50).alias("level"))
         .agg(F.sum("label").alias("right"), F.count("*").alias("all"))
         .orderBy("kind", F.desc("level"))
         .collect()
@@ -205,7 +211,7 @@ def find_private_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     A null text has no spans.
     """
     own = [name for name in docs.columns if name not in ("private_spans", "learned_spans")]
-    docs = docs.select(F.struct(*own).alias("row"), F.coalesce(text, F.lit("")).alias("_text"))
+    docs = docs.select(F.struct(*own).alias("row"), F.when(F.col(text).rlike(TRIGGER), F.col(text)).otherwise("").alias("_text"))
     lists = []
     for kind, pattern in FORMATS.items():
         docs = _pieces(docs, "_text", pattern, f"_{kind}", f"_{kind}_gaps")
@@ -229,7 +235,7 @@ def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     Fixed formats go first, one kind after the other, then what the model accepts.
     """
     own = docs.columns
-    docs = docs.select(F.struct("*").alias("row"), F.col(text).alias("_text"))
+    docs = docs.select(F.struct("*").alias("row"), F.when(F.col(text).rlike(TRIGGER), F.col(text)).otherwise("").alias("_text"))
     for kind, pattern in FORMATS.items():
         docs = _pieces(docs, "_text", pattern, "_found", "_gaps")
         docs = docs.withColumn("_text", _rebuilt(F.transform("_found", lambda match: _mark(kind, match, _valid(kind, match)))))
@@ -238,7 +244,7 @@ def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
         described = F.transform(_spans(kind, "_found", "_gaps"), lambda span: span.withField("features", F.array(*_features(span))))
         marked = F.transform(described, lambda span: _mark(kind, span["match"], _accepted(span, model)))
         docs = docs.withColumn("_text", _rebuilt(marked))
-    return docs.select(*(F.col("_text").alias(name) if name == text else F.col("row")[name].alias(name) for name in own))
+    return docs.select(*(F.when(F.length("_text") > 0, F.col("_text")).otherwise(F.col("row")[text]).alias(name) if name == text else F.col("row")[name].alias(name) for name in own))
 
 
 def _mark(kind: str, match: Column, private: Column) -> Column:
@@ -247,5 +253,5 @@ def _mark(kind: str, match: Column, private: Column) -> Column:
 
 def _rebuilt(matches: Column) -> Column:
     """The text again, from the pieces between matches and what stands for the matches."""
-    joined = F.array_join(F.flatten(F.transform("_gaps", lambda gap, i: F.array(gap, F.coalesce(F.get(matches, i), F.lit(""))))), "")
+    joined = F.array_join(F.flatten(F.zip_with("_gaps", matches, lambda gap, match: F.array(gap, F.coalesce(match, F.lit(""))))), "")
     return F.when(F.size("_found") > 0, joined).otherwise(F.col("_text"))
