@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,33 +65,30 @@ def train(examples: DataFrame, text: str = "text", toxic: str = "toxic", steps:
     table = examples.select(F.col(text).alias("text"), F.col(toxic).cast("double").alias("toxic")).where("toxic is not null").toArrow()
     labels = table.column("toxic").to_numpy()
     nothing = ToxicityModel(-20.0, np.zeros(FEATURES, np.float32))
-    sentences, found, documents = [], [], []
-    seen = row = 0
-    for part in table.column("text").chunks:
-        for _, data, offsets in chunks(part):
-            starts, own, features = _sentences(data, offsets)
-            sentences.append(own + seen)
-            found.append(features.astype(np.int32))
-            documents.append(np.searchsorted(offsets, starts, "right") - 1 + row)
-            seen += len(starts)
-            row += len(offsets) - 1
-    if not labels.any() or not sum(map(len, found)):
+    if not labels.any():
         return nothing
-    sentence, features, document = np.concatenate(sentences), np.concatenate(found), np.concatenate(documents)
-
-    telling = _telling_features(features, document[sentence], labels)
+    telling = _telling_features(table.column("text"), labels)
     number = np.cumsum(telling) - 1
-    word, kind = np.nonzero(telling[features])
-    if len(word) == 0:
+    places, features, documents, plain = [], [], [], np.ones(len(labels))  # a text without bytes is one plain sentence
+    used = 0
+    for document, sentence, found in _runs(table.column("text")):
+        word, kind = np.nonzero(telling[found])
+        own, place = np.unique(sentence[word], return_inverse=True)
+        places.append(place + used)
+        features.append(number[found[word, kind]])
+        documents.append(document[own])
+        present, counts = np.unique(document, return_counts=True)
+        plain[present] = counts
+        used += len(own)
+    place, feature, document_of = np.concatenate(places), np.concatenate(features), np.concatenate(documents)
+    if used == 0:
         return nothing
-    used, place = np.unique(sentence[word], return_inverse=True)
-    feature, document_of = number[features[word, kind]], document[used]
-    plain = np.bincount(document, minlength=len(labels)) - np.bincount(document_of, minlength=len(labels))
+    plain -= np.bincount(document_of, minlength=len(labels))
 
     weights, base = np.full(int(telling.sum()), 2.0), -8.0
     first, second = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
-        odds = base + np.bincount(place, weights[feature], minlength=len(used))
+        odds = base + np.bincount(place, weights[feature], minlength=used)
         clean = np.bincount(document_of, -np.logaddexp(0, odds), minlength=len(labels)) - plain * np.logaddexp(0, base)
         pull = 1 - labels / np.maximum(-np.expm1(clean), 1e-9)
         by_sentence = pull[document_of] * np.exp(odds - np.logaddexp(0, odds))
@@ -105,12 +103,24 @@ def train(examples: DataFrame, text: str = "text", toxic: str = "toxic", steps:
     return ToxicityModel(float(base), table)
 
 
-def _telling_features(features: np.ndarray, document: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _runs(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of texts: the document of every sentence, and the sentence and features of every word."""
+    row = 0
+    for part in texts.chunks:
+        for _, data, offsets in chunks(part):
+            starts, sentence, features = _sentences(data, offsets)
+            yield np.searchsorted(offsets, starts, "right") - 1 + row, sentence, features
+            row += len(offsets) - 1
+
+
+def _telling_features(texts: pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:
     """Features in at least 3 toxic documents and at a rate far above that in the others."""
-    pairs = np.unique(np.repeat(document, features.shape[1]) * FEATURES + features.ravel())
-    toxic = labels[pairs // FEATURES] > 0
-    inside = np.bincount(pairs[toxic] % FEATURES, minlength=FEATURES)
-    outside = np.bincount(pairs[~toxic] % FEATURES, minlength=FEATURES)
+    inside, outside = np.zeros(FEATURES), np.zeros(FEATURES)
+    for document, sentence, features in _runs(texts):
+        pairs = np.unique(np.repeat(document[sentence], features.shape[1]) * FEATURES + features.ravel())
+        toxic = labels[pairs // FEATURES] > 0
+        inside += np.bincount(pairs[toxic] % FEATURES, minlength=FEATURES)
+        outside += np.bincount(pairs[~toxic] % FEATURES, minlength=FEATURES)
     share = labels.mean()
     expected = (inside + outside) * share
     return (inside >= 3) & (inside - expected > 4 * np.sqrt(expected * (1 - share))) & (inside * (1 - share) > 5 * outside * share)
