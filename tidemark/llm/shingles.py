@@ -10,7 +10,7 @@ import pyarrow as pa
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Text bytes hashed at once; bounds the memory of one step.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 #: A value for every byte: A-Z count as a-z, white space as nothing.
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

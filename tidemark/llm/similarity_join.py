@@ -21,7 +21,9 @@ from tidemark.llm.shingles import chunks, shingle_hashes
 from tidemark.llm.storage import materialize
 
 #: Shingles that one fragment takes on average; bounds the memory of its task.
-FRAGMENT_SHINGLES = 4_000_000
+FRAGMENT_SHINGLES = 2_000_000
+#: Least number of fragments, so that small inputs are spread over the executors too.
+FRAGMENTS = 32
 
 
 def similar_groups(
@@ -42,7 +44,7 @@ def similar_groups(
     """
     sets = materialize(_shingle_sets(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), width))
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    fragments = max(8, -(-total // FRAGMENT_SHINGLES))
+    fragments = max(FRAGMENTS, -(-total // FRAGMENT_SHINGLES))
     segments = materialize(_shared_segments(docs.select(F.col(text).alias("text")), width, fragments))
     links = _links(segments, percent)
 
@@ -124,12 +126,14 @@ def _shared_segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
         keep = np.zeros(len(signatures), bool)
         keep[first] = True
         hashes = joined("hashes", np.uint64)[np.repeat(keep, counts)]
-        owner = np.repeat(np.flatnonzero(keep), counts[keep])
-        _, place, frequency = np.unique(hashes, return_inverse=True, return_counts=True)
-        frequency = frequency[place]
+        frequency = np.empty(len(hashes), np.int32)
+        for residue in range(8):  # an eighth at a time, to need less memory
+            chosen = (hashes & np.uint64(7)) == residue
+            _, place, found = np.unique(hashes[chosen], return_inverse=True, return_counts=True)
+            frequency[chosen] = found[place]
         common = frequency > 1
         ranked = (np.minimum(frequency[common], 32767).astype(np.int64) << 48) | (hashes[common] >> np.uint64(16)).astype(np.int64)
-        owner = owner[common]
+        owner = np.repeat(np.flatnonzero(keep).astype(np.int32), counts[keep])[common]
         present, lengths = np.unique(owner, return_counts=True)
         return pa.table(
             {
