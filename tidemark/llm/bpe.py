@@ -6,6 +6,7 @@ import base64
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,14 +75,11 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-@lru_cache(maxsize=2)
-def _token_bytes(definition: str) -> tuple[np.ndarray, np.ndarray]:
+def _token_bytes(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """All tokens' bytes in one array, by id, and where each starts."""
-    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
-    vocabulary = json.loads(definition)["model"]["vocab"]
-    tokens = [b""] * (max(vocabulary.values(), default=-1) + 1)
-    for name, number in vocabulary.items():
-        tokens[number] = bytes(byte_of[letter] for letter in name)
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, number in ranks.items():
+        tokens[number] = token
     starts = np.concatenate([[0], np.cumsum([len(token) for token in tokens])]).astype(np.int64)
     return np.frombuffer(b"".join(tokens), np.uint8), starts
 
@@ -108,7 +106,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", offsets
 
 def _lists(values: list[list[int]]) -> pa.Array:
     bounds = np.concatenate([[0], np.cumsum([len(value) for value in values])])
-    flat = np.fromiter((number for value in values for number in value), np.int32, int(bounds[-1]))
+    flat = np.fromiter(chain.from_iterable(values), np.int32, int(bounds[-1]))
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
 
 
@@ -118,11 +116,11 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") ->
     Bytes, not text: a list of ids may begin or end inside a character. Cast
     whole documents to string. A null list gives null; an unknown id fails.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(ranks))
+    table = docs.sparkSession.sparkContext.broadcast(_token_bytes(ranks))
     docs = docs.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, starts = _token_bytes(definition.value)
+        data, starts = table.value
         for batch in batches:
             decoded = pa.array([_decode_one(value, data, starts) for value in batch.column(ids)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, "decoded"])
