@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` holds two columns ``a`` and ``b`` of one ordered type; loops,
     repeats, nulls and either direction are fine. Returns ``node`` and
-    ``component``, one row per node with a link to another node.
+    ``component`` for every linked node but the smallest of each component,
+    which is its own.
 
     Every round lets each node hand its neighbours the smallest node it knows
     (first the larger neighbours, then the smaller ones), which turns any graph

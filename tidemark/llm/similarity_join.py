@@ -99,6 +99,8 @@ def _shared_segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
         for batch in batches:
             for _, data, offsets in chunks(batch.column("text")):
                 text, hashes = shingle_hashes(data, offsets, width)
+                if len(text) == 0:
+                    continue
                 sizes, signatures = _signatures(text, hashes, len(offsets) - 1)
                 fragment = ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(fragment, kind="stable")
@@ -110,11 +112,10 @@ def _shared_segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
                     rows.append(
                         (int(number), signatures[present].tobytes(), sizes[present].tobytes(), counts.tobytes(), hashes[start:end].tobytes())
                     )
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(column) for column in zip(*rows, strict=True)],
-                        ["fragment", "signatures", "sizes", "counts", "hashes"],
-                    )
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column) for column in zip(*rows, strict=True)],
+                    ["fragment", "signatures", "sizes", "counts", "hashes"],
+                )
 
     def shared(table: pa.Table) -> pa.Table:
         def joined(name: str, kind: type) -> np.ndarray:
