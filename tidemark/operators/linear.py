@@ -69,6 +69,25 @@ def system(row, k: int):
     return m, rhs
 
 
+def full_rank(m: np.ndarray) -> bool:
+    """Whether the features of a normal matrix vary and none follows from the others.
+
+    Tested on their correlations: the raw sums of a constant feature differ from
+    those of a varying one only by rounding. A feature whose spread is below three
+    millionths of its size counts as constant.
+    """
+    n = m[0, 0]
+    if n <= 0 or not np.all(np.isfinite(m)):
+        return False
+    mean = m[0, 1:] / n
+    spread = m[1:, 1:] / n - np.outer(mean, mean)
+    variance = np.diag(spread)
+    if np.any(variance <= 1e-11 * np.diag(m)[1:] / n):
+        return False
+    scale = np.sqrt(variance)
+    return bool(np.linalg.eigvalsh(spread / np.outer(scale, scale))[0] > 1e-10) if len(scale) else True
+
+
 def ridge_solution(m: np.ndarray, rhs: np.ndarray, alpha: float):
     """(theta, inverse) for min SSE + alpha |w|^2 with an unpenalised intercept; None if singular."""
     k1 = m.shape[0]
@@ -146,6 +165,8 @@ def solve_groups(grams: DataFrame, keys: Sequence[str], k: int, alphas: Sequence
                 for a in alphas:
                     if kind == "lasso":
                         theta = lasso_solution(m, rhs, a)
+                    elif kind == "ols" and not full_rank(m):
+                        theta = None
                     else:
                         sol = ridge_solution(m, rhs, a * row["g_n"] if per_row else a)
                         theta = None if sol is None else sol[0]

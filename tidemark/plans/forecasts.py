@@ -110,7 +110,7 @@ def tail_risk_positions(spark: SparkSession, base_dir: str, out_dir: str | None
     family, replayed with applyInPandas), blended 0.9 / 0.1 with the naive
     signal, then the families are weighted and bounded. Writes the positions.
     """
-    out = out_dir or output_dir(spark, "tail_risk_positions")
+    out = out_dir or output_dir(spark, "tail_risk_positions", base_dir)
     bank = forecasts(spark, base_dir)
     positions = family_positions(turnover_terms(tail_rows(bank, need_variance=True)))
     positions.write.mode("overwrite").parquet(f"{out}/positions")

@@ -55,7 +55,7 @@ def ingest_market_history(spark: SparkSession, base_dir: str, out_dir: str | Non
     replaces a partial result instead of appending to it. Returns the table as
     written, which also cuts the lineage of the cleaning plan.
     """
-    out = out_dir or output_dir(spark, "ingest_market_history")
+    out = out_dir or output_dir(spark, "ingest_market_history", base_dir)
     raw = read_table(spark, base_dir, "market_history")
     # The writer sorts each task's rows by market anyway; sorting by series and
     # day within it gives every file tight min/max statistics on those keys, so

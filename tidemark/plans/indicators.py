@@ -144,25 +144,27 @@ def classify_regime(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regime_distribution(spark: SparkSession, base_dir: str, last: int = 100, skip: int = 22) -> DataFrame:
-    """Count and share of each regime over the last ``last - skip`` rows of every series.
+    """Count and share of each regime over the last ``last`` rows of every series without their first ``skip``.
 
-    Zero counts are kept: each series is paired with the three labels, and the
-    row counts are summed as conditional counts instead of joined.
+    Zero counts are kept, also for series that have no rows left (their share is
+    null): each series is paired with the three labels, and the row counts are
+    summed as conditional counts instead of joined.
     """
     h = ind.with_lagged_return(_h(spark, base_dir, schema.RETURN))
     h = h.withColumns(
         {"_m": ind.rolling_mean(ind.X, 22), "_v": ind.rolling_std(ind.X, 22)}
     ).withColumn("regime", regime_label("_m", "_v"))
     h = h.withColumn("_from_end", F.row_number().over(series_window(F.col("date_id").desc())))
-    considered = h.where(F.col("_from_end") <= last - skip)
-    counts = considered.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col("regime") == r).alias(r) for r in ("BULL", "BEAR", "SIDEWAYS")],
+    h = h.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("series_id")))
+    considered = F.col("_from_end") <= F.least("_size", F.lit(last)) - skip
+    counts = h.groupBy("series_id").agg(
+        F.count_if(considered).alias("_n"),
+        *[F.count_if(considered & (F.col("regime") == r)).alias(r) for r in ("BULL", "BEAR", "SIDEWAYS")],
     )
     long = counts.unpivot(["series_id", "_n"], ["BULL", "BEAR", "SIDEWAYS"], "regime", "n_rows")
     return long.select(
         "series_id", "regime", "n_rows",
-        (F.lit(100.0) * F.col("n_rows") / F.col("_n")).alias("pct"),
+        F.try_divide(F.lit(100.0) * F.col("n_rows"), F.col("_n")).alias("pct"),
     )
 
 

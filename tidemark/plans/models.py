@@ -185,7 +185,7 @@ def stacked_forecasts(spark: SparkSession, base_dir: str, k: int = 3, out_dir: s
     meta = LinearRegression(featuresCol="meta_features", labelCol=Y, regParam=0.0).fit(meta_in)
     out = meta.transform(meta_in).withColumnRenamed("prediction", "meta_forecast")
     # The served stack: bases refitted on every row, under the meta model fitted out of fold.
-    bank = out_dir or output_dir(spark, "stacked_forecasts")
+    bank = out_dir or output_dir(spark, "stacked_forecasts", base_dir)
     refits = fit_concurrently([(lambda est=est: est.copy().fit(vec)) for est in bases.values()])
     for name, model in zip(bases, refits):
         model.write().overwrite().save(f"{bank}/{name}")
@@ -219,7 +219,7 @@ def quantile_variance_models(spark: SparkSession, base_dir: str, out_dir: str |
     result is the loaded bank's forecasts for each series' holdout rows, in the
     forecast-bank layout.
     """
-    out = out_dir or output_dir(spark, "quantile_variance_models")
+    out = out_dir or output_dir(spark, "quantile_variance_models", base_dir)
     table = folds.indexed(training(model_table(spark, base_dir)))
     table = table.withColumn("part", folds.chronological_part(holdout_frac))
     vec = assembler().transform(table).select("series_id", "date_id", "part", "features", Y).checkpoint()

@@ -27,7 +27,9 @@ def ewm_fill_columns(df: DataFrame, cols, com: float = 0.5) -> DataFrame:
 
     Weight decay^age with decay = com / (1 + com) (1/3 for com = 0.5), age = rows
     back. Two decayed sums per column -- of the values and of a presence flag --
-    give the weighted mean; nulls before a column's first value stay null.
+    give the weighted mean at the column's last value; it does not change over a
+    gap, so it is carried through gaps of any length. Nulls before a column's
+    first value stay null.
     """
     decay = com / (1.0 + com)
     staged = df.withColumn("_step", F.row_number().over(Window.partitionBy("series_id").orderBy("date_id")) - 1)
@@ -36,8 +38,13 @@ def ewm_fill_columns(df: DataFrame, cols, com: float = 0.5) -> DataFrame:
         sums[f"_num_{c}"] = F.col(c)
         sums[f"_den_{c}"] = F.col(c).isNotNull().cast("double")
     staged = decayed_sums(staged, sums, decay, "_step")
+    before = Window.partitionBy("series_id").orderBy("date_id").rowsBetween(Window.unboundedPreceding, 0)
     filled = {
-        c: F.coalesce(F.col(c), F.try_divide(F.col(f"_num_{c}"), F.col(f"_den_{c}"))) for c in cols
+        c: F.coalesce(
+            F.col(c),
+            F.last(F.when(F.col(c).isNotNull(), F.col(f"_num_{c}") / F.col(f"_den_{c}")), True).over(before),
+        )
+        for c in cols
     }
     return staged.withColumns(filled).drop("_step", *sums)
 

@@ -47,7 +47,7 @@ def ingest_serving_feed(spark: SparkSession, base_dir: str, out_dir: str | None
     their arrival_id, and the count of unparsable cells per column; every write
     overwrites. Returns the typed table as written.
     """
-    out = out_dir or output_dir(spark, "ingest_serving_feed")
+    out = out_dir or output_dir(spark, "ingest_serving_feed", base_dir)
     raw = read_table(spark, base_dir, "serving_feed")
     ranked = raw.withColumn(
         "_arrival",

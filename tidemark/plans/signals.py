@@ -87,7 +87,7 @@ def export_run_signals(spark: SparkSession, base_dir: str, out_dir: str | None =
     only the folders of the runs being written, so a rerun replaces a run's
     output without touching the others.
     """
-    out = out_dir or output_dir(spark, "export_run_signals")
+    out = out_dir or output_dir(spark, "export_run_signals", base_dir)
     final = signals(spark, base_dir).select(
         "run_id", F.col("date_id").cast("long"), bound_position("signal").alias("signal")
     )
@@ -97,9 +97,9 @@ def export_run_signals(spark: SparkSession, base_dir: str, out_dir: str | None =
         .partitionBy("run_id")
         .parquet(f"{out}/signals")
     )
-    return spark.read.parquet(f"{out}/signals").select(
-        F.col("run_id").cast("long"), "date_id", "signal"
-    )
+    written = spark.read.parquet(f"{out}/signals").select(F.col("run_id").cast("long"), "date_id", "signal")
+    own = read_table(spark, base_dir, "signal_runs").select("run_id").distinct()
+    return written.join(own, "run_id", "left_semi")
 
 
 def position_summary(spark: SparkSession, base_dir: str) -> DataFrame:

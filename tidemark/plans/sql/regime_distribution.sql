@@ -23,11 +23,11 @@ rg AS (
   FROM st
 ),
 tail AS (
-  SELECT * FROM rg QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY date_id DESC) <= 78
+  SELECT * FROM rg QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY date_id DESC) <= least(count(*) OVER (PARTITION BY series_id), 100) - 22
 ),
 labels AS (SELECT * FROM (VALUES ('BULL'), ('BEAR'), ('SIDEWAYS')) t(regime)),
-tot AS (SELECT series_id, count(*) AS n FROM tail GROUP BY series_id)
-SELECT t.series_id, l.regime, CAST(count(r.date_id) AS BIGINT) AS n_rows, 100.0 * count(r.date_id) / t.n AS pct
+tot AS (SELECT series_id, (SELECT count(*) FROM tail WHERE tail.series_id = rg.series_id) AS n FROM rg GROUP BY series_id)
+SELECT t.series_id, l.regime, CAST(count(r.date_id) AS BIGINT) AS n_rows, 100.0 * count(r.date_id) / nullif(t.n, 0) AS pct
 FROM tot t CROSS JOIN labels l
 LEFT JOIN tail r ON r.series_id = t.series_id AND r.regime = l.regime
 GROUP BY t.series_id, l.regime, t.n

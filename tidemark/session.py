@@ -8,6 +8,8 @@ storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "tidemark.output.dir"
@@ -28,14 +30,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Folder where a job writes its tables.
+def source_tag(source: str) -> str:
+    """Short name of an input folder, the same for the same path or URI."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Folder where a job writes the tables that it makes from one input folder.
 
     ``tidemark.output.dir`` wins when set; otherwise the job writes beside the
     checkpoints, in the shared checkpoint folder.
     """
     root = spark.conf.get(OUTPUT_CONF, None) or f"{checkpoint_dir(spark)}/tables"
-    return f"{root.rstrip('/')}/{job}"
+    return f"{root.rstrip('/')}/{job}-{source_tag(source)}"
 
 
 def table_path(base_dir: str, name: str) -> str:

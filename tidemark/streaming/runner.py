@@ -11,21 +11,23 @@ output instead of duplicating it.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.session import checkpoint_dir, output_dir
+from tidemark.session import checkpoint_dir, output_dir, source_tag
 
 
 def job_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """(checkpoint folder, output folder) of one job over one source folder."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/streams/{job}-{tag}", output_dir(spark, f"{job}-{tag}")
+    return f"{checkpoint_dir(spark)}/streams/{job}-{source_tag(source)}", output_dir(spark, job, source)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any store that Spark reads is a folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(target).isDirectory()
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
