@@ -6,7 +6,9 @@ twenty lower-tail quantiles (levels 0.01 ... 0.20) and a log variance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import random
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schema
@@ -155,59 +157,72 @@ def realised_forecasts(spark: SparkSession, base_dir: str, family: str = "alpha"
     return f.join(realised, ["series_id", "date_id"]).where(F.col("f").isNotNull() & F.col("r").isNotNull())
 
 
-def _candidate_errors(rows: DataFrame, candidates: list[dict], position) -> DataFrame:
-    """MSE of ``position(candidate)`` against r for every candidate.
+#: Levels and threshold of the second and third exposure rule before tuning.
+UNTUNED_THRESHOLDS = (0.80007, 0.60013, 9.437e-5)
 
-    The fixed candidate list is expanded per row as a generator inside the scan
-    and folded into a partial aggregate per candidate, so no expanded rows move.
-    """
-    fields = sorted(k for k in candidates[0] if k != "trial")
-    arr = F.array(*[
-        F.struct(F.lit(c["trial"]).alias("trial"), *[F.lit(float(c[k])).alias(k) for k in fields])
-        for c in candidates
-    ])
-    x = rows.select("f", "r", F.explode(arr).alias("c"))
-    err = position(x) - F.col("r")
-    agg = x.groupBy("c").agg(F.avg(err * err).alias("mse"), F.count(F.lit(1)).alias("n_rows"))
-    w = Window.orderBy(F.col("mse").asc_nulls_last(), F.col("trial"))
-    return agg.select("c.*", "mse", "n_rows").withColumn("best", F.row_number().over(w) == 1)
 
+def threshold_candidates(trials: int, seed: int) -> list[dict[str, float]]:
+    """Seeded levels (0.1 - 1.5) of the two threshold rules and the second rule's threshold (0 - 0.005)."""
+    rnd = random.Random(seed)
+    drawn = [(rnd.uniform(0.1, 1.5), rnd.uniform(0.1, 1.5), rnd.uniform(0.0, 0.005)) for _ in range(trials)]
+    return [dict(zip(("level_4", "level_5", "tau"), values, strict=True)) for values in [UNTUNED_THRESHOLDS, *drawn]]
 
-def tune_rule_thresholds(spark: SparkSession, base_dir: str, trials: int = 30, seed: int = 42) -> DataFrame:
-    """Search two exposure levels (0.1 - 1.5) and a threshold (0 - 0.005) for the threshold rules.
 
-    A candidate's position is the mean of its two threshold rules; candidates
-    are ranked by the mean squared error of that position against the realised
-    return, the objective of the stacked strategy's tuning phase.
+def weight_candidates(trials: int, seed: int) -> list[dict[str, float]]:
+    """Seeded weights of the six rules, at least 0 and adding up to 1."""
+    rnd = random.Random(seed)
+    drawn = [[rnd.uniform(0.0, 5.0) for _ in range(6)] for _ in range(trials)]
+    return [{f"w{rule + 1}": value / sum(raw) for rule, value in enumerate(raw)} for raw in drawn]
+
+
+def threshold_rules(f, level_4, level_5, tau) -> tuple[Column, Column]:
+    """The first level on any positive forecast, the second only above the threshold."""
+    f = F.col(f)
+    return F.when(f > 0, level_4).otherwise(F.lit(0.0)), F.when(f > tau, level_5).otherwise(F.lit(0.0))
+
+
+def best_candidate(rows: DataFrame, candidates: list[dict[str, float]], position) -> DataFrame:
+    """The candidate whose position errs least against the return, its mean squared error and the rows used.
+
+    ``rows`` holds forecasts ``f`` and returns ``r``; ``position`` maps the
+    candidate's column name to a position. Candidates are expanded inside the
+    scan and folded into partial sums, so the expanded rows are never shuffled.
     """
-    import random
+    array = F.array(*[
+        F.struct(F.lit(place).alias("place"), *[F.lit(float(value)).alias(name) for name, value in one.items()])
+        for place, one in enumerate(candidates)
+    ])
+    expanded = rows.where("f is not null and r is not null").select("f", "r", F.explode(array).alias("c"))
+    errors = expanded.groupBy("c").agg(
+        F.avg(F.pow(position("c") - F.col("r"), 2)).alias("mse"), F.count(F.lit(1)).alias("n_rows")
+    )
+    return errors.orderBy("mse", "c.place").limit(1).select(*(f"c.{name}" for name in candidates[0]), "mse", "n_rows")
 
-    rnd = random.Random(seed)
-    cands = [{"trial": t, "level_a": rnd.uniform(0.1, 1.5), "level_b": rnd.uniform(0.1, 1.5),
-              "tau": rnd.uniform(0.0, 0.005)} for t in range(trials)]
 
-    def position(x):
-        above = F.col("f") > F.col("c.tau")
-        a = F.when(above, F.col("c.level_a")).otherwise(F.lit(0.0))
-        b = F.when(above, F.col("c.level_b")).otherwise(F.lit(0.0))
-        return (a + b) / F.lit(2.0)
+def best_thresholds(rows: DataFrame, trials: int = 30, seed: int = 42) -> DataFrame:
+    """The two exposure levels and the threshold whose mean position errs least."""
 
-    return _candidate_errors(realised_forecasts(spark, base_dir), cands, position)
+    def position(c: str) -> Column:
+        first, second = threshold_rules("f", F.col(f"{c}.level_4"), F.col(f"{c}.level_5"), F.col(f"{c}.tau"))
+        return (first + second) / 2
 
+    return best_candidate(rows, threshold_candidates(trials, seed), position)
 
-def tune_blend_weights(spark: SparkSession, base_dir: str, trials: int = 30, seed: int = 42) -> DataFrame:
-    """Search six rule weights in [0, 5], normalised to sum 1, by error against realised returns."""
-    import random
 
-    rnd = random.Random(seed)
-    cands = []
-    for t in range(trials):
-        raw = [rnd.uniform(0.0, 5.0) for _ in range(6)]
-        total = sum(raw) or 1.0
-        cands.append({"trial": t, **{f"w{k + 1}": v / total for k, v in enumerate(raw)}})
-    rules = rule_columns("f")
+def best_weights(rows: DataFrame, rules: list[Column], trials: int = 30, seed: int = 42) -> DataFrame:
+    """The weights of six exposure rules whose blended position errs least."""
+    return best_candidate(
+        rows,
+        weight_candidates(trials, seed),
+        lambda c: sum(F.col(f"{c}.w{place + 1}") * rule for place, rule in enumerate(rules)),
+    )
+
 
-    def position(x):
-        return sum(F.col(f"c.w{k + 1}") * rules[k] for k in range(6))
+def tune_rule_thresholds(spark: SparkSession, base_dir: str, trials: int = 30, seed: int = 42) -> DataFrame:
+    """Search the levels and the threshold of two exposure rules; one row with the best, never worse than untuned."""
+    return best_thresholds(realised_forecasts(spark, base_dir), trials, seed)
 
-    return _candidate_errors(realised_forecasts(spark, base_dir), cands, position)
+
+def tune_blend_weights(spark: SparkSession, base_dir: str, trials: int = 30, seed: int = 42) -> DataFrame:
+    """Search six rule weights that add up to 1; one row with the best."""
+    return best_weights(realised_forecasts(spark, base_dir), rule_columns("f"), trials, seed)

@@ -127,7 +127,7 @@ def boosted_tree_forecasts(spark: SparkSession, base_dir: str, preset: str = "co
 
 
 def random_forest_forecasts(spark: SparkSession, base_dir: str,
-                            presets=("forest_compact", "extra_trees_compact")) -> DataFrame:
+                            presets=("forest", "extra_trees")) -> DataFrame:
     """A random forest and an extra-trees style forest forecasting each serving row's return."""
     table = saved_model_table(spark, base_dir)
     train = training(table)
@@ -327,7 +327,7 @@ def fit_concurrently(jobs, parallelism: int = 4):
 BOOSTER_SPACE = {"stepSize": ("log", 0.01, 0.15), "maxDepth": ("int", 4, 10), "leaves": ("int", 20, 100)}
 
 
-def tune_booster_settings(spark: SparkSession, base_dir: str, trials: int = 8, seed: int = 42,
+def tune_booster_settings(spark: SparkSession, base_dir: str, trials: int = 20, seed: int = 42,
                           frac: float = 0.99, iterations: int = 15) -> DataFrame:
     """Random search of booster rate, leaves and depth by error on a chronological holdout.
 
@@ -369,7 +369,7 @@ WINDOW_SPACE = {
 }
 
 
-def tune_feature_windows(spark: SparkSession, base_dir: str, trials: int = 6, k: int = 3, seed: int = 42,
+def tune_feature_windows(spark: SparkSession, base_dir: str, trials: int = 20, k: int = 3, seed: int = 42,
                          iterations: int = 10) -> DataFrame:
     """Joint random search over indicator windows and booster settings by expanding-fold error.
 
@@ -390,8 +390,8 @@ def tune_feature_windows(spark: SparkSession, base_dir: str, trials: int = 6, k:
             extra[f"vol_{n}"] = rolling_std("x", n)
             if role != "long":
                 extra[f"mom_{n}"] = rolling_mean("x", n)
-    t = t.withColumns(extra).na.fill(0.0)
-    t = folds.indexed(t.where(F.col(Y).isNotNull())).withColumn("fold", folds.expanding_fold(k))
+    t = t.withColumns(extra).where(F.col(Y).isNotNull())
+    t = folds.indexed(t.na.fill(0.0, [*schema.FEATURE_COLUMNS, "x", *extra])).withColumn("fold", folds.expanding_fold(k))
     t = t.withColumn("fold", F.coalesce("fold", F.lit(-1)))
     cols = [f"vol_{c[r]}" for c in cands for r in ("short", "mid", "long")]
     cols += [f"mom_{c[r]}" for c in cands for r in ("short", "mid")]

@@ -27,6 +27,7 @@ from tidemark.functions.sizing import (
 )
 from tidemark.operators import folds
 from tidemark.operators.linear import expanding_penalty_search, gram_table
+from tidemark.plans.forecasts import best_thresholds, best_weights, threshold_rules
 from tidemark.plans.history import derived_columns
 from tidemark.plans.linear import penalty_grid
 from tidemark.plans.models import fit_boosted, model_table, saved_model_table, training
@@ -248,8 +249,6 @@ def stacked_rules_strategy(spark: SparkSession, base_dir: str, k: int = 3, holdo
     error against realised returns; the bases are refitted on all training rows
     and the tuned blend sizes every served row.
     """
-    import random
-
     feats = list(STACK_FEATURES)
     cols = [*schema.D_COLUMNS, *schema.FEATURE_COLUMNS, *schema.LABELS]
     h = history(spark, base_dir)
@@ -290,38 +289,23 @@ def stacked_rules_strategy(spark: SparkSession, base_dir: str, k: int = 3, holdo
         return meta.transform(meta_vec.transform(df)).withColumnRenamed("prediction", "f")
 
     hold = stack(vec.where(F.col("part") == "holdout")).select("f", F.col("y").alias("r"))
-    rnd = random.Random(seed)
-    thr = [(t, rnd.uniform(0.1, 1.5), rnd.uniform(0.1, 1.5), rnd.uniform(0.0, 0.005)) for t in range(trials)]
-    cand = F.explode(F.array(*[F.struct(F.lit(t).alias("t"), F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                        F.lit(tau).alias("tau")) for t, a, b, tau in thr]))
-    x = hold.select("f", "r", cand.alias("c"))
-    pos = F.when(F.col("f") > F.col("c.tau"), (F.col("c.a") + F.col("c.b")) / 2).otherwise(F.lit(0.0))
-    best_thr = x.groupBy("c").agg(F.avg((pos - F.col("r")) ** 2).alias("mse")).orderBy("mse", "c.t").limit(1)
-    weights = []
-    for t in range(trials):
-        raw = [rnd.uniform(0.0, 5.0) for _ in range(6)]
-        weights.append([v / (sum(raw) or 1.0) for v in raw])
-    wcand = F.explode(F.array(*[F.struct(F.lit(t).alias("t"), *[F.lit(v).alias(f"w{i}") for i, v in enumerate(ws)])
-                                for t, ws in enumerate(weights)]))
-    rules = rule_signals("f")
-    xw = hold.select("f", "r", wcand.alias("c"))
-    blend = sum(F.col(f"c.w{i}") * rules[i] for i in range(6))
-    best_w = xw.groupBy("c").agg(F.avg((blend - F.col("r")) ** 2).alias("mse")).orderBy("mse", "c.t").limit(1)
-    # Only the winning candidates return to the driver, as plain parameters.
-    thr_row = best_thr.select("c.*").first()
-    w_row = best_w.select("c.*").first()
-    level_a, level_b, tau = thr_row.a, thr_row.b, thr_row.tau
-    ws = [w_row[f"w{i}"] for i in range(6)]
+    # The winners return to the driver as plain parameters; the weights are tuned on the tuned rules.
+    levels = best_thresholds(hold, trials, seed).first()
+    six = _tuned_rules(levels)
+    weights = best_weights(hold, six, trials, seed).first()
 
     served = model_table(spark, base_dir).where(F.col("source") == "serving")
     sv = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(
         served.select("series_id", "date_id", *feats)
     )
     fs = stack(sv).select("series_id", "date_id", "f")
-    above = F.col("f") > F.lit(tau)
-    tuned = F.when(above, F.lit((level_a + level_b) / 2)).otherwise(F.lit(0.0))
-    six = rule_signals("f")
-    six[3] = F.when(above, F.lit(level_a)).otherwise(F.lit(0.0))
-    six[4] = F.when(above, F.lit(level_b)).otherwise(F.lit(0.0))
-    position = bound_position(sum(F.lit(ws[i]) * six[i] for i in range(6)))
+    tuned = (six[3] + six[4]) / 2
+    position = bound_position(sum(F.lit(weights[f"w{place + 1}"]) * rule for place, rule in enumerate(six)))
     return fs.select("series_id", "date_id", "f", tuned.alias("threshold_position"), position.alias("position"))
+
+
+def _tuned_rules(levels) -> list:
+    """The six exposure rules with tuned levels and threshold of the fourth and fifth."""
+    six = list(rule_signals("f"))
+    six[3], six[4] = threshold_rules("f", *(F.lit(levels[name]) for name in ("level_4", "level_5", "tau")))
+    return six
