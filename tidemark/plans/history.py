@@ -292,3 +292,41 @@ def resolve_feature_sets(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("matched"), F.row_number().over(order)).cast("int").alias("rank"),
         "matched",
     )
+
+
+def prepare_model_inputs(spark: SparkSession, base_dir: str, train_share: float = 0.99) -> DataFrame:
+    """Training rows of every named feature set: its listed columns in order, the target, and a time split.
+
+    Only history rows without a null count. The first ``train_share`` of each
+    series' rows is for training. The feature lists are a small hand-edited
+    table, so they are read as parameters; a list that names no column gives no rows.
+    """
+    lists: dict[str, list[str]] = {}
+    for row in resolve_feature_sets(spark, base_dir).where("matched").orderBy("set_name", "rank").collect():
+        lists.setdefault(row["set_name"], []).append(row["canonical"])
+    rows = history(spark, base_dir).na.drop("any")
+    size = F.count(F.lit(1)).over(Window.partitionBy("series_id"))
+    place = F.row_number().over(series_window())
+    inputs = F.array(*[
+        F.struct(F.lit(name).alias("set_name"), F.array(*[F.col(c).cast("double") for c in columns]).alias("features"))
+        for name, columns in lists.items()
+    ]).cast("array<struct<set_name:string,features:array<double>>>")
+    return rows.select(
+        "series_id", "date_id", F.col(schema.RETURN).alias("target"),
+        (place <= F.floor(size * train_share)).alias("is_train"), F.explode(inputs).alias("i"),
+    ).select("i.set_name", "series_id", "date_id", "i.features", "target", "is_train")
+
+
+def audit_excess_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each series' supplied excess return lies from its return minus the risk-free rate."""
+    implied = F.col(schema.RETURN) - F.col(schema.EXCESS)
+    gap = F.col(schema.RETURN) - F.col(schema.RATE) - F.col(schema.EXCESS)
+    known = gap.isNotNull()
+    return history(spark, base_dir).groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~known).alias("n_missing"),
+        F.avg(F.when(known, implied)).alias("mean_implied_rate"),
+        F.avg(F.when(known, F.col(schema.RATE))).alias("mean_rate"),
+        F.avg(F.abs(gap)).alias("mean_abs_gap"),
+        F.max(F.abs(gap)).alias("max_abs_gap"),
+    )
