@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -70,8 +71,9 @@ def tokenizer_json(ranks: dict[bytes, int]) -> str:
     )
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core; more threads only take memory
     return Tokenizer.from_str(definition)
 
 
