@@ -217,16 +217,20 @@ def find_private_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
         docs = _pieces(docs, "_text", pattern, f"_{kind}", f"_{kind}_gaps")
         lists.append(F.filter(_spans(kind, f"_{kind}", f"_{kind}_gaps"), lambda span: _valid(kind, span["match"])))
     docs = docs.withColumn("private_spans", F.concat(*lists)).select("row", "_text", "private_spans")
-    free = lambda span: ~F.exists(
-        "private_spans", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])
-    )
-    learned = F.filter("_candidates", lambda span: F.when(_accepted(span, model), free(span)).otherwise(False))
+    learned = F.filter("_candidates", lambda span: F.when(_accepted(span, model), _apart(span)).otherwise(False))
     docs = _with_candidates(docs, "_text").withColumn("learned_spans", learned)
-    short = lambda span: F.struct(span["kind"], span["start"], span["end"], span["match"])
-    return docs.select(
-        "row.*",
-        *(F.transform(name, short).cast(FOUND).alias(name) for name in ("private_spans", "learned_spans")),
-    )
+    return docs.select("row.*", *(_places(name).alias(name) for name in ("private_spans", "learned_spans")))
+
+
+def _apart(span: Column) -> Column:
+    """Whether a span overlaps none of the fixed formats' spans."""
+    return ~F.exists("private_spans", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+
+
+def _places(spans: str) -> Column:
+    """Spans without their surroundings."""
+    short = F.transform(spans, lambda span: F.struct(span["kind"], span["start"], span["end"], span["match"]))
+    return short.cast(FOUND)
 
 
 def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:

@@ -39,9 +39,9 @@ COMMON_WORDS = (
     "user", "test", "guest", "root", "default", "changeme", "example", "sample", "demo", "temp", "pass", "token", "value",
     "your", "here", "none", "null", "true", "false", "public", "private", "summer", "winter", "spring", "autumn", "monday",
     "friday", "january", "june", "july", "august", "december", "computer", "internet", "server", "service", "database",
-    "access", "system", "access", "the", "and", "for", "with", "this", "that", "from", "flower", "cookie", "orange", "silver",
+    "access", "system", "the", "and", "for", "with", "this", "that", "from", "flower", "cookie", "orange", "silver",
     "golden", "secure", "company", "office", "money", "star", "blue", "red", "green", "black", "white", "king", "queen",
-)
+)
 #: Rows of keys and letters that walks run along, in either direction.
 WALKS = ("abcdefghijklmnopqrstuvwxyz", "01234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "1qaz2wsx3edc4rfv5tgb", "qwertzuiop", "azertyuiop")
 _RANKS = {word: rank for rank, word in enumerate(dict.fromkeys(COMMON_WORDS), 2)}
