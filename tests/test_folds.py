@@ -22,6 +22,12 @@ def test_walk_forward_from_the_end(spark):
     assert all(r.train_start == 100 for r in table)
 
 
+def test_walk_forward_folds_from_the_start_end_with_a_shorter_one(spark):
+    rows = indexed_rows(spark, 100).withColumn("fold", folds.walk_forward_fold(30, 20, anchor="start"))
+    sizes = [(r["fold"], r["count"]) for r in rows.groupBy("fold").count().orderBy("fold").collect()]
+    assert sizes == [(None, 30), (0, 20), (1, 20), (2, 20), (3, 10)]
+
+
 def test_expanding_folds_cover_the_last_blocks(spark):
     rows = indexed_rows(spark, 100).withColumn("fold", folds.expanding_fold(5))
     table = folds.fold_table(rows).orderBy("fold").collect()

@@ -22,13 +22,19 @@ def indexed(df: DataFrame, keys=schema.KEYS) -> DataFrame:
     return with_series_length(with_row_index(df, I, keys), N, keys)
 
 
-def walk_forward_fold(min_train: int = 1500, test: int = 120) -> Column:
-    """Walk-forward fold of a row, anchored at the series' end; null outside every fold.
+def walk_forward_fold(min_train: int = 1500, test: int = 120, anchor: str = "end") -> Column:
+    """Walk-forward fold of a row; null outside every fold.
 
-    Test blocks start at b = N - test k for k = 1, 2, ... while b > min_train;
-    fold k - 1 tests rows b ... b + test - 1 and trains on rows before b.
+    Anchored at the series' end, test blocks start at b = N - test k for
+    k = 1, 2, ... while b > min_train; fold k - 1 tests rows b ... b + test - 1
+    and trains on rows before b. Anchored at the start, fold k tests the
+    ``test`` rows from row min_train + test k on; the last fold may be shorter.
     """
     i, n = F.col(I), F.col(N)
+    if anchor == "start":
+        return F.when(i >= min_train, F.floor((i - min_train) / test).cast("int"))
+    if anchor != "end":
+        raise ValueError(f"anchor must be 'start' or 'end', not {anchor!r}")
     fold = F.floor((n - 1 - i) / test)
     start = n - F.lit(test) * (fold + 1)
     return F.when(start > min_train, fold.cast("int"))
