@@ -92,16 +92,24 @@ def _shared_segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
     """Per set and fragment, the shingles that at least two different sets have.
 
     A shingle is written as one number that sorts by the count of sets it is
-    in, then by its hash, the same in every set.
+    in, then by its hash, the same in every set. A task sends each set on once,
+    so few of a large group of copies meet in one fragment.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
             for _, data, offsets in chunks(batch.column("text")):
                 text, hashes = shingle_hashes(data, offsets, width)
+                sizes, signatures = _signatures(text, hashes, len(offsets) - 1)
+                fresh = np.zeros(len(sizes), bool)
+                for place in np.flatnonzero(sizes):
+                    signature = int(signatures[place])
+                    fresh[place] = signature not in sent
+                    sent.add(signature)
+                text, hashes = text[fresh[text]], hashes[fresh[text]]
                 if len(text) == 0:
                     continue
-                sizes, signatures = _signatures(text, hashes, len(offsets) - 1)
                 fragment = ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(fragment, kind="stable")
                 text, hashes, fragment = text[order], hashes[order], fragment[order]
