@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.boosting import forecast_column
 from tidemark.plans import models, strategies
 from tidemark.sources.tables import serving
 
@@ -57,7 +58,7 @@ def test_pooled_booster_has_held_out_skill(spark):
     df = spark.createDataFrame(pdf)
     train, test = df.where(F.col("date_id") < 2400), df.where(F.col("date_id") >= 2400)
     model = models.fit_boosted(train, features=["E1", "E2"])
-    pred = model.transform(test).select("prediction", "forward_returns").toPandas()
+    pred = test.select(forecast_column(test, model, ["E1", "E2"]).alias("prediction"), "forward_returns").toPandas()
     agree = (np.sign(pred["prediction"]) == np.sign(pred["forward_returns"])).mean()
     assert agree > 0.9
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.plans.forecasts import tail_risk_positions
 from tidemark.plans.indicators import hybrid_features
 from tidemark.plans.models import timeline
-from tidemark.streaming.hybrid import FEATURES, stream_feature_state
+from tidemark.plans.strategies import online_hybrid_strategy
+from tidemark.streaming.hybrid import FEATURES, stream_feature_state, stream_online_hybrid
 from tidemark.streaming.ingest import stream_serving_ingest
 from tidemark.streaming.positions import stream_tail_risk_positions
 from tidemark.testing import same_rows
@@ -62,6 +63,15 @@ def test_feature_state_equals_batch_over_split_feed(spark, data):
     assert problem is None, problem
 
 
+def test_hybrid_stream_equals_batch_with_history_and_feed_in_files(spark, data):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{data}/market_history.parquet").repartition(2, "date_id").write.parquet(f"{work}/market_history.parquet")
+    split_table(spark, data, work, "serving_feed", ["arrival_id"], 2)
+    streamed = stream_online_hybrid(spark, work, max_files=1).toPandas()
+    problem = same_rows(streamed, online_hybrid_strategy(spark, data).toPandas(), rel=1e-5, abs_=1e-8)
+    assert problem is None, problem
+
+
 def test_tail_risk_stream_equals_batch_across_restart(spark, data, scratch_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")

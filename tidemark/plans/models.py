@@ -7,9 +7,8 @@ series -- history followed by the served days, whose returns are recovered from
 the next served day's lagged labels -- so every feature uses only what was
 known on its day.
 
-Tree sizes: presets keep the sizes the strategies were designed with; the
-``compact`` presets are what the registered jobs use, so a full run finishes in
-seconds per fit while keeping the same model family and inputs.
+Boosters have the sizes that the strategies were designed with, hundreds to a
+thousand trees; :mod:`tidemark.operators.boosting` grows them side by side.
 """
 
 from __future__ import annotations
@@ -29,11 +28,12 @@ from pyspark.ml.regression import (
     LinearRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schema
 from tidemark.operators import folds
+from tidemark.operators.boosting import Booster, BoosterFit, TreeModel, booster_errors, fit_boosters, forecast_column
 from tidemark.plans.indicators import hybrid_features
 from tidemark.plans.serving import backfill_labels
 from tidemark.session import output_dir
@@ -41,22 +41,19 @@ from tidemark.sources.tables import history, serving
 
 Y = schema.RETURN
 
-# Boosted-tree settings: the hybrid's 1,000 slow trees, the stack's three boosters,
-# and the compact default used by registered jobs.
-GBT_PRESETS = {
-    "hybrid": dict(maxIter=1000, stepSize=0.01, maxDepth=5, subsamplingRate=0.5, featureSubsetStrategy="0.5"),
-    "stack_a": dict(maxIter=500, stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8"),
-    "stack_b": dict(maxIter=500, stepSize=0.05, maxDepth=6, subsamplingRate=1.0, featureSubsetStrategy="all"),
-    "stack_c": dict(maxIter=500, stepSize=0.01, maxDepth=6, subsamplingRate=1.0, featureSubsetStrategy="all"),
-    "compact": dict(maxIter=20, stepSize=0.1, maxDepth=4, subsamplingRate=0.7, featureSubsetStrategy="0.5"),
+# Boosted-tree settings: the hybrid's 1,000 slow trees and the stack's three boosters.
+BOOSTERS = {
+    "hybrid": Booster(trees=1000, rate=0.01, depth=5, row_share=0.8, column_share=0.5, l1=0.1),
+    "stack_a": Booster(trees=500, rate=0.05, depth=6, column_share=0.8),
+    "stack_b": Booster(trees=500, rate=0.05, depth=6),
+    "stack_c": Booster(trees=500, rate=0.01, depth=6),
 }
+STACK = ("stack_a", "stack_b", "stack_c")
 
 # Forest settings: a random forest and an extra-trees style forest (no bootstrap).
 FOREST_PRESETS = {
     "forest": dict(numTrees=100, maxDepth=15, minInstancesPerNode=3, featureSubsetStrategy="sqrt", bootstrap=True),
     "extra_trees": dict(numTrees=100, maxDepth=12, minInstancesPerNode=3, featureSubsetStrategy="sqrt", bootstrap=False),
-    "forest_compact": dict(numTrees=20, maxDepth=8, minInstancesPerNode=3, featureSubsetStrategy="sqrt", bootstrap=True),
-    "extra_trees_compact": dict(numTrees=20, maxDepth=8, minInstancesPerNode=3, featureSubsetStrategy="sqrt", bootstrap=False),
 }
 
 INDICATORS = ("lag_fr_1", "lag_fr_2", "lag_fr_3", "lag_fr_5", "lag_fr_10", "lag_fr_22",
@@ -66,16 +63,17 @@ INDICATORS = ("lag_fr_1", "lag_fr_2", "lag_fr_3", "lag_fr_5", "lag_fr_10", "lag_
 MODEL_FEATURES = schema.FEATURE_COLUMNS + INDICATORS
 
 
-def timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+def timeline(spark: SparkSession, base_dir: str, feed_dir: str | None = None) -> DataFrame:
     """History rows followed by served days, one row per (series, date), with a source tag.
 
     A served day's own labels come from the next served day's lagged labels, so
     the indicators of later rows can use them. History wins where both exist.
+    The serving feed is read from ``feed_dir`` if given.
     """
     h = history(spark, base_dir).select(
         "series_id", "date_id", *schema.FEATURE_COLUMNS, Y, schema.RATE
     ).withColumn("source", F.lit("history"))
-    s_typed = serving(spark, base_dir)
+    s_typed = serving(spark, feed_dir or base_dir)
     labels = backfill_labels(s_typed)
     s = s_typed.select("series_id", "date_id", *schema.FEATURE_COLUMNS).join(
         labels, ["series_id", "date_id"], "left"
@@ -84,9 +82,9 @@ def timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return h.unionByName(s)
 
 
-def model_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def model_table(spark: SparkSession, base_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Every timeline row with zero-filled raw features and the final hybrid indicators."""
-    t = timeline(spark, base_dir)
+    t = timeline(spark, base_dir, feed_dir)
     feats = hybrid_features(t, "final").na.fill(0.0, list(schema.FEATURE_COLUMNS))
     return feats
 
@@ -111,19 +109,18 @@ def training(table: DataFrame) -> DataFrame:
     return table.where((F.col("source") == "history") & F.col(Y).isNotNull())
 
 
-def fit_boosted(train: DataFrame, preset: str = "compact", seed: int = 7, loss: str = "squared",
-                features=MODEL_FEATURES, label: str = Y) -> PipelineModel:
-    gbt = GBTRegressor(featuresCol="features", labelCol=label, lossType=loss, seed=seed,
-                       **GBT_PRESETS[preset])
-    return Pipeline(stages=[assembler(features), gbt]).fit(train)
+def fit_boosted(train: DataFrame, booster: Booster = BOOSTERS["hybrid"], seed: int = 7, features=MODEL_FEATURES,
+                label: str = Y) -> TreeModel:
+    """One booster trained on the rows of every series."""
+    return fit_boosters(train, features, label, [BoosterFit(booster, seed)])[0]
 
 
-def boosted_tree_forecasts(spark: SparkSession, base_dir: str, preset: str = "compact") -> DataFrame:
-    """Boosted regression trees trained on all history rows, forecasting every serving row."""
+def boosted_tree_forecasts(spark: SparkSession, base_dir: str, booster: Booster = BOOSTERS["hybrid"]) -> DataFrame:
+    """Boosted regression trees (1,000 by default) trained on the history, forecasting every serving row."""
     table = saved_model_table(spark, base_dir)
-    model = fit_boosted(training(table), preset)
+    model = fit_boosted(training(table), booster)
     served = table.where(F.col("source") == "serving")
-    return model.transform(served).select("series_id", "date_id", F.col("prediction").alias("forecast"))
+    return served.select("series_id", "date_id", forecast_column(served, model, MODEL_FEATURES).alias("forecast"))
 
 
 def random_forest_forecasts(spark: SparkSession, base_dir: str,
@@ -139,7 +136,7 @@ def random_forest_forecasts(spark: SparkSession, base_dir: str,
     ])
     outs = [
         model.transform(served).select(
-            "series_id", "date_id", F.lit(name.replace("_compact", "")).alias("model"),
+            "series_id", "date_id", F.lit(name).alias("model"),
             F.col("prediction").alias("forecast"),
         )
         for name, model in zip(presets, fitted)
@@ -147,50 +144,50 @@ def random_forest_forecasts(spark: SparkSession, base_dir: str,
     return outs[0].unionByName(outs[1]) if len(outs) == 2 else outs[0]
 
 
-def _base_estimators():
-    """Three base learners of the stack: two boosters and a ridge-penalised linear model."""
-    return {
-        "boost_shallow": GBTRegressor(featuresCol="features", labelCol=Y, seed=3, maxIter=15, maxDepth=3, stepSize=0.1),
-        "boost_deep": GBTRegressor(featuresCol="features", labelCol=Y, seed=5, maxIter=10, maxDepth=5, stepSize=0.1,
-                                   subsamplingRate=0.8),
-        "linear": LinearRegression(featuresCol="features", labelCol=Y, regParam=0.01, elasticNetParam=0.0),
+def fit_stack(table: DataFrame, features, label: str, k: int, boosters: dict[str, Booster], fold: str = "block"):
+    """Three boosters stacked under a linear model of their out-of-fold forecasts.
+
+    ``fold`` numbers the blocks 0 to k - 1; a base model never sees the block it
+    forecasts. Returns the boosters refitted on all rows by name, the linear
+    model over ``meta_features``, and the rows with their out-of-fold forecasts.
+    """
+    fits = {
+        (block, name): BoosterFit(booster, seed, leave_out=() if block is None else (block,))
+        for block in (None, *range(k)) for seed, (name, booster) in enumerate(boosters.items(), 1)
     }
+    fitted = dict(zip(fits, fit_boosters(table, features, label, list(fits.values()), fold), strict=True))
+    oof = None
+    for block in range(k):
+        part = table.where(F.col(fold) == block)
+        part = part.withColumns({name: forecast_column(part, fitted[block, name], features) for name in boosters})
+        oof = part if oof is None else oof.unionByName(part)
+    oof = VectorAssembler(inputCols=list(boosters), outputCol="meta_features").transform(oof.drop(*features)).checkpoint()
+    meta = LinearRegression(featuresCol="meta_features", labelCol=label, regParam=0.0).fit(oof)
+    return {name: fitted[None, name] for name in boosters}, meta, oof
 
 
-def stacked_forecasts(spark: SparkSession, base_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
-    """Out-of-fold base forecasts feed a linear meta model; the bases are then refitted on all rows.
+def stack_forecast(df: DataFrame, bases: dict[str, TreeModel], meta: LinearRegressionModel, features) -> Column:
+    """Forecast of the refitted boosters under their linear model."""
+    parts = [F.lit(float(weight)) * forecast_column(df, model, features)
+             for weight, model in zip(meta.coefficients, bases.values(), strict=True)]
+    return sum(parts, F.lit(float(meta.intercept)))
+
+
+def stacked_forecasts(spark: SparkSession, base_dir: str, k: int = 3, boosters: dict[str, Booster] | None = None) -> DataFrame:
+    """Out-of-fold booster forecasts feed a linear meta model; the boosters are then refitted on all rows.
 
     Folds are contiguous, unshuffled blocks of each series (block j of every
-    series forms fold j), so a base model never sees the block it forecasts.
-    Returns, per history row, the out-of-fold base forecasts and the meta forecast.
+    series forms fold j). Returns, per history row, the out-of-fold forecasts,
+    their stacked forecast, and that of the refitted stack.
     """
-    table = folds.indexed(training(model_table(spark, base_dir)))
-    table = table.withColumn("block", folds.contiguous_block(k))
-    vec = assembler().transform(table).select("series_id", "date_id", "block", "features", Y)
-    vec = vec.checkpoint()
-    bases = _base_estimators()
-    jobs = [(b, name) for b in range(k) for name in bases]
-    fitted = fit_concurrently([
-        (lambda b=b, name=name: bases[name].copy().fit(vec.where(F.col("block") != b))) for b, name in jobs
-    ])
-    models = dict(zip(jobs, fitted))
-    oof = None
-    for b in range(k):
-        part = vec.where(F.col("block") == b).select("series_id", "date_id", "block", "features", Y)
-        for name in bases:
-            part = models[(b, name)].transform(part).withColumnRenamed("prediction", name)
-        oof = part if oof is None else oof.unionByName(part)
-    oof = oof.drop("features")
-    meta_in = VectorAssembler(inputCols=list(bases), outputCol="meta_features").transform(oof)
-    meta = LinearRegression(featuresCol="meta_features", labelCol=Y, regParam=0.0).fit(meta_in)
-    out = meta.transform(meta_in).withColumnRenamed("prediction", "meta_forecast")
-    # The served stack: bases refitted on every row, under the meta model fitted out of fold.
-    bank = out_dir or output_dir(spark, "stacked_forecasts", base_dir)
-    refits = fit_concurrently([(lambda est=est: est.copy().fit(vec)) for est in bases.values()])
-    for name, model in zip(bases, refits):
-        model.write().overwrite().save(f"{bank}/{name}")
-    meta.write().overwrite().save(f"{bank}/meta")
-    return out.select("series_id", "date_id", "block", *bases, "meta_forecast", F.col(Y).alias("realised"))
+    boosters = boosters or {name: BOOSTERS[name] for name in STACK}
+    table = folds.indexed(training(saved_model_table(spark, base_dir))).withColumn("block", folds.contiguous_block(k))
+    table = table.select("series_id", "date_id", "block", *MODEL_FEATURES, Y).checkpoint()
+    bases, meta, oof = fit_stack(table, MODEL_FEATURES, Y, k, boosters)
+    refitted = table.select("series_id", "date_id", stack_forecast(table, bases, meta, MODEL_FEATURES).alias("refitted_forecast"))
+    out = meta.transform(oof).select(
+        "series_id", "date_id", "block", *boosters, F.col("prediction").alias("meta_forecast"), F.col(Y).alias("realised"))
+    return out.join(refitted, ["series_id", "date_id"])
 
 
 # Quantile levels of the model bank's lower tail: 0.01, 0.02, ..., 0.20.
@@ -201,9 +198,9 @@ LEAF_QUANTILE_ACCURACY = 10_000
 
 # Three model families, as three tree presets for the median and residual leaves.
 FAMILY_PRESETS = {
-    "alpha": dict(median=dict(maxIter=15, maxDepth=3, stepSize=0.1), leaves=3),
-    "beta": dict(median=dict(maxIter=20, maxDepth=4, stepSize=0.05), leaves=4),
-    "gamma": dict(median=dict(maxIter=10, maxDepth=5, stepSize=0.1), leaves=2),
+    "alpha": dict(median=dict(maxIter=100, maxDepth=3, stepSize=0.1), leaves=3),
+    "beta": dict(median=dict(maxIter=100, maxDepth=4, stepSize=0.05), leaves=4),
+    "gamma": dict(median=dict(maxIter=100, maxDepth=5, stepSize=0.1), leaves=2),
 }
 
 
@@ -328,38 +325,26 @@ BOOSTER_SPACE = {"stepSize": ("log", 0.01, 0.15), "maxDepth": ("int", 4, 10), "l
 
 
 def tune_booster_settings(spark: SparkSession, base_dir: str, trials: int = 20, seed: int = 42,
-                          frac: float = 0.99, iterations: int = 15) -> DataFrame:
+                          frac: float = 0.99, trees: int = 50) -> DataFrame:
     """Random search of booster rate, leaves and depth by error on a chronological holdout.
 
-    Leaves map to a depth cap (Spark trees have no leaf-count limit): the tree
-    depth is the smaller of the sampled depth and log2(leaves).
+    Leaves map to a depth cap: the tree depth is the smaller of the sampled
+    depth and log2(leaves).
     """
     table = folds.indexed(training(model_table(spark, base_dir)))
-    vec = assembler().transform(table.withColumn("part", folds.chronological_part(frac)))
-    vec = vec.select("part", "features", Y).checkpoint()
-    train, hold = vec.where(F.col("part") == "train"), vec.where(F.col("part") == "holdout")
+    table = table.withColumn("held", (folds.chronological_part(frac) == "holdout").cast("int"))
+    table = table.select("series_id", "date_id", "held", *MODEL_FEATURES, Y).checkpoint()
     cands = _trials(trials, seed, BOOSTER_SPACE)
-
-    def job(c):
-        def run():
-            depth = int(min(c["maxDepth"], max(1, math.floor(math.log2(c["leaves"])))))
-            m = GBTRegressor(featuresCol="features", labelCol=Y, seed=seed, maxIter=iterations,
-                             stepSize=c["stepSize"], maxDepth=depth).fit(train)
-            err = m.transform(hold).select(F.avg((F.col("prediction") - F.col(Y)) ** 2).alias("mse"))
-            return err.withColumns({
-                "trial": F.lit(c["trial"]), "step_size": F.lit(c["stepSize"]),
-                "max_depth": F.lit(depth), "leaves": F.lit(c["leaves"]),
-            })
-        return run
-
-    parts = fit_concurrently([job(c) for c in cands])
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    w = Window.orderBy(F.col("mse").asc_nulls_last(), "trial")
-    return res.select("trial", "step_size", "max_depth", "leaves", "mse").withColumn(
-        "best", F.row_number().over(w) == 1
+    depths = [int(min(c["maxDepth"], max(1, math.floor(math.log2(c["leaves"]))))) for c in cands]
+    fits = [BoosterFit(Booster(trees, c["stepSize"], depth), seed, leave_out=(1,), measure_on=1)
+            for c, depth in zip(cands, depths, strict=True)]
+    errors = booster_errors(table, [MODEL_FEATURES] * trials, Y, fits, "held")
+    found = spark.createDataFrame(
+        [(c["trial"], c["stepSize"], depth, c["leaves"], error) for c, depth, error in zip(cands, depths, errors, strict=True)],
+        "trial int, step_size double, max_depth int, leaves int, mse double",
     )
+    best = F.row_number().over(Window.orderBy(F.col("mse").asc_nulls_last(), "trial")) == 1
+    return found.withColumn("best", best)
 
 
 WINDOW_SPACE = {
@@ -370,12 +355,12 @@ WINDOW_SPACE = {
 
 
 def tune_feature_windows(spark: SparkSession, base_dir: str, trials: int = 20, k: int = 3, seed: int = 42,
-                         iterations: int = 10) -> DataFrame:
+                         trees: int = 500) -> DataFrame:
     """Joint random search over indicator windows and booster settings by expanding-fold error.
 
     Each candidate's volatility and momentum windows are built as columns of the
     same table, so all candidates share one scan and one set of folds; the fits
-    run concurrently.
+    run side by side.
     """
     t = timeline(spark, base_dir).where(F.col("source") == "history")
     from tidemark.operators.indicators import with_lagged_return
@@ -397,28 +382,20 @@ def tune_feature_windows(spark: SparkSession, base_dir: str, trials: int = 20, k
     cols += [f"mom_{c[r]}" for c in cands for r in ("short", "mid")]
     cols = sorted(set(cols))
     base = list(schema.FEATURE_COLUMNS) + ["x"]
-    t = t.select("fold", Y, *base, *cols).checkpoint()
-
-    def job(c, fold):
-        def run():
-            feats = base + [f"vol_{c['short']}", f"vol_{c['mid']}", f"vol_{c['long']}",
-                            f"mom_{c['short']}", f"mom_{c['mid']}"]
-            train = t.where((F.col("fold") < fold) | (F.col("fold") == -1))
-            test = t.where(F.col("fold") == fold)
-            gbt = GBTRegressor(featuresCol="features", labelCol=Y, seed=seed, maxIter=iterations,
-                               stepSize=c["stepSize"], maxDepth=c["maxDepth"], subsamplingRate=c["subsample"],
-                               featureSubsetStrategy=str(round(c["colsample"], 3)))
-            m = Pipeline(stages=[assembler(feats), gbt]).fit(train)
-            return m.transform(test).select(
-                F.lit(c["trial"]).alias("trial"), F.lit(fold).alias("fold"),
-                F.avg((F.col("prediction") - F.col(Y)) ** 2).alias("mse"),
-            )
-        return run
-
-    parts = fit_concurrently([job(c, f) for c in cands for f in range(k)])
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
+    t = t.select("series_id", "date_id", "fold", Y, *base, *cols).checkpoint()
+
+    fits, inputs = [], []
+    for c in cands:
+        booster = Booster(trees, c["stepSize"], c["maxDepth"], c["subsample"], c["colsample"])
+        for fold in range(k):
+            fits.append(BoosterFit(booster, seed, leave_out=tuple(range(fold, k)), measure_on=fold))
+            inputs.append([*base, *sorted({f"vol_{c['short']}", f"vol_{c['mid']}", f"vol_{c['long']}",
+                                           f"mom_{c['short']}", f"mom_{c['mid']}"})])
+    errors = booster_errors(t, inputs, Y, fits, "fold")
+    res = spark.createDataFrame(
+        [(c["trial"], error) for c, error in zip([c for c in cands for _ in range(k)], errors, strict=True)],
+        "trial int, mse double",
+    )
     per_trial = res.groupBy("trial").agg(F.avg("mse").alias("mean_fold_mse"))
     params = spark.createDataFrame(
         [(c["trial"], c["short"], c["mid"], c["long"], c["stepSize"], c["maxDepth"], c["subsample"], c["colsample"])

@@ -9,8 +9,6 @@ all series (tree models). All three return one bounded position per served
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +24,22 @@ from tidemark.functions.sizing import (
     volatility_target,
 )
 from tidemark.operators import folds
+from tidemark.operators.boosting import Booster, TreeModel, forecast_column
 from tidemark.operators.linear import expanding_penalty_search, gram_table
 from tidemark.plans.forecasts import best_thresholds, best_weights, threshold_rules
 from tidemark.plans.history import derived_columns
+from tidemark.plans.hybrid import LINEAR_MODELS, hybrid_rows, hybrid_state
 from tidemark.plans.linear import penalty_grid
-from tidemark.plans.models import fit_boosted, model_table, saved_model_table, training
+from tidemark.plans.models import (
+    BOOSTERS,
+    MODEL_FEATURES,
+    STACK,
+    fit_boosted,
+    fit_stack,
+    model_table,
+    stack_forecast,
+    training,
+)
 from tidemark.plans.preparation import ewm_fill_columns
 from tidemark.sources.tables import history, serving
 
@@ -136,15 +145,15 @@ def linear_vote_strategy(spark: SparkSession, base_dir: str, k: int = 5, mult: f
 # ---------------------------------------------------------------- final hybrid
 
 
-# Hybrid presets: linear blend weight schedule, volatility used for sizing with
-# its floor, and the guards applied after sizing, in order.
+# Hybrid presets: the linear model, its blend weight schedule, the volatility used
+# for sizing with its floor, and the guards applied after sizing, in order.
 HYBRID_PRESETS = {
-    "final": {"weight": "shock", "vol": ("vol_5", 1e-5), "guards": ("rsi",)},
-    "v5": {"weight": "shock", "vol": ("vol_5", 1e-5), "guards": ("rsi",)},
-    "v4": {"weight": "ratio_5_66", "vol": ("vol_5", 1e-5), "guards": ("rsi",)},
-    "lean": {"weight": "ratio_5_22", "vol": ("vol_22", 1e-6), "guards": ("regime",)},
-    "gen4": {"weight": "regime", "vol": ("vol_22", 1e-6), "guards": ("regime", "crash_deep")},
-    "gen3": {"weight": "fixed", "vol": ("vol_22", 1e-6), "guards": ("crash",)},
+    "final": {"linear": "rolling", "weight": "shock", "vol": ("vol_5", 1e-5), "guards": ("rsi",)},
+    "v5": {"linear": "standard", "weight": "shock", "vol": ("vol_5", 1e-5), "guards": ("rsi",)},
+    "v4": {"linear": "standard", "weight": "ratio_5_66", "vol": ("vol_5", 1e-5), "guards": ("rsi",)},
+    "lean": {"linear": "standard_light", "weight": "ratio_5_22", "vol": ("vol_22", 1e-6), "guards": ("flash",)},
+    "gen4": {"linear": "standard_light", "weight": "regime", "vol": ("vol_22", 1e-6), "guards": ("regime", "crash_deep")},
+    "gen3": {"linear": "standard_strong", "weight": "fixed", "vol": ("vol_22", 1e-6), "guards": ("crash",)},
 }
 
 
@@ -160,72 +169,59 @@ def _hybrid_weight(kind: str):
     return F.lit(0.4)
 
 
-def online_hybrid_strategy(spark: SparkSession, base_dir: str, preset: str = "final") -> DataFrame:
+def online_hybrid_strategy(spark: SparkSession, base_dir: str, preset: str = "final",
+                           booster: Booster = BOOSTERS["hybrid"]) -> DataFrame:
     """The hybrid strategy served row by row; ``final`` by default, earlier presets on request.
 
-    Per series the history and served rows are replayed in date order through
-    the same incremental state the stream keeps (indicators, online linear
-    model, served regime and shock buffers) -- one ``applyInPandas`` group per
-    series, bounded by the calendar. Boosted trees trained on the history are
-    blended in by the preset's weight schedule (volatility shock, volatility
-    ratios, regime, or fixed), then sized by volatility target and passed
-    through the preset's guards (RSI damping, regime caps, crash guard) and bounds.
+    A linear model on scaled inputs starts from a fit on the series' history and
+    takes one step per served day. Boosted trees trained on the history of all
+    series are blended in by the preset's weight schedule (volatility shock,
+    volatility ratios, regime, or fixed); the blend is sized by volatility target
+    and passed through the preset's guards and bounds.
     """
-    scored = _hybrid_state(spark, base_dir)
-    w, blend, position = _preset_columns(preset)
-    return scored.select(
-        "series_id", "date_id", "linear_forecast", "tree_forecast", w.alias("w_linear"),
-        blend.alias("forecast"), position.alias("position"),
-    )
+    rows = hybrid_rows(spark, base_dir).checkpoint()
+    linear = HYBRID_PRESETS[preset]["linear"]
+    state = hybrid_state(rows, {linear: LINEAR_MODELS[linear]})
+    return preset_positions(state, fit_boosted(training(rows), booster), preset)
 
 
-def hybrid_preset_positions(spark: SparkSession, base_dir: str, presets=tuple(HYBRID_PRESETS)) -> DataFrame:
-    """Positions of every hybrid preset per served row, from one tree fit and one replay.
-
-    The presets differ only in their weight schedule, volatility input and
-    guards, which are column expressions on the same replayed state and tree
-    forecast, so all of them come out of a single select.
-    """
-    scored = _hybrid_state(spark, base_dir)
-    return scored.select(
-        "series_id", "date_id", "linear_forecast", "tree_forecast",
-        *[_preset_columns(name)[2].alias(f"position_{name}") for name in presets],
+def preset_positions(state: DataFrame, trees: TreeModel, preset: str) -> DataFrame:
+    """Forecasts, blend weight and bounded position of one preset for served rows with their state."""
+    state = state.withColumn("tree_forecast", forecast_column(state, trees, MODEL_FEATURES))
+    w, blend, position = _preset_columns(preset)
+    return state.select(
+        "series_id", "date_id", F.col(HYBRID_PRESETS[preset]["linear"]).alias("linear_forecast"), "tree_forecast",
+        w.alias("w_linear"), blend.alias("forecast"), position.alias("position"),
     )
 
 
-def _hybrid_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Served rows with the replayed state (indicators, online forecast, regime) and the tree forecast."""
-    from tidemark.streaming.hybrid import OUT_SCHEMA, replay_series
-
-    t = saved_model_table(spark, base_dir)
-    trees = fit_boosted(training(t))
-    rows = t.select(
-        "series_id", "date_id",
-        F.when(F.col("source") == "history", F.col(schema.RETURN)).alias("fr"),
-        F.when(F.col("source") == "history", F.col(schema.RATE)).alias("rf"),
-        F.when(F.col("source") == "serving", F.col("lag_fr_1")).alias("lagged_fr"),
-        F.when(F.col("source") == "serving", F.col("lag_rf_1")).alias("lagged_rf"),
-        *schema.FEATURE_COLUMNS,
-        (F.col("source") == "serving").alias("served"),
-        F.lit(0).cast("long").alias("order"),
+def hybrid_preset_positions(spark: SparkSession, base_dir: str, presets=tuple(HYBRID_PRESETS),
+                            booster: Booster = BOOSTERS["hybrid"]) -> DataFrame:
+    """Positions of every hybrid preset per served row, from one tree fit and one pass over the series."""
+    rows = hybrid_rows(spark, base_dir).checkpoint()
+    state = hybrid_state(rows, LINEAR_MODELS)
+    state = state.withColumn("tree_forecast", forecast_column(state, fit_boosted(training(rows), booster), MODEL_FEATURES))
+    return state.select(
+        "series_id", "date_id", *LINEAR_MODELS, "tree_forecast",
+        *[_preset_columns(name)[2].alias(f"position_{name}") for name in presets],
     )
-    state = rows.groupBy("series_id").applyInPandas(replay_series, OUT_SCHEMA)
-    return trees.transform(state).withColumnRenamed("prediction", "tree_forecast")
 
 
 def _preset_columns(preset: str):
     """(linear weight, blended forecast, bounded position) columns of one preset."""
     spec = HYBRID_PRESETS[preset]
     w = _hybrid_weight(spec["weight"])
-    blend = w * F.col("linear_forecast") + (F.lit(1.0) - w) * F.col("tree_forecast")
+    blend = w * F.col(spec["linear"]) + (F.lit(1.0) - w) * F.col("tree_forecast")
     vol_col, floor = spec["vol"]
     p = volatility_target(blend, F.when(F.col(vol_col) > 0, F.col(vol_col)), floor=floor)
     stress = F.try_divide(F.col("vol_22"), F.col("vol_66")) * (F.lit(1.0) - F.lit(10.0) * F.coalesce("mom_22", F.lit(0.0)))
     for guard in spec["guards"]:
         if guard == "rsi":
             p = rsi_damping(p, "rsi")
+        elif guard == "flash":
+            p = F.when(F.col("flash") > 1.2, F.least(p, F.lit(1.5))).otherwise(p)
         elif guard == "regime":
-            p = regime_limits(p, "regime", stress, flash_ratio="flash")
+            p = regime_limits(p, "regime", stress)
         elif guard == "crash_deep":
             p = crash_guard(p, "mom_22", limit=-0.025, to=0.9)
         elif guard == "crash":
@@ -240,7 +236,7 @@ STACK_FEATURES = schema.E_COLUMNS + ("I2", "P8", "P9", "P10", "P12", "P13", "S1"
 
 
 def stacked_rules_strategy(spark: SparkSession, base_dir: str, k: int = 3, holdout: float = 0.99,
-                           trials: int = 30, seed: int = 42) -> DataFrame:
+                           trials: int = 30, seed: int = 42, boosters: dict[str, Booster] | None = None) -> DataFrame:
     """Final stack: boosters stacked under a linear meta model, six rules, tuned thresholds and weights.
 
     Complete history rows train three boosters out of fold (contiguous blocks)
@@ -257,48 +253,18 @@ def stacked_rules_strategy(spark: SparkSession, base_dir: str, k: int = 3, holdo
         complete = complete & F.col(c).isNotNull()
     rows = folds.indexed(h.where(complete).select("series_id", "date_id", *feats, schema.RETURN))
     rows = rows.withColumn("part", folds.chronological_part(holdout)).withColumn("block", folds.contiguous_block(k))
-    vec = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(rows)
-    vec = vec.select("series_id", "date_id", "part", "block", "features", F.col(schema.RETURN).alias("y")).checkpoint()
-    train = vec.where(F.col("part") == "train")
-    bases = {
-        "b1": dict(maxIter=10, maxDepth=3, stepSize=0.1, seed=1),
-        "b2": dict(maxIter=10, maxDepth=4, stepSize=0.05, seed=2),
-        "b3": dict(maxIter=10, maxDepth=5, stepSize=0.05, seed=3, subsamplingRate=0.8),
-    }
-    from tidemark.plans.models import fit_concurrently
-
-    jobs = [(b, name) for b in range(k) for name in bases] + [(None, name) for name in bases]
-    fitted = dict(zip(jobs, fit_concurrently([
-        (lambda b=b, name=name: GBTRegressor(featuresCol="features", labelCol="y", **bases[name]).fit(
-            train if b is None else train.where(F.col("block") != b)))
-        for b, name in jobs
-    ])))
-    oof = None
-    for b in range(k):
-        part = train.where(F.col("block") == b)
-        for name in bases:
-            part = fitted[(b, name)].transform(part).withColumnRenamed("prediction", name)
-        oof = part if oof is None else oof.unionByName(part)
-    meta_vec = VectorAssembler(inputCols=list(bases), outputCol="meta")
-    meta = LinearRegression(featuresCol="meta", labelCol="y").fit(meta_vec.transform(oof))
-    full = {name: fitted[(None, name)] for name in bases}
-
-    def stack(df):
-        for name, model in full.items():
-            df = model.transform(df).withColumnRenamed("prediction", name)
-        return meta.transform(meta_vec.transform(df)).withColumnRenamed("prediction", "f")
-
-    hold = stack(vec.where(F.col("part") == "holdout")).select("f", F.col("y").alias("r"))
+    rows = rows.select("series_id", "date_id", "part", "block", *feats, F.col(schema.RETURN).alias("y")).checkpoint()
+    bases, meta, _ = fit_stack(
+        rows.where(F.col("part") == "train"), feats, "y", k, boosters or {name: BOOSTERS[name] for name in STACK})
+    held = rows.where(F.col("part") == "holdout")
+    hold = held.select(stack_forecast(held, bases, meta, feats).alias("f"), F.col("y").alias("r")).checkpoint()
     # The winners return to the driver as plain parameters; the weights are tuned on the tuned rules.
     levels = best_thresholds(hold, trials, seed).first()
     six = _tuned_rules(levels)
     weights = best_weights(hold, six, trials, seed).first()
 
     served = model_table(spark, base_dir).where(F.col("source") == "serving")
-    sv = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(
-        served.select("series_id", "date_id", *feats)
-    )
-    fs = stack(sv).select("series_id", "date_id", "f")
+    fs = served.select("series_id", "date_id", stack_forecast(served, bases, meta, feats).alias("f"))
     tuned = (six[3] + six[4]) / 2
     position = bound_position(sum(F.lit(weights[f"w{place + 1}"]) * rule for place, rule in enumerate(six)))
     return fs.select("series_id", "date_id", "f", tuned.alias("threshold_position"), position.alias("position"))

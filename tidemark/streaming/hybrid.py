@@ -1,32 +1,27 @@
-"""Stateful streaming of the final hybrid strategy: features, regime weights and online model.
-
-One state row per series carries what the batch windows would otherwise
-recompute over the whole history: the last 66 returns and 22 rates, three EMA
-values, the last 14 return changes, the served volatility ratios and regime
-labels, and the online linear model. History rows seed the state (they update
-buffers and emit nothing); each served row then gets, in O(1) work, the same
-hybrid features the batch job computes over the full timeline.
-
-A served row's own return is unknown on its day; it is filled in from the next
-served day's lagged return, exactly as the batch timeline does.
+"""The hybrid strategy over an arriving feed: features, regime weights and positions per served row.
+
+Every micro-batch saves its arrivals, then runs the batch job's own windows over
+each series' last history rows and the days served so far, and writes the rows
+that are new. Batch and stream share all code, so they agree however history and
+feed are split into files. The history is read when a run starts; what a
+micro-batch needs of it (400 rows a series, and the starting weights of the
+linear model) is saved once.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from tidemark import schema
-from tidemark.functions.numeric import clip, finite_or_null, parse_number
-from tidemark.functions.sizing import rsi_damping, volatility_target
-from tidemark.plans.models import fit_boosted, model_table, training
-from tidemark.streaming.runner import job_dirs, run_until_caught_up, table_stream
+from tidemark.operators.online import linear_forecasts
+from tidemark.plans.hybrid import LINEAR_MODELS, REGIME, hybrid_rows, hybrid_state, with_regimes
+from tidemark.plans.models import MODEL_FEATURES, Y, fit_boosted, training
+from tidemark.plans.strategies import preset_positions
+from tidemark.sources.tables import history, series_window
+from tidemark.streaming.runner import job_dirs, read_batches, run_until_caught_up, table_stream, write_batch
 
 LAGS = (1, 2, 3, 5, 10, 22)
 FEATURES = (
@@ -34,249 +29,35 @@ FEATURES = (
     + ["x", "mom_5", "vol_5", "vol_22", "vol_66", "ema_5", "ema_12", "ema_26",
        "cross_5_26", "cross_5_12", "macd", "rsi", "vol_ratio", "flash"]
 )
-REGIME = ["regime", "persistence", "ratio_5_66", "shock_z", "w_regime", "w_ratio", "w_shock"]
-LINEAR_INPUTS = ("x", "mom_5", "cross_5_26", "macd")
-ETA, ALPHA = 0.001, 0.001
-
-STATE_SCHEMA = (
-    "last_date long, n_rows long, fr array<double>, rf array<double>, d array<double>, "
-    "ema5 double, ema12 double, ema26 double, last_x double, ratios array<double>, "
-    "regimes array<string>, w array<double>, b double, u_prev array<double>"
-)
-OUT_COLUMNS = ["series_id", "date_id", *schema.FEATURE_COLUMNS, *FEATURES, "mom_22", *REGIME, "linear_forecast"]
-OUT_SCHEMA = ", ".join(
-    ["series_id long", "date_id long"]
-    + [f"{c} double" for c in schema.FEATURE_COLUMNS]
-    + [f"{c} double" for c in FEATURES]
-    + ["mom_22 double", "regime string", "persistence double", "ratio_5_66 double", "shock_z double",
-       "w_regime double", "w_ratio double", "w_shock double", "linear_forecast double"]
-)
-
-NAN = float("nan")
-
-
-def _window(buf: list, n: int):
-    """The last n values when all are present, else None."""
-    if len(buf) < n:
-        return None
-    tail = buf[-n:]
-    if any(v is None or math.isnan(v) for v in tail):
-        return None
-    return np.asarray(tail, dtype=float)
-
-
-def _sd(v):
-    return None if v is None else float(np.std(v, ddof=1))
-
-
-def _ema(prev, x, alpha):
-    if prev is None or (isinstance(prev, float) and math.isnan(prev)):
-        return None if x is None else x
-    return alpha * (0.0 if x is None else x) + (1 - alpha) * prev
-
-
-def _div(a, b):
-    if a is None or b is None or b == 0:
-        return None
-    return a / b
-
-
-def _nan(v):
-    return NAN if v is None else v
-
-
-def _both(a, b):
-    """a - b, or None when either is missing."""
-    return None if a is None or b is None else a - b
-
-
-def _opt(v):
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+#: History rows per series that the windows of a served row can reach: 252 to scale, 66 before them.
+RECENT = 400
 
 
-class SeriesState:
-    """Incremental twin of the batch hybrid indicators for one series."""
-
-    def __init__(self, row=None):
-        if row is None:
-            self.last_date, self.n = None, 0
-            self.fr, self.rf, self.d = [], [], []
-            self.ema5 = self.ema12 = self.ema26 = self.last_x = None
-            self.ratios, self.regimes = [], []
-            self.w, self.b, self.u_prev = [0.0] * len(LINEAR_INPUTS), 0.0, None
-        else:
-            (self.last_date, self.n, fr, rf, d, e5, e12, e26, lx, ratios, regimes, w, b, u_prev) = row
-            self.fr = [_opt(v) for v in fr]
-            self.rf = [_opt(v) for v in rf]
-            self.d = list(d)
-            self.ema5, self.ema12, self.ema26, self.last_x = _opt(e5), _opt(e12), _opt(e26), _opt(lx)
-            self.ratios, self.regimes = list(ratios), list(regimes)
-            self.w, self.b = list(w), float(b)
-            self.u_prev = None if u_prev is None else list(u_prev)
-
-    def as_row(self):
-        return (
-            self.last_date, self.n, [_nan(v) for v in self.fr[-66:]], [_nan(v) for v in self.rf[-22:]],
-            self.d[-14:], self.ema5, self.ema12, self.ema26, self.last_x,
-            self.ratios[-100:], self.regimes[-50:], self.w, self.b, self.u_prev,
-        )
-
-    def step(self, date, fr, rf, lagged_fr, lagged_rf, served):
-        """Advance by one row; returns the served row's indicators, or None for a seed row."""
-        if served and self.fr and self.fr[-1] is None and self.last_date == date - 1:
-            self.fr[-1], self.rf[-1] = lagged_fr, lagged_rf
-        x = self.fr[-1] if self.fr else None
-        self.n += 1
-        dx = 0.0 if (x is None or self.last_x is None) else x - self.last_x
-        self.d.append(dx)
-        self.last_x = x
-        self.ema5 = _ema(self.ema5, x, 2 / 6)
-        self.ema12 = _ema(self.ema12, x, 2 / 13)
-        self.ema26 = _ema(self.ema26, x, 2 / 27)
-        f = {}
-        for k in LAGS:
-            f[f"lag_fr_{k}"] = self.fr[-k] if len(self.fr) >= k else None
-            f[f"lag_rf_{k}"] = self.rf[-k] if len(self.rf) >= k else None
-        f["x"] = x
-        w5, w22, w66 = _window(self.fr, 5), _window(self.fr, 22), _window(self.fr, 66)
-        f["mom_5"] = None if w5 is None else float(w5.mean())
-        mom_22 = None if w22 is None else float(w22.mean())
-        f["vol_5"], f["vol_22"], f["vol_66"] = _sd(w5), _sd(w22), _sd(w66)
-        f["ema_5"], f["ema_12"], f["ema_26"] = self.ema5, self.ema12, self.ema26
-        f["cross_5_26"] = _both(self.ema5, self.ema26)
-        f["cross_5_12"] = _both(self.ema5, self.ema12)
-        f["macd"] = _both(self.ema12, self.ema26)
-        if self.n >= 14:
-            last = np.asarray(self.d[-14:])
-            gain, loss = np.maximum(last, 0).mean(), np.maximum(-last, 0).mean()
-            f["rsi"] = 100.0 - 100.0 / (1.0 + gain / (loss + 1e-10))
-        else:
-            f["rsi"] = None
-        f["vol_ratio"] = _div(f["vol_22"], None if f["vol_66"] is None else f["vol_66"] + 1e-8)
-        f["flash"] = _div(f["vol_5"], None if f["vol_22"] is None else f["vol_22"] + 1e-8)
-        u = [0.0 if f[c] is None else f[c] for c in LINEAR_INPUTS]
-        forecast = float(np.dot(self.w, u) + self.b)
-        if self.u_prev is not None:
-            e = float(np.dot(self.w, self.u_prev)) + self.b - (0.0 if x is None else x)
-            self.w = [(1 - ETA * ALPHA) * wi - ETA * e * ui for wi, ui in zip(self.w, self.u_prev)]
-            self.b -= ETA * e
-        self.u_prev = u
-        out = None
-        if served:
-            out = {k: (0.0 if v is None else float(v)) for k, v in f.items()}
-            out["mom_22"] = mom_22
-            out.update(self._regime(mom_22, f["vol_22"], f["vol_5"], f["vol_66"]))
-            out["linear_forecast"] = forecast
-        self.fr.append(fr)
-        self.rf.append(rf)
-        self.fr, self.rf, self.d = self.fr[-66:], self.rf[-22:], self.d[-14:]
-        self.last_date = date
-        return out
-
-    def _regime(self, mom_22, vol_22, vol_5, vol_66):
-        if mom_22 is None or vol_22 is None:
-            label = "SIDEWAYS"
-        elif mom_22 > 0.003 and vol_22 < 0.008:
-            label = "BULL"
-        elif mom_22 < -0.003 or vol_22 > 0.012:
-            label = "BEAR"
-        else:
-            label = "SIDEWAYS"
-        self.regimes = (self.regimes + [label])[-50:]
-        ratio = _div(vol_5, None if vol_66 is None else vol_66 + 1e-8)
-        z = None
-        if ratio is not None:
-            self.ratios = (self.ratios + [ratio])[-100:]
-            if len(self.ratios) >= 21:
-                arr = np.asarray(self.ratios)
-                z = (ratio - arr.mean()) / (arr.std(ddof=1) + 1e-8)
-        w_regime = {"BULL": 0.3, "BEAR": 0.6, "SIDEWAYS": 0.5}.get(label, 0.4)
-        w_ratio = 0.4 if ratio is None else (0.7 if ratio > 1.3 else 0.2 if ratio < 0.8 else 0.4)
-        w_shock = 0.4 if z is None else (0.7 if z > 2 else 0.2 if z < -1 else 0.4)
-        return {
-            "regime": label, "persistence": self.regimes.count(label) / len(self.regimes),
-            "ratio_5_66": ratio, "shock_z": z, "w_regime": w_regime, "w_ratio": w_ratio, "w_shock": w_shock,
-        }
-
-
-def _advance(key, pdfs: Iterator[pd.DataFrame], state):
-    st = SeriesState(state.get if state.exists else None)
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.sort_values(["date_id", "served", "order"], kind="stable").drop_duplicates("date_id", keep="first")
-    out = []
-    for r in rows.to_dict("records"):
-        d = int(r["date_id"])
-        if st.last_date is not None and d <= st.last_date:
-            continue
-        served = bool(r["served"])
-        res = st.step(d, _opt(r["fr"]), _opt(r["rf"]), _opt(r["lagged_fr"]), _opt(r["lagged_rf"]), served)
-        if res is not None:
-            res.update({"series_id": int(key[0]), "date_id": d})
-            for c in schema.FEATURE_COLUMNS:
-                v = _opt(r[c])
-                res[c] = 0.0 if v is None else v
-            out.append(res)
-    state.update(st.as_row())
-    if out:
-        yield pd.DataFrame(out)[OUT_COLUMNS]
-
-
-def replay_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Batch twin of the stream: replay one series' rows through a fresh state."""
-    key = (int(pdf["series_id"].iloc[0]),)
-
-    class _Fresh:
-        exists = False
-
-        def update(self, row):
-            pass
-
-    out = list(_advance(key, iter([pdf]), _Fresh()))
-    return out[0] if out else pd.DataFrame(columns=OUT_COLUMNS)
-
-
-def hybrid_input(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    """History (seed) and served rows as one stream of (day, labels, lagged labels, features)."""
-    hist = table_stream(spark, base_dir, "market_history", max_files).select(
-        "series_id", "date_id",
-        finite_or_null(schema.RETURN).alias("fr"), finite_or_null(schema.RATE).alias("rf"),
-        F.lit(None).cast("double").alias("lagged_fr"), F.lit(None).cast("double").alias("lagged_rf"),
-        *[finite_or_null(c).alias(c) for c in schema.FEATURE_COLUMNS],
-        F.lit(False).alias("served"),
-        (-F.unix_micros(F.col("loaded_at").cast("timestamp"))).alias("order"),
-    )
-    feed = table_stream(spark, base_dir, "serving_feed", max_files).select(
-        "series_id", "date_id",
-        F.lit(None).cast("double").alias("fr"), F.lit(None).cast("double").alias("rf"),
-        parse_number("lagged_forward_returns").alias("lagged_fr"),
-        parse_number("lagged_risk_free_rate").alias("lagged_rf"),
-        *[parse_number(c).alias(c) for c in schema.FEATURE_COLUMNS],
-        F.lit(True).alias("served"),
-        F.col("arrival_id").alias("order"),
-    )
-    return hist.unionByName(feed)
-
-
-def indicator_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    return hybrid_input(spark, base_dir, max_files).groupBy("series_id").applyInPandasWithState(
-        _advance, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _serve(spark: SparkSession, base_dir: str, job: str, build: Callable[[DataFrame], DataFrame], schema: str,
+           max_files: int | None) -> DataFrame:
+    """Run ``build`` on the hybrid rows after every micro-batch of the feed and keep the rows of new days."""
+    checkpoint, out = job_dirs(spark, job, base_dir)
+    from_end = F.row_number().over(series_window(F.col("date_id").desc()))
+    recent = history(spark, base_dir).withColumn("_from_end", from_end).where(F.col("_from_end") <= RECENT).drop("_from_end")
+    recent.write.mode("overwrite").parquet(f"{out}/recent/market_history.parquet")
+    arrived = f"{out}/arrived/serving_feed.parquet"
 
+    def advance(batch: DataFrame, number: int) -> None:
+        write_batch(batch, arrived, number)
+        first = spark.read.parquet(arrived).groupBy("series_id", "date_id").agg(F.min("batch_id").alias("first"))
+        fresh = first.where(F.col("first") == number)
+        rows = build(hybrid_rows(spark, f"{out}/recent", f"{out}/arrived"))
+        write_batch(rows.join(fresh, ["series_id", "date_id"], "left_semi"), f"{out}/rows", number)
 
-def _run(spark, base_dir, job, frame, max_files=None):
-    checkpoint, out = job_dirs(spark, job, base_dir)
-    stream = frame(indicator_stream(spark, base_dir, max_files))
-    run_until_caught_up(stream.writeStream.format("parquet").option("path", f"{out}/rows"), checkpoint)
-    return spark.read.schema(stream.schema).parquet(f"{out}/rows")
+    run_until_caught_up(table_stream(spark, base_dir, "serving_feed", max_files).writeStream.foreachBatch(advance), checkpoint)
+    return read_batches(spark, f"{out}/rows", StructType.fromDDL(schema)).drop("batch_id")
 
 
 def stream_feature_state(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    """Hybrid features for every served row from per-series indicator state, as the batch job computes them."""
-    return _run(spark, base_dir, "stream_feature_state",
-                lambda s: s.select("series_id", "date_id", *FEATURES), max_files)
+    """Hybrid features for every served row as it arrives, as the batch job computes them."""
+    columns = ", ".join(["series_id long", "date_id long", *(f"{name} double" for name in FEATURES)])
+    return _serve(spark, base_dir, "stream_feature_state",
+                  lambda rows: rows.where("served").select("series_id", "date_id", *FEATURES), columns, max_files)
 
 
 def stream_regime_weights(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
@@ -284,26 +65,25 @@ def stream_regime_weights(spark: SparkSession, base_dir: str, max_files: int | N
 
     The served ratios and labels start empty and grow with the served rows only.
     """
-    return _run(spark, base_dir, "stream_regime_weights",
-                lambda s: s.select("series_id", "date_id", *REGIME), max_files)
+    columns = ", ".join(["series_id long", "date_id long", "regime string", *(f"{name} double" for name in REGIME[1:])])
+    return _serve(spark, base_dir, "stream_regime_weights",
+                  lambda rows: with_regimes(rows.where("served")).select("series_id", "date_id", *REGIME), columns, max_files)
 
 
 def stream_online_hybrid(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    """Final hybrid served as a stream: online linear forecast from the state, boosted trees
-    fitted on history applied to each row, shock-weighted blend, volatility-target sizing,
-    RSI damping and bounds.
-    """
-    trees = fit_boosted(training(model_table(spark, base_dir)))
+    """Positions of the final hybrid for every served row as it arrives.
 
-    def frame(s):
-        scored = trees.transform(s).withColumnRenamed("prediction", "tree_forecast")
-        w = F.col("w_shock")
-        blend = w * F.col("linear_forecast") + (F.lit(1.0) - w) * F.col("tree_forecast")
-        raw = volatility_target(blend, F.when(F.col("vol_5") > 0, F.col("vol_5")))
-        return scored.select(
-            "series_id", "date_id", "linear_forecast", "tree_forecast", "w_shock",
-            blend.alias("forecast"), clip(rsi_damping(raw, "rsi")).alias("position"),
-        )
+    Boosted trees and the linear model's starting weights are fitted on the
+    history when a run starts; the linear model then learns from every served day.
+    """
+    past = hybrid_rows(spark, base_dir).where("not served").checkpoint()
+    trees = fit_boosted(training(past))
+    models = {"rolling": LINEAR_MODELS["rolling"]}
+    seeds = linear_forecasts(past, MODEL_FEATURES, Y, models, only_fit=True).checkpoint()
 
-    return _run(spark, base_dir, "stream_online_hybrid", frame, max_files)
+    def build(rows: DataFrame) -> DataFrame:
+        state = hybrid_state(rows.join(seeds, "series_id", "left").checkpoint(), models)
+        return preset_positions(state, trees, "final")
 
+    columns = "series_id long, date_id long, linear_forecast double, tree_forecast double, w_linear double, forecast double, position double"
+    return _serve(spark, base_dir, "stream_online_hybrid", build, columns, max_files)
