@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.similarity_join import similar_groups
@@ -66,6 +68,11 @@ def _vectors() -> list[tuple[int, list[float] | None]]:
     return [*((i, row.tolist()) for i, row in enumerate(rows)), *((400 + i, row) for i, row in enumerate(odd))]
 
 
+def _table(spark: SparkSession, numbers: np.ndarray) -> DataFrame:
+    embedding = pa.FixedSizeListArray.from_arrays(pa.array(numbers.ravel()), numbers.shape[1]).cast(pa.list_(pa.float64()))
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(numbers)), "embedding": embedding}))
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     vectors = _vectors()
     unit = np.array([row for _, row in vectors[:400]])
@@ -96,3 +103,17 @@ def test_search_finds_the_largest_products(spark):
     few = largest_products(rows.where("vec_id < 4"), rows.where("vec_id = 0"), count=10)
     assert few.count() == 3
     assert largest_products(rows.limit(0), rows, count=3).count() == 0
+
+
+def test_search_finds_neighbours_among_many_vectors(spark):
+    random_numbers = np.random.default_rng(8)
+    numbers = random_numbers.standard_normal((200_000, 16))
+    numbers /= np.linalg.norm(numbers, axis=1, keepdims=True)
+    rows = _table(spark, numbers)
+    found = largest_products(rows, rows.where("vec_id % 1000 = 0"), count=20).toPandas()
+    hits = 0
+    for query in range(0, len(numbers), 1000):
+        scores = numbers @ numbers[query]
+        scores[query] = -np.inf
+        hits += len({*np.argpartition(-scores, 20)[:20]} & {*found[found.query_id == query].vec_id})
+    assert hits >= 0.9 * 20 * 200

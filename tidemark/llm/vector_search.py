@@ -17,8 +17,8 @@ from tidemark.llm.vectors import matrix, usable
 
 #: Vectors of a bucket that one task ranks at once.
 BLOCK = 16384
-#: Vectors that the bucket width and the expected distance are fitted on, at most about.
-SAMPLE = 2000
+#: Queries whose matches among all vectors give the bucket width and the expected distance, at most about.
+PROBES = 200
 
 
 @dataclass(frozen=True)
@@ -75,8 +75,11 @@ def largest_products(
     )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     size, width, longest = vectors.agg(F.countDistinct("key"), F.max(F.size("vector")), F.max(length)).first()
-    width = max(width or 1, queries.agg(F.max(F.size("vector"))).first()[0] or 1)
-    hashing = _fit(vectors, size, width, longest or 1.0, count, tables, hashes)
+    asked, widest = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    width = max(width or 1, widest or 1)
+    draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
+    probes = queries.where(draw < PROBES / max(asked, 1))
+    hashing = _fit(vectors, probes, width, longest or 1.0, count, tables, hashes)
     # Of equal vectors, only the smallest keys can be among the results.
     twins = Window.partitionBy("vector").orderBy("key")
     vectors = vectors.withColumn("twin", F.row_number().over(twins)).where(F.col("twin") <= count + 1).drop("twin")
@@ -89,21 +92,42 @@ def largest_products(
     return found.select("query_id", "rank", F.col("key").alias(key), "score")
 
 
-def _fit(vectors: DataFrame, size: int, width: int, longest: float, count: int, tables: int, hashes: int) -> _Hashing:
+def _fit(vectors: DataFrame, probes: DataFrame, width: int, longest: float, count: int, tables: int, hashes: int) -> _Hashing:
     random = np.random.default_rng(11)
     hashing = _Hashing(random.standard_normal((tables, hashes, width + 1)), random.random((tables, hashes)), 1.0, 1.0, longest)
-    draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
-    sample = matrix(vectors.where(draw < SAMPLE / max(size, 1)).select("vector").toArrow().column("vector"), width)
-    if len(sample) < 2:
+    last = _last_products(vectors, probes, width, count) / longest
+    if len(last) == 0:
         return hashing
-    lifted = hashing.lifted(sample)
-    flat = np.column_stack([sample / np.linalg.norm(sample, axis=1, keepdims=True), np.zeros(len(sample))])
-    # A match is as far as the last of the results is for most vectors, not only for those in dense groups.
-    near = np.quantile(np.quantile(flat @ lifted.T, 1 - min(0.5, count / size), axis=1), 0.1)
-    distance = math.sqrt(max(2 - 2 * near, 1e-4))
+    # A match is as far as the last of the results is for most queries, not only for those in dense groups.
+    distance = math.sqrt(max(2 - 2 * np.quantile(last, 0.1), 1e-4))
     return _Hashing(hashing.directions, hashing.shifts, 1.25 * distance, distance, longest)
 
 
+def _last_products(vectors: DataFrame, probes: DataFrame, width: int, count: int) -> np.ndarray:
+    """Product of the direction of every probe with the last of its ``count`` best matches among all vectors."""
+    asked = probes.select("key", "vector").toArrow()
+    if not len(asked):
+        return np.zeros(0)
+    wanted = matrix(asked.column("vector"), width)
+    wanted /= np.linalg.norm(wanted, axis=1, keepdims=True)
+    shared = vectors.sparkSession.sparkContext.broadcast((asked.column("key").to_numpy(), wanted))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, wanted = shared.value
+        most = np.full((len(ids), count), -np.inf)
+        for batch in batches:
+            products = wanted @ matrix(batch.column("vector"), width).T
+            products[ids[:, None] == batch.column("key").to_numpy()] = -np.inf
+            most = np.partition(np.column_stack([most, products]), -count, axis=1)[:, -count:]
+        probe, place = np.nonzero(most > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(probe), pa.array(most[probe, place])], ["probe", "product"])
+
+    order = Window.partitionBy("probe").orderBy(F.desc("product"))
+    ranked = vectors.select("key", "vector").mapInArrow(best, "probe long, product double").withColumn("rank", F.row_number().over(order))
+    last = ranked.where(F.col("rank") <= count).groupBy("probe").agg(F.min("product").alias("product"))
+    return last.toArrow().column("product").to_numpy()
+
+
 def _search(vectors: DataFrame, queries: DataFrame, hashing: _Hashing, width: int, count: int, success: float) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(hashing)
 
