@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.components import connected_components
@@ -85,6 +86,16 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert near_duplicate_vectors(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("dense", [1000, 4000])
+def test_links_within_a_dense_group_are_all_found(spark, dense):
+    random_numbers = np.random.default_rng(4)
+    numbers = random_numbers.standard_normal((12_000, 32))
+    numbers[:dense] = numbers[0] + 0.15 * random_numbers.standard_normal((dense, 32))
+    found = near_duplicate_vectors(_table(spark, numbers)).orderBy("vec_id").toPandas()
+    unit = numbers / np.linalg.norm(numbers, axis=1, keepdims=True)
+    assert found.n_links.tolist() == ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
+
+
 def test_search_finds_the_largest_products(spark):
     vectors = _vectors()
     rows = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")

@@ -30,11 +30,14 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine`` and group them.
 
-    Reference points are drawn from the vectors. Each vector is described by its
-    ``nearest`` reference points in order and listed under each of them; two
-    vectors are candidates if they share at least ``min_shared`` lists, and
-    link if their cosine, in double precision, passes. Long lists are compared
-    block by block. Links are counted, never listed.
+    Reference points are drawn from the vectors, none close to another, so that
+    a dense group cannot fill its members' places with ever different ones. Each
+    vector is described by its ``nearest`` reference points in order and listed
+    under each of them; two vectors are candidates if they share at least
+    ``min_shared`` lists, and link if their cosine, in double precision, passes.
+    If the lists are so long that they save no comparisons, all vectors are
+    compared with all. Long lists are compared block by block. Links are
+    counted, never listed.
 
     Returns one row per input row: ``key``, ``n_links`` (other rows linked
     directly), ``component_id`` (smallest key reachable by links, itself
@@ -77,7 +80,8 @@ def _compare(distinct: DataFrame, size: int, width: int, min_cosine: float, near
     drawn = distinct.where(draw < count / size).select("vector").toArrow().column("vector")
     drawn = drawn if len(drawn) else distinct.select("vector").limit(count).toArrow().column("vector")
     pivots = matrix(drawn, width)
-    pivots = distinct.sparkSession.sparkContext.broadcast(pivots / np.linalg.norm(pivots, axis=1, keepdims=True))
+    pivots = _apart(pivots / np.linalg.norm(pivots, axis=1, keepdims=True), min_cosine)
+    pivots = distinct.sparkSession.sparkContext.broadcast(pivots)
     nearest = min(nearest, len(pivots.value))
     min_shared = min(min_shared, nearest)
 
@@ -93,6 +97,10 @@ def _compare(distinct: DataFrame, size: int, width: int, min_cosine: float, near
         distinct.mapInArrow(describe, "signature long, vector array<double>, copies long, pivots array<int>")
     )
     listed = described.withColumn("pivot", F.explode("pivots"))
+    lengths = listed.groupBy("pivot").agg(F.count("*").cast("double").alias("length"))
+    if lengths.agg(F.sum(F.col("length") * F.col("length"))).first()[0] >= size**2:
+        min_shared = 1
+        listed = described.withColumns({"pivots": F.array(F.lit(0)), "pivot": F.lit(0)})
     blocks = listed.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("signature", F.lit(1)), F.col("blocks")).cast("int")
     dealt = (
@@ -140,3 +148,14 @@ def _compare(distinct: DataFrame, size: int, width: int, min_cosine: float, near
         .groupBy("pivot", "low", "high")
         .applyInArrow(link, "signature long, neighbour long, links long")
     )
+
+
+def _apart(pivots: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Reference points without those within twice the angle of a link from one before them."""
+    limit = math.cos(min(2 * math.acos(min(max(min_cosine, -1.0), 1.0)), math.pi))
+    near = pivots @ pivots.T > limit
+    kept = np.ones(len(pivots), bool)
+    for place in range(len(pivots)):
+        if kept[place]:
+            kept[place + 1 :] &= ~near[place, place + 1 :]
+    return pivots[kept]
