@@ -134,25 +134,16 @@ def train(docs: DataFrame, text: str = "text", most: int = 5000, precision: floa
 
     Candidates that hold a valid fixed format of their kind are the positive
     examples. The trees see format and context but not the numeric checks, so
-    they also accept spans that only just miss a format. On a quarter of the
-    candidates, kept from training, each kind gets the least score from which on
-    at least ``precision`` of the candidates are positive. Without examples of
-    both sorts there is no model, and only fixed formats count.
+    they also accept spans that only just miss a format. A quarter of these
+    documents' candidates is kept from training. On them and the candidates of
+    all other documents, each kind gets the least score from which on at least
+    ``precision`` of the candidates are positive. Without examples of both sorts
+    there is no model, and only fixed formats count.
     """
     share = most / max(1, docs.count())
-    sample = docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    spans = _with_candidates(sample.where(F.col("text").rlike(TRIGGER)), "text")
-    # An outer explode, for a plain one would filter by the candidates before it and so find them again.
-    spans = spans.select(F.explode_outer("_candidates").alias("span")).where("span is not null")
-    holds = F.coalesce(*(F.when(F.col("span.kind") == kind, _holds_format(kind, F.col("span.match"))) for kind in FORMATS))
-    examples = materialize(
-        spans.select(
-            "span.kind",
-            F.col("span.features").alias("values"),
-            holds.cast("double").alias("label"),
-            (F.pmod(F.xxhash64("span.match"), F.lit(4)) == 0).alias("kept"),
-        )
-    )
+    texts = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(TRIGGER))
+    sampled = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
+    examples = materialize(_examples(texts.where(sampled)))
     learned = examples.where("not kept").withColumn("features", array_to_vector("values")).coalesce(1).cache()
     if learned.select("label").distinct().count() < 2:
         return SpanModel(None, {})
@@ -167,6 +158,7 @@ def train(docs: DataFrame, text: str = "text", most: int = 5000, precision: floa
 
     levels = (
         examples.where("kept")
+        .unionByName(_examples(texts.where(~sampled)))
         .groupBy("kind", F.floor(score(F.col("values")) * 50).alias("level"))
         .agg(F.sum("label").alias("right"), F.count("*").alias("all"))
         .orderBy("kind", F.desc("level"))
@@ -182,6 +174,19 @@ def train(docs: DataFrame, text: str = "text", most: int = 5000, precision: floa
     return SpanModel(score, thresholds)
 
 
+def _examples(texts: DataFrame) -> DataFrame:
+    """Kind, features and label of every candidate, and whether it is kept from training."""
+    # An outer explode, for a plain one would filter by the candidates before it and so find them again.
+    spans = _with_candidates(texts, "text").select(F.explode_outer("_candidates").alias("span")).where("span is not null")
+    holds = F.coalesce(*(F.when(F.col("span.kind") == kind, _holds_format(kind, F.col("span.match"))) for kind in FORMATS))
+    return spans.select(
+        "span.kind",
+        F.col("span.features").alias("values"),
+        holds.cast("double").alias("label"),
+        (F.pmod(F.xxhash64("span.match"), F.lit(4)) == 0).alias("kept"),
+    )
+
+
 def _tree(node: JavaObject, values: list[Column]) -> Column:
     """One regression tree as a nested condition."""
     if node.getClass().getSimpleName() == "LeafNode":
