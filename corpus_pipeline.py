@@ -16,20 +16,25 @@ from tidemark.llm.storage import materialize, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose toxicity is below 0.3; texts without words are clean."""
+    """Keep the documents whose toxicity is below 0.3; texts without words are clean.
+
+    Adds a number of its own to every row, ``row``, for the next stage.
+    """
     scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir))
-    return scored.where("toxicity < 0.3").select(*docs.columns)
+    return scored.where("toxicity < 0.3").select(*docs.columns, F.monotonically_increasing_id().alias("row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of similar texts.
 
     Texts are similar if their sets of five-word shingles are at least 80%
-    alike. Of rows with one id, one stays; rows without an id go.
+    alike. Rows are told apart by ``row``, which must be written with them, so
+    ids may repeat or be null; a row without an id stays only if its group has none.
     """
-    groups = similarity_join.similar_groups(docs, width=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = similarity_join.similar_groups(docs.withColumn("place", place), key="place", width=5, percent=80)
+    first = groups.where("place = component_id").select("place.row")
+    return docs.join(first, "row", "left_semi").drop("row")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,14 @@ def test_stages_take_effect(spark, data_root):
     assert stages["tokenize"](spark, mixed, folder).where("doc_id = 3 and n_tokens > 0").count() > 0
 
 
+def test_near_copies_are_told_by_text_not_by_id(spark):
+    river, market = "the river runs slowly past the old mill", "every morning the market opens before the sun"
+    texts = [(7, river), (7, market), (None, "nobody has numbered this quiet little text yet"), (None, river), (8, market), (None, None)]
+    rows = [(key, text, n) for n, (key, text) in enumerate(texts)]
+    single = dict(corpus_pipeline.STAGES)["drop near copies"](spark, spark.createDataFrame(rows, "doc_id long, text string, row long"), "")
+    assert sorted(map(str, single.select("doc_id", "text").toPandas().text)) == sorted(map(str, [river, market, texts[2][1], None]))
+
+
 def test_empty_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
