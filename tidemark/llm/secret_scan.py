@@ -26,7 +26,7 @@ FORMATS = {
 #: Words that announce a credential, and the value that follows them.
 CONTEXT = re.compile(
     r"""(?i:\b(?:pass(?:word|phrase|code|wd)?|pwd|secret|token|credentials?|auth|bearer|login|(?:api|access|private|secret)[\x20_-]?key))"""
-    r"""["']?\x20*(?:[:=]+>?|\bis\b|\x20)\x20*["'`]?([^\s"'`,;<>()]{6,200})""",
+    r"""["']?\x20*(?:[:=]+>?|\bis\b|\x20)\x20*["'`]?([^\s"'`,;<>()]{6,})""",
     re.ASCII,
 )
 #: Texts without any of these hold nothing to look at more closely.
