@@ -8,7 +8,21 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, language, mixing, private_data, secret_scan, sharding, similarity_join, toxicity, vector_duplicates, vector_search
+from tidemark.llm import (
+    bpe,
+    decontamination,
+    infilling,
+    language,
+    mixing,
+    private_data,
+    secret_scan,
+    sharding,
+    similarity_join,
+    source_divergence,
+    toxicity,
+    vector_duplicates,
+    vector_search,
+)
 from tidemark.llm.storage import read_table
 
 #: Rank file inside the tokenizer folder.
@@ -135,3 +149,39 @@ def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix with weights 3, 1, 2, ... and half as many words again takes from each document."""
     return mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+def _sha256(text: str | Column) -> Column:
+    return F.sha2((F.col(text) if isinstance(text, str) else text).cast("binary"), 256)
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for infilling: form, lengths, and digests of the new text and of the text restored from it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return infilling.fill_in_middle(docs).select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        F.col("fim_form").alias("form"),
+        "prefix_chars",
+        "middle_chars",
+        _sha256("fim_text").alias("output_sha256"),
+        _sha256(infilling.restored()).alias("restored_sha256"),
+    )
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in ten-word runs of the benchmark, and the items that they come from."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_benchmark_passages(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        _sha256(F.array_join("items", ",")).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def audit_source_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words typical of each source."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))

@@ -22,8 +22,8 @@ BYTE_VALUES[_IS_SPACE] = 0
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of about ``CHUNK_BYTES``: first row, bytes, offsets from 0.
+def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a text column into runs of about ``most`` bytes: first row, bytes, offsets from 0.
 
     Nulls count as empty texts. A longer text forms a run of its own.
     """
@@ -35,7 +35,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     start = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
         yield start, data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
         start = end
 
