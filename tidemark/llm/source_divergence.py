@@ -24,8 +24,9 @@ SLICE_TERMS = 2048
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[list(WHITE_SPACE)] = False
+_IS_SPACE, _IS_LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_IS_SPACE[list(WHITE_SPACE)] = True
+_IS_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 _COUNTS = "lang string, chunk string, block long, documents array<smallint>, occurrences map<string,int>"
 
 
@@ -76,10 +77,10 @@ def _share(count: str, total: str, smoothing: int) -> Column:
 def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     """Occurrences of every kept term per ``lang`` and ``source``: ``lang``, ``source``, ``term``, ``count``.
 
-    Texts are counted as chunks between white space. Every different chunk of the
-    whole corpus is split into its terms once, and hands them to its counts; a
-    chunk of letters alone is its own term. Documents in which a term occurs in
-    several chunks count once.
+    Texts are counted as chunks between white space, without the signs around
+    them. Every different chunk of the whole corpus is split into its terms once,
+    and hands them to its counts; a chunk of letters alone is its own term.
+    Documents in which a term occurs in several chunks count once.
     """
     counts = materialize(docs.select("text", "lang", "source").mapInArrow(_count_chunks, _COUNTS))
     is_term = F.col("chunk").rlike(f"^{TERM}$")
@@ -111,16 +112,13 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def block_counts(data: np.ndarray, offsets: np.ndarray, lang: pa.Array, source: pa.Array, block: int) -> pa.RecordBatch:
     """Documents and occurrences by source of every language's chunks in a run of texts, given as bytes and offsets."""
-    inside = _IS_WORD[data]
-    begins, ends = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    cuts = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
-    begins[cuts] = inside[cuts]
-    ends[:-1] &= ~inside[1:] | begins[1:]
-    starts = np.flatnonzero(begins)
-    lengths = np.flatnonzero(ends) + 1 - starts
-    bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(_LOWER[data[inside]])).dictionary_encode()
+    first, last = _chunk_bounds(data, offsets)
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[first] += 1
+    inside[last + 1] -= 1
+    letters = _LOWER[data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]]
+    bounds = np.concatenate([[0], np.cumsum(last + 1 - first)]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(letters)).dictionary_encode()
     langs, sources = lang.dictionary_encode(), source.dictionary_encode()
 
     # Number the documents source by source, so that sorting by number also sorts by source.
@@ -128,7 +126,7 @@ def block_counts(data: np.ndarray, offsets: np.ndarray, lang: pa.Array, source:
     order = np.argsort(source_codes, kind="stable")
     place = np.empty(size, np.int64)
     place[order] = np.arange(size)
-    document = np.repeat(np.arange(size), np.diff(np.searchsorted(starts, offsets)))
+    document = np.repeat(np.arange(size), np.diff(np.searchsorted(first, offsets)))
     entry = (_codes(langs)[document] * len(words.dictionary) + _codes(words)) * size + place[document]
     entry, times = np.unique(entry, return_counts=True)
     chunk, place = np.divmod(entry, max(1, size))
@@ -155,6 +153,15 @@ def block_counts(data: np.ndarray, offsets: np.ndarray, lang: pa.Array, source:
     )
 
 
+def _chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last letter of every chunk that has one; white space and text ends part chunks."""
+    breaks = _IS_SPACE[data]
+    breaks[offsets[1:-1][offsets[1:-1] < len(data)]] = True
+    letters = np.flatnonzero(_IS_LETTER[data])
+    is_first = np.diff(np.cumsum(breaks, dtype=np.int32)[letters], prepend=-1) != 0
+    return letters[is_first], letters[np.append(is_first[1:], True)[: len(letters)]]
+
+
 def _codes(values: pa.DictionaryArray) -> np.ndarray:
     return values.indices.to_numpy().astype(np.int64)
 
