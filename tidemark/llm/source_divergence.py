@@ -18,7 +18,7 @@ TERM = r"[^\x00-\x60\x7B-\x7F]+"
 #: Shares are whole numbers of this part.
 UNIT = 1_000_000_000
 #: Text bytes and documents that are counted together; documents have 16-bit places.
-BLOCK_BYTES, BLOCK_DOCUMENTS = 32_000_000, 2**15
+BLOCK_BYTES, BLOCK_DOCUMENTS = 16_000_000, 2**15
 #: Terms whose shares are compared in one go.
 SLICE_TERMS = 2048
 
