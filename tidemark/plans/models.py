@@ -43,7 +43,7 @@ Y = schema.RETURN
 
 # Boosted-tree settings: the hybrid's 1,000 slow trees and the stack's three boosters.
 BOOSTERS = {
-    "hybrid": Booster(trees=1000, rate=0.01, depth=5, row_share=0.8, column_share=0.5, l1=0.1),
+    "hybrid": Booster(trees=1000, rate=0.01, depth=5, row_share=0.8, column_share=0.5, l1=0.1, leaves=31),
     "stack_a": Booster(trees=500, rate=0.05, depth=6, column_share=0.8),
     "stack_b": Booster(trees=500, rate=0.05, depth=6),
     "stack_c": Booster(trees=500, rate=0.01, depth=6),
@@ -326,21 +326,15 @@ BOOSTER_SPACE = {"stepSize": ("log", 0.01, 0.15), "maxDepth": ("int", 4, 10), "l
 
 def tune_booster_settings(spark: SparkSession, base_dir: str, trials: int = 20, seed: int = 42,
                           frac: float = 0.99, trees: int = 50) -> DataFrame:
-    """Random search of booster rate, leaves and depth by error on a chronological holdout.
-
-    Leaves map to a depth cap: the tree depth is the smaller of the sampled
-    depth and log2(leaves).
-    """
+    """Random search of booster rate, leaves and depth by error on all rows of a chronological holdout."""
     table = folds.indexed(training(model_table(spark, base_dir)))
     table = table.withColumn("held", (folds.chronological_part(frac) == "holdout").cast("int"))
     table = table.select("series_id", "date_id", "held", *MODEL_FEATURES, Y).checkpoint()
     cands = _trials(trials, seed, BOOSTER_SPACE)
-    depths = [int(min(c["maxDepth"], max(1, math.floor(math.log2(c["leaves"]))))) for c in cands]
-    fits = [BoosterFit(Booster(trees, c["stepSize"], depth), seed, leave_out=(1,), measure_on=1)
-            for c, depth in zip(cands, depths, strict=True)]
+    fits = [BoosterFit(Booster(trees, c["stepSize"], c["maxDepth"], leaves=c["leaves"]), seed, leave_out=(1,), measure_on=1) for c in cands]
     errors = booster_errors(table, [MODEL_FEATURES] * trials, Y, fits, "held")
     found = spark.createDataFrame(
-        [(c["trial"], c["stepSize"], depth, c["leaves"], error) for c, depth, error in zip(cands, depths, errors, strict=True)],
+        [(c["trial"], c["stepSize"], c["maxDepth"], c["leaves"], error) for c, error in zip(cands, errors, strict=True)],
         "trial int, step_size double, max_depth int, leaves int, mse double",
     )
     best = F.row_number().over(Window.orderBy(F.col("mse").asc_nulls_last(), "trial")) == 1
@@ -349,7 +343,7 @@ def tune_booster_settings(spark: SparkSession, base_dir: str, trials: int = 20,
 
 WINDOW_SPACE = {
     "short": ("int", 3, 10), "mid": ("int", 15, 30), "long": ("int", 50, 80),
-    "stepSize": ("log", 0.005, 0.1), "maxDepth": ("int", 3, 7),
+    "stepSize": ("log", 0.005, 0.1), "maxDepth": ("int", 3, 7), "leaves": ("int", 15, 63), "l1": ("log", 0.01, 1.0),
     "subsample": ("uniform", 0.5, 0.9), "colsample": ("uniform", 0.4, 0.9),
 }
 
@@ -386,7 +380,7 @@ def tune_feature_windows(spark: SparkSession, base_dir: str, trials: int = 20, k
 
     fits, inputs = [], []
     for c in cands:
-        booster = Booster(trees, c["stepSize"], c["maxDepth"], c["subsample"], c["colsample"])
+        booster = Booster(trees, c["stepSize"], c["maxDepth"], c["subsample"], c["colsample"], c["l1"], leaves=c["leaves"])
         for fold in range(k):
             fits.append(BoosterFit(booster, seed, leave_out=tuple(range(fold, k)), measure_on=fold))
             inputs.append([*base, *sorted({f"vol_{c['short']}", f"vol_{c['mid']}", f"vol_{c['long']}",
@@ -398,10 +392,10 @@ def tune_feature_windows(spark: SparkSession, base_dir: str, trials: int = 20, k
     )
     per_trial = res.groupBy("trial").agg(F.avg("mse").alias("mean_fold_mse"))
     params = spark.createDataFrame(
-        [(c["trial"], c["short"], c["mid"], c["long"], c["stepSize"], c["maxDepth"], c["subsample"], c["colsample"])
-         for c in cands],
-        "trial int, short_window int, mid_window int, long_window int, step_size double, max_depth int, "
-        "subsample double, colsample double",
+        [(c["trial"], c["short"], c["mid"], c["long"], c["stepSize"], c["maxDepth"], c["leaves"], c["l1"],
+          c["subsample"], c["colsample"]) for c in cands],
+        "trial int, short_window int, mid_window int, long_window int, step_size double, max_depth int, leaves int, "
+        "l1 double, subsample double, colsample double",
     )
     out = params.join(per_trial, "trial", "left")
     w = Window.orderBy(F.col("mean_fold_mse").asc_nulls_last(), "trial")
