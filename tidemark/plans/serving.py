@@ -157,10 +157,38 @@ def union_history_serving(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def restrict_to_serving_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History rows whose (series_id, date_id) also occurs in the serving feed (semi join)."""
+    """History rows of the trading days that occur in the serving feed, for whichever series.
+
+    The calendar bounds the number of different days, so they are broadcast.
+    """
     h = history(spark, base_dir).select("series_id", "date_id", *schema.LABELS)
-    keys = read_table(spark, base_dir, "serving_feed").select("series_id", "date_id")
-    return h.join(keys, ["series_id", "date_id"], "left_semi")
+    days = read_table(spark, base_dir, "serving_feed").select("date_id").distinct()
+    return h.join(F.broadcast(days), "date_id", "left_semi").select("series_id", "date_id", *schema.LABELS)
+
+
+def extend_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The labelled history with the served days whose returns have become known.
+
+    A served day's labels arrive with the next served day of its series, as
+    lagged ones. Days that the history has stay as they are, so the job can run
+    again on its own output. Writes the extended history, and the served days
+    that still wait for their labels to a table of their own.
+    """
+    out = out_dir or output_dir(spark, "extend_history", base_dir)
+    known = history(spark, base_dir).select(*schema.HISTORY_COLUMNS)
+    markets = known.groupBy("series_id").agg(F.max_by("market", "date_id").alias("market"))
+    by_day = Window.partitionBy("series_id").orderBy("date_id")
+    brought = F.lead(F.struct("date_id", "arrived_at", *schema.LAGGED_LABELS)).over(by_day)
+    served = serving(spark, base_dir).withColumn("next", brought)
+    is_next = F.col("next.date_id") == F.col("date_id") + 1
+    labels = {name: F.when(is_next, F.col(f"next.{lagged}")) for name, lagged in zip(schema.LABELS, schema.LAGGED_LABELS, strict=True)}
+    served = served.withColumns(labels | {"loaded_at": F.when(is_next, F.col("next.arrived_at"))})
+    new = served.join(known.select("series_id", "date_id"), ["series_id", "date_id"], "left_anti").join(markets, "series_id", "left")
+    has_labels = F.col(schema.RETURN).isNotNull() & F.col(schema.RATE).isNotNull()
+    waiting = [name for name in schema.SERVING_COLUMNS if name in new.columns]
+    known.unionByName(new.where(has_labels).select(*schema.HISTORY_COLUMNS)).write.mode("overwrite").parquet(f"{out}/market_history.parquet")
+    new.where(~has_labels).select(*waiting).write.mode("overwrite").parquet(f"{out}/pending.parquet")
+    return spark.read.parquet(f"{out}/market_history.parquet")
 
 
 def volatility_target_positions(spark: SparkSession, base_dir: str, gain: float = 50.0,
