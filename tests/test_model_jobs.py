@@ -74,3 +74,11 @@ def test_preset_positions_equal_each_preset_served_alone(spark, data_root, serve
         alone = strategies.online_hybrid_strategy(spark, data, preset=name).toPandas()
         alone = alone.set_index(["series_id", "date_id"]).loc[every.index]
         np.testing.assert_allclose(every[f"position_{name}"].to_numpy(), alone["position"].to_numpy(), rtol=1e-12)
+
+
+def test_stack_without_a_complete_row_stays_neutral(spark, data_root, tmp_path):
+    for name in ("market_history", "serving_feed"):
+        rows = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        (rows.withColumn("E1", F.lit(None).cast("double")) if name == "market_history" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = strategies.stacked_rules_strategy(spark, str(tmp_path))
+    assert got.where("position = 1").count() == got.count() == serving(spark, str(tmp_path)).count()

@@ -9,10 +9,10 @@ from tidemark import schema
 from tidemark.functions.numeric import div
 from tidemark.functions.sizing import ratio_weight, regime_label, regime_weight, shock_weight
 from tidemark.operators.indicators import nonnull_zscore
-from tidemark.operators.online import OnlineModel, linear_forecasts
+from tidemark.operators.online import WARM_UP, OnlineModel, linear_forecasts
 from tidemark.operators.windows import rolling_mean
-from tidemark.plans.models import MODEL_FEATURES, Y, model_table
-from tidemark.sources.tables import series_window
+from tidemark.plans.models import MODEL_FEATURES, Y, timeline, training, with_indicators
+from tidemark.sources.tables import series_window, with_row_index
 
 #: The linear halves of the hybrid presets.
 LINEAR_MODELS = {
@@ -25,11 +25,30 @@ REGIME = ["regime", "persistence", "ratio_5_66", "shock_z", "w_regime", "w_ratio
 
 
 def hybrid_rows(spark: SparkSession, base_dir: str, feed_dir: str | None = None) -> DataFrame:
-    """History and served rows with all model inputs; ``feed_dir`` may hold the served rows elsewhere."""
-    table = model_table(spark, base_dir, feed_dir)
+    """History and served rows with all model inputs; ``feed_dir`` may hold the served rows elsewhere.
+
+    Indicators count an unknown return as 0; the column ``label`` keeps it unknown.
+    """
+    rows = timeline(spark, base_dir, feed_dir, in_sequence=True).withColumn("label", F.col(Y))
+    table = with_indicators(rows.na.fill(0.0, [Y, schema.RATE]))
     return table.withColumns({"mom_22": rolling_mean("x", 22), "served": F.col("source") == "serving"})
 
 
+def hybrid_training(rows: DataFrame) -> DataFrame:
+    """The history rows that the trees learn from: all but the first of each series, whose windows are not full."""
+    return training(with_row_index(rows).where((F.col("row_index") >= WARM_UP) & F.col("label").isNotNull()))
+
+
+def hybrid_linear_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts of the final hybrid's linear half for every served row.
+
+    The model is fitted on the rolling-scaled history of its series and takes one
+    step for every served day whose return has become known.
+    """
+    found = linear_forecasts(hybrid_rows(spark, base_dir), MODEL_FEATURES, "label", {"forecast": LINEAR_MODELS["rolling"]})
+    return found.select("series_id", "date_id", "forecast")
+
+
 def with_regimes(served: DataFrame) -> DataFrame:
     """Add regime, its persistence over the last 50 served rows, and the three blend weight schedules.
 
@@ -50,5 +69,5 @@ def with_regimes(served: DataFrame) -> DataFrame:
 
 def hybrid_state(rows: DataFrame, models: dict[str, OnlineModel]) -> DataFrame:
     """Served rows with regimes and one linear forecast per model, from saved :func:`hybrid_rows`."""
-    linear = linear_forecasts(rows, MODEL_FEATURES, Y, models)
+    linear = linear_forecasts(rows, MODEL_FEATURES, "label", models)
     return with_regimes(rows.where("served")).join(linear, list(schema.KEYS) + [schema.TIME])

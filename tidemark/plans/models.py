@@ -34,10 +34,11 @@ from pyspark.sql import functions as F
 from tidemark import schema
 from tidemark.operators import folds
 from tidemark.operators.boosting import Booster, BoosterFit, TreeModel, booster_errors, fit_boosters, forecast_column
+from tidemark.operators.online import WARM_UP
 from tidemark.plans.indicators import hybrid_features
 from tidemark.plans.serving import backfill_labels
 from tidemark.session import output_dir
-from tidemark.sources.tables import history, serving
+from tidemark.sources.tables import history, serving, with_row_index
 
 Y = schema.RETURN
 
@@ -60,22 +61,28 @@ INDICATORS = ("lag_fr_1", "lag_fr_2", "lag_fr_3", "lag_fr_5", "lag_fr_10", "lag_
               "lag_rf_1", "lag_rf_2", "lag_rf_3", "lag_rf_5", "lag_rf_10", "lag_rf_22",
               "mom_5", "vol_5", "vol_22", "vol_66", "ema_5", "ema_26", "cross_5_26", "macd",
               "rsi", "vol_ratio", "flash")
-MODEL_FEATURES = schema.FEATURE_COLUMNS + INDICATORS
+#: Every column but ids and labels.
+MODEL_FEATURES = schema.D_COLUMNS + schema.FEATURE_COLUMNS + INDICATORS
 
 
-def timeline(spark: SparkSession, base_dir: str, feed_dir: str | None = None) -> DataFrame:
+def timeline(spark: SparkSession, base_dir: str, feed_dir: str | None = None, in_sequence: bool = False) -> DataFrame:
     """History rows followed by served days, one row per (series, date), with a source tag.
 
     A served day's own labels come from the next served day's lagged labels, so
     the indicators of later rows can use them. History wins where both exist.
-    The serving feed is read from ``feed_dir`` if given.
+    The serving feed is read from ``feed_dir`` if given. ``in_sequence`` gives what
+    a model sees that is served row by row: only days after the history, each
+    labelled by the row that follows it, even if days between them are missing.
     """
     h = history(spark, base_dir).select(
-        "series_id", "date_id", *schema.FEATURE_COLUMNS, Y, schema.RATE
+        "series_id", "date_id", *schema.D_COLUMNS, *schema.FEATURE_COLUMNS, Y, schema.RATE
     ).withColumn("source", F.lit("history"))
     s_typed = serving(spark, feed_dir or base_dir)
-    labels = backfill_labels(s_typed)
-    s = s_typed.select("series_id", "date_id", *schema.FEATURE_COLUMNS).join(
+    if in_sequence:
+        ends = h.groupBy("series_id").agg(F.max("date_id").alias("last_day"))
+        s_typed = s_typed.join(ends, "series_id", "left").where(F.col("last_day").isNull() | (F.col("date_id") > F.col("last_day")))
+    labels = backfill_labels(s_typed, next_day_only=not in_sequence)
+    s = s_typed.select("series_id", "date_id", *schema.D_COLUMNS, *schema.FEATURE_COLUMNS).join(
         labels, ["series_id", "date_id"], "left"
     ).withColumn("source", F.lit("serving"))
     s = s.join(h.select("series_id", "date_id"), ["series_id", "date_id"], "left_anti")
@@ -84,9 +91,12 @@ def timeline(spark: SparkSession, base_dir: str, feed_dir: str | None = None) ->
 
 def model_table(spark: SparkSession, base_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Every timeline row with zero-filled raw features and the final hybrid indicators."""
-    t = timeline(spark, base_dir, feed_dir)
-    feats = hybrid_features(t, "final").na.fill(0.0, list(schema.FEATURE_COLUMNS))
-    return feats
+    return with_indicators(timeline(spark, base_dir, feed_dir))
+
+
+def with_indicators(rows: DataFrame) -> DataFrame:
+    """Timeline rows with zero-filled raw features and the final hybrid indicators."""
+    return hybrid_features(rows, "final").na.fill(0, [*schema.D_COLUMNS, *schema.FEATURE_COLUMNS])
 
 
 def saved_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -370,12 +380,14 @@ def tune_feature_windows(spark: SparkSession, base_dir: str, trials: int = 20, k
             if role != "long":
                 extra[f"mom_{n}"] = rolling_mean("x", n)
     t = t.withColumns(extra).where(F.col(Y).isNotNull())
-    t = folds.indexed(t.na.fill(0.0, [*schema.FEATURE_COLUMNS, "x", *extra])).withColumn("fold", folds.expanding_fold(k))
+    t = t.na.fill(0, [*schema.D_COLUMNS, *schema.FEATURE_COLUMNS, "x", *extra])
+    t = with_row_index(t).where(F.col("row_index") >= WARM_UP)
+    t = folds.indexed(t).withColumn("fold", folds.expanding_fold(k))
     t = t.withColumn("fold", F.coalesce("fold", F.lit(-1)))
     cols = [f"vol_{c[r]}" for c in cands for r in ("short", "mid", "long")]
     cols += [f"mom_{c[r]}" for c in cands for r in ("short", "mid")]
     cols = sorted(set(cols))
-    base = list(schema.FEATURE_COLUMNS) + ["x"]
+    base = [*schema.D_COLUMNS, *schema.FEATURE_COLUMNS, "x"]
     t = t.select("series_id", "date_id", "fold", Y, *base, *cols).checkpoint()
 
     fits, inputs = [], []

@@ -105,14 +105,15 @@ def serving_text_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def backfill_labels(s: DataFrame) -> DataFrame:
+def backfill_labels(s: DataFrame, next_day_only: bool = True) -> DataFrame:
     """A served day's own labels, read from the next day's lagged labels.
 
     The next row of the series in date order is the only candidate for day d+1,
-    so a lead over the series window replaces a self-join.
+    so a lead over the series window replaces a self-join. Without
+    ``next_day_only`` the next row counts whatever its day.
     """
     w = Window.partitionBy("series_id").orderBy("date_id")
-    is_next = F.lead("date_id").over(w) == F.col("date_id") + 1
+    is_next = (F.lead("date_id").over(w) == F.col("date_id") + 1) if next_day_only else F.lit(True)
     return s.select(
         "series_id",
         "date_id",

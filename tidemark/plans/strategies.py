@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark import schema
 from tidemark.functions.numeric import bound_position, clip
 from tidemark.functions.sizing import (
+    RULE_WEIGHTS,
     crash_guard,
     linear_signal,
     ratio_weight,
@@ -26,9 +27,9 @@ from tidemark.functions.sizing import (
 from tidemark.operators import folds
 from tidemark.operators.boosting import Booster, TreeModel, forecast_column
 from tidemark.operators.linear import expanding_penalty_search, gram_table
-from tidemark.plans.forecasts import best_thresholds, best_weights, threshold_rules
+from tidemark.plans.forecasts import UNTUNED_THRESHOLDS, best_thresholds, best_weights, threshold_rules
 from tidemark.plans.history import derived_columns
-from tidemark.plans.hybrid import LINEAR_MODELS, hybrid_rows, hybrid_state
+from tidemark.plans.hybrid import LINEAR_MODELS, hybrid_rows, hybrid_state, hybrid_training
 from tidemark.plans.linear import penalty_grid
 from tidemark.plans.models import (
     BOOSTERS,
@@ -38,7 +39,6 @@ from tidemark.plans.models import (
     fit_stack,
     model_table,
     stack_forecast,
-    training,
 )
 from tidemark.plans.preparation import ewm_fill_columns
 from tidemark.sources.tables import history, serving
@@ -182,7 +182,7 @@ def online_hybrid_strategy(spark: SparkSession, base_dir: str, preset: str = "fi
     rows = hybrid_rows(spark, base_dir).checkpoint()
     linear = HYBRID_PRESETS[preset]["linear"]
     state = hybrid_state(rows, {linear: LINEAR_MODELS[linear]})
-    return preset_positions(state, fit_boosted(training(rows), booster), preset)
+    return preset_positions(state, fit_boosted(hybrid_training(rows), booster), preset)
 
 
 def preset_positions(state: DataFrame, trees: TreeModel, preset: str) -> DataFrame:
@@ -200,7 +200,7 @@ def hybrid_preset_positions(spark: SparkSession, base_dir: str, presets=tuple(HY
     """Positions of every hybrid preset per served row, from one tree fit and one pass over the series."""
     rows = hybrid_rows(spark, base_dir).checkpoint()
     state = hybrid_state(rows, LINEAR_MODELS)
-    state = state.withColumn("tree_forecast", forecast_column(state, fit_boosted(training(rows), booster), MODEL_FEATURES))
+    state = state.withColumn("tree_forecast", forecast_column(state, fit_boosted(hybrid_training(rows), booster), MODEL_FEATURES))
     return state.select(
         "series_id", "date_id", *LINEAR_MODELS, "tree_forecast",
         *[_preset_columns(name)[2].alias(f"position_{name}") for name in presets],
@@ -243,7 +243,9 @@ def stacked_rules_strategy(spark: SparkSession, base_dir: str, k: int = 3, holdo
     and a least-squares meta model on their forecasts; the last 1 % of each
     series is held out to tune the threshold rules and the six rule weights by
     error against realised returns; the bases are refitted on all training rows
-    and the tuned blend sizes every served row.
+    and the tuned blend sizes every served row. Without a complete row there is
+    nothing to learn, and every position is the neutral 1; without held-out rows
+    the rules keep their usual levels and weights.
     """
     feats = list(STACK_FEATURES)
     cols = [*schema.D_COLUMNS, *schema.FEATURE_COLUMNS, *schema.LABELS]
@@ -254,14 +256,17 @@ def stacked_rules_strategy(spark: SparkSession, base_dir: str, k: int = 3, holdo
     rows = folds.indexed(h.where(complete).select("series_id", "date_id", *feats, schema.RETURN))
     rows = rows.withColumn("part", folds.chronological_part(holdout)).withColumn("block", folds.contiguous_block(k))
     rows = rows.select("series_id", "date_id", "part", "block", *feats, F.col(schema.RETURN).alias("y")).checkpoint()
+    if rows.where(F.col("part") == "train").isEmpty():
+        neutral = serving(spark, base_dir).select("series_id", "date_id", F.lit(None).cast("double").alias("f"))
+        return neutral.withColumns({"threshold_position": F.lit(1.0), "position": F.lit(1.0)})
     bases, meta, _ = fit_stack(
         rows.where(F.col("part") == "train"), feats, "y", k, boosters or {name: BOOSTERS[name] for name in STACK})
     held = rows.where(F.col("part") == "holdout")
     hold = held.select(stack_forecast(held, bases, meta, feats).alias("f"), F.col("y").alias("r")).checkpoint()
     # The winners return to the driver as plain parameters; the weights are tuned on the tuned rules.
-    levels = best_thresholds(hold, trials, seed).first()
+    levels = best_thresholds(hold, trials, seed).first() or dict(zip(("level_4", "level_5", "tau"), UNTUNED_THRESHOLDS, strict=True))
     six = _tuned_rules(levels)
-    weights = best_weights(hold, six, trials, seed).first()
+    weights = best_weights(hold, six, trials, seed).first() or {f"w{place}": weight for place, weight in enumerate(RULE_WEIGHTS, 1)}
 
     served = model_table(spark, base_dir).where(F.col("source") == "serving")
     fs = served.select("series_id", "date_id", stack_forecast(served, bases, meta, feats).alias("f"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.online import linear_forecasts
-from tidemark.plans.hybrid import LINEAR_MODELS, REGIME, hybrid_rows, hybrid_state, with_regimes
-from tidemark.plans.models import MODEL_FEATURES, Y, fit_boosted, training
+from tidemark.plans.hybrid import LINEAR_MODELS, REGIME, hybrid_rows, hybrid_state, hybrid_training, with_regimes
+from tidemark.plans.models import MODEL_FEATURES, fit_boosted
 from tidemark.plans.strategies import preset_positions
 from tidemark.sources.tables import history, series_window
 from tidemark.streaming.runner import job_dirs, read_batches, run_until_caught_up, table_stream, write_batch
@@ -77,9 +77,9 @@ def stream_online_hybrid(spark: SparkSession, base_dir: str, max_files: int | No
     history when a run starts; the linear model then learns from every served day.
     """
     past = hybrid_rows(spark, base_dir).where("not served").checkpoint()
-    trees = fit_boosted(training(past))
+    trees = fit_boosted(hybrid_training(past))
     models = {"rolling": LINEAR_MODELS["rolling"]}
-    seeds = linear_forecasts(past, MODEL_FEATURES, Y, models, only_fit=True).checkpoint()
+    seeds = linear_forecasts(past, MODEL_FEATURES, "label", models, only_fit=True).checkpoint()
 
     def build(rows: DataFrame) -> DataFrame:
         state = hybrid_state(rows.join(seeds, "series_id", "left").checkpoint(), models)
