@@ -12,7 +12,7 @@ from tidemark.operators.indicators import nonnull_zscore
 from tidemark.operators.online import WARM_UP, OnlineModel, linear_forecasts
 from tidemark.operators.windows import rolling_mean
 from tidemark.plans.models import MODEL_FEATURES, Y, timeline, training, with_indicators
-from tidemark.sources.tables import series_window, with_row_index
+from tidemark.sources.tables import history, series_window, with_row_index
 
 #: The linear halves of the hybrid presets.
 LINEAR_MODELS = {
@@ -29,8 +29,17 @@ def hybrid_rows(spark: SparkSession, base_dir: str, feed_dir: str | None = None)
 
     Indicators count an unknown return as 0; the column ``label`` keeps it unknown.
     """
-    rows = timeline(spark, base_dir, feed_dir, in_sequence=True).withColumn("label", F.col(Y))
-    table = with_indicators(rows.na.fill(0.0, [Y, schema.RATE]))
+    return _with_inputs(timeline(spark, base_dir, feed_dir, in_sequence=True))
+
+
+def history_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history alone, with the columns of :func:`hybrid_rows`."""
+    rows = history(spark, base_dir).select("series_id", "date_id", *schema.D_COLUMNS, *schema.FEATURE_COLUMNS, Y, schema.RATE)
+    return _with_inputs(rows.withColumn("source", F.lit("history")))
+
+
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    table = with_indicators(rows.withColumn("label", F.col(Y)).na.fill(0.0, [Y, schema.RATE]))
     return table.withColumns({"mom_22": rolling_mean("x", 22), "served": F.col("source") == "serving"})
 
 

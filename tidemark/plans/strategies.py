@@ -185,13 +185,13 @@ def online_hybrid_strategy(spark: SparkSession, base_dir: str, preset: str = "fi
     return preset_positions(state, fit_boosted(hybrid_training(rows), booster), preset)
 
 
-def preset_positions(state: DataFrame, trees: TreeModel, preset: str) -> DataFrame:
-    """Forecasts, blend weight and bounded position of one preset for served rows with their state."""
+def preset_positions(state: DataFrame, trees: TreeModel, preset: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Forecasts, blend weight and bounded position of one preset for served rows with their state, and columns to keep."""
     state = state.withColumn("tree_forecast", forecast_column(state, trees, MODEL_FEATURES))
     w, blend, position = _preset_columns(preset)
     return state.select(
         "series_id", "date_id", F.col(HYBRID_PRESETS[preset]["linear"]).alias("linear_forecast"), "tree_forecast",
-        w.alias("w_linear"), blend.alias("forecast"), position.alias("position"),
+        w.alias("w_linear"), blend.alias("forecast"), position.alias("position"), *keep,
     )
 
 
