@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import materialize
+from tidemark.llm.storage import from_files, materialize, row_key
 
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,16 +44,7 @@ def source_targets(
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    source: str = "source",
-    text: str = "text",
-    key: str = "doc_id",
-    weights: tuple[float, ...] = (3, 1, 2),
-    budget_share: float = 1.5,
-    max_repeats: int = 2,
-    seed: int = 0,
-) -> DataFrame:
+def mix_sources(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """Plan how often each document goes into a mix with the given source weights.
 
     Every source sends its documents in a fixed shuffled order, again and again
@@ -68,11 +59,29 @@ def mix_sources(
     ``source`` and ``source_size``, ``target``, ``finish_times`` (one per time
     the document is taken) and ``taken`` (words taken, repeats counted). Rows
     without words are taken as often as the words around them. Equal rows count
-    each for itself. The shuffle depends only on ``seed``, key and size.
+    each for itself. The shuffle depends only on ``seed``, key and size. The other
+    options are those of :func:`source_targets`, and the columns ``source`` and ``text``.
     """
+    names = ("source", "size", "source_size", "target", "finish_times", "taken")
+    return _plan(docs, key, F.lit(None), **options).select(F.col("key").alias(key), *names)
+
+
+def _plan(
+    docs: DataFrame,
+    key: str,
+    own: Column,
+    source: str = "source",
+    text: str = "text",
+    weights: tuple[float, ...] = (3, 1, 2),
+    budget_share: float = 1.5,
+    max_repeats: int = 2,
+    seed: int = 0,
+) -> DataFrame:
+    """The plan of :func:`mix_sources` with ``key``, and ``own`` to find each row again."""
     docs = materialize(
         docs.select(
             F.col(key).alias("key"),
+            own.alias("own"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ).withColumn("shuffle", F.xxhash64(F.lit(seed), "key", "size"))
@@ -93,15 +102,12 @@ def mix_sources(
     sent = (
         docs.alias("s")
         .join(slices.alias("p"), same_source("p") & (F.col("s.slice") == F.col("p.slice")))
-        .select("key", "s.source", "size", "source_size", "target", (F.col("before") + F.sum("size").over(in_slice)).alias("sent"))
+        .select("key", "own", "s.source", "size", "source_size", "target", (F.col("before") + F.sum("size").over(in_slice)).alias("sent"))
     )
     turns = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda turn: turn * F.col("source_size") + F.col("sent"))
     taken = F.filter(turns, lambda end: end - F.col("size") / 2 <= F.col("target"))
-    return (
-        sent.withColumn("finish_times", F.transform(taken, lambda end: _ratio(end, F.col("target"))))
-        .withColumn("taken", F.size("finish_times") * F.col("size"))
-        .select(F.col("key").alias(key), "source", "size", "source_size", "target", "finish_times", "taken")
-    )
+    finish_times = F.transform(taken, lambda end: _ratio(end, F.col("target")))
+    return sent.withColumn("finish_times", finish_times).withColumn("taken", F.size("finish_times") * F.col("size"))
 
 
 def _ratio(words: Column, target: Column) -> Column:
@@ -112,14 +118,14 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFram
     """The mix itself: the documents, repeats included, sorted by virtual finish time.
 
     Takes the options of :func:`mix_sources` and keeps the columns of ``docs``.
-    Rows with an equal key go in equally often.
+    Every row follows its own plan, whatever its key.
     """
-    plan = mix_sources(docs, key=key, **options)
-    times = plan.groupBy(F.col(key).alias("same_key")).agg(F.first("finish_times").alias("times"))
+    docs = from_files(docs)
+    plan = _plan(docs, key, row_key(), **options).select("own", F.explode("finish_times").alias("time"))
     return (
-        docs.select(F.struct("*").alias("row"))
-        .join(times, F.col("row")[key].eqNullSafe(F.col("same_key")))
-        .select("row", F.explode("times").alias("time"))
+        docs.select(F.struct(*docs.columns).alias("row"), row_key().alias("own"))
+        .join(plan, "own")
+        .select("row", "time")
         .repartitionByRange("time")
         .sortWithinPartitions("time")
         .select("row.*")

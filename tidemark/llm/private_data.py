@@ -34,7 +34,7 @@ SPANS = "array<struct<kind:string,start:int,end:int,match:string,before:string,a
 FOUND = "array<struct<kind:string,start:int,end:int,match:string>>"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Texts without any of these hold no candidate of any kind.
-TRIGGER = r"@|[\[(](?:at|AT)[\])]|[0-9][\x20()./,:_-]{0,3}[0-9]"
+TRIGGER = r"@|[\[(](?:at|AT)[\])]|\+[0-9]|[0-9][\x20()./,:_-]{0,3}[0-9]"
 _STEP = 256
 
 

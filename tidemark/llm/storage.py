@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_dir, table_path
 
@@ -32,3 +34,17 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def from_files(df: DataFrame) -> DataFrame:
+    """The table itself if it is read straight from files, otherwise a written copy of it."""
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return materialize(df)
+    return df
+
+
+def row_key() -> Column:
+    """A key that tells apart all rows of a table read :func:`from_files`, the same on every read."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
