@@ -12,29 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, mixing, private_data, queries, similarity_join, toxicity
-from tidemark.llm.storage import materialize, read_table
+from tidemark.llm.storage import from_files, materialize, read_table, row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose toxicity is below 0.3; texts without words are clean.
-
-    Adds a number of its own to every row, ``row``, for the next stage.
-    """
-    scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir))
-    return scored.where("toxicity < 0.3").select(*docs.columns, F.monotonically_increasing_id().alias("row"))
+    """Keep the documents whose toxicity is below 0.3; texts without words are clean."""
+    names = docs.columns
+    numbered = docs.toDF(*(str(place) for place in range(len(names))))  # apart from what the operator adds
+    scored = toxicity.score_toxicity(numbered, queries.toxicity_model(spark, sf_dir), text=str(names.index("text")))
+    return scored.where("toxicity < 0.3").select(numbered.columns).toDF(*names)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of similar texts.
 
     Texts are similar if their sets of five-word shingles are at least 80%
-    alike. Rows are told apart by ``row``, which must be written with them, so
-    ids may repeat or be null; a row without an id stays only if its group has none.
+    alike. Ids may repeat or be null; a row without an id stays only if its
+    group has none.
     """
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    groups = similarity_join.similar_groups(docs.withColumn("place", place), key="place", width=5, percent=80)
-    first = groups.where("place = component_id").select("place.row")
-    return docs.join(first, "row", "left_semi").drop("row")
+    docs = from_files(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key().alias("own"))
+    groups = similarity_join.similar_groups(docs.select("text", place.alias("place")), key="place", width=5, percent=80)
+    first = groups.where("place = component_id").select("place.own")
+    return docs.select(F.struct(*docs.columns).alias("row"), row_key().alias("own")).join(first, "own", "left_semi").select("row.*")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
