@@ -63,13 +63,13 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     options are those of :func:`source_targets`, and the columns ``source`` and ``text``.
     """
     names = ("source", "size", "source_size", "target", "finish_times", "taken")
-    return _plan(docs, key, F.lit(None), **options).select(F.col("key").alias(key), *names)
+    return _plan(docs, key, **options).select(F.col("key").alias(key), *names)
 
 
 def _plan(
     docs: DataFrame,
     key: str,
-    own: Column,
+    own: Column | None = None,
     source: str = "source",
     text: str = "text",
     weights: tuple[float, ...] = (3, 1, 2),
@@ -77,11 +77,12 @@ def _plan(
     max_repeats: int = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """The plan of :func:`mix_sources` with ``key``, and ``own`` to find each row again."""
+    """The plan of :func:`mix_sources` by ``key``, with the column ``own`` to find each row again if it is given."""
+    kept = [] if own is None else ["own"]
     docs = materialize(
         docs.select(
             F.col(key).alias("key"),
-            own.alias("own"),
+            *([] if own is None else [own.alias("own")]),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ).withColumn("shuffle", F.xxhash64(F.lit(seed), "key", "size"))
@@ -102,7 +103,7 @@ def _plan(
     sent = (
         docs.alias("s")
         .join(slices.alias("p"), same_source("p") & (F.col("s.slice") == F.col("p.slice")))
-        .select("key", "own", "s.source", "size", "source_size", "target", (F.col("before") + F.sum("size").over(in_slice)).alias("sent"))
+        .select("key", *kept, "s.source", "size", "source_size", "target", (F.col("before") + F.sum("size").over(in_slice)).alias("sent"))
     )
     turns = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda turn: turn * F.col("source_size") + F.col("sent"))
     taken = F.filter(turns, lambda end: end - F.col("size") / 2 <= F.col("target"))
