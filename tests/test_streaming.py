@@ -57,7 +57,7 @@ def test_feature_state_equals_batch_over_split_feed(spark, data):
     split_table(spark, data, work, "serving_feed", ["arrival_id"], 3)
     streamed = stream_feature_state(spark, work, max_files=1).toPandas()
     batch_tl = timeline(spark, data)
-    batch = hybrid_features(batch_tl, "final").where(F.col("source") == "serving")
+    batch = hybrid_features(batch_tl).where(F.col("source") == "serving")
     expected = batch.select("series_id", "date_id", *FEATURES).toPandas()
     problem = same_rows(streamed, expected, rel=1e-9, abs_=1e-12)
     assert problem is None, problem

@@ -195,15 +195,16 @@ def rsi(x, n: int = 14, keys=schema.KEYS, t=schema.TIME) -> Column:
 
 
 def bollinger(df: DataFrame, x: str, n: int = 20, k: float = 2.0,
-              keys=schema.KEYS, t=schema.TIME) -> DataFrame:
-    """Bollinger band width and position of x within the band."""
+              keys=schema.KEYS, t=schema.TIME, bands: bool = False) -> DataFrame:
+    """Bollinger band width and position of x within the band; ``bands`` adds its two edges."""
     m = rolling_mean(x, n, keys=keys, t=t)
     sd = rolling_std(x, n, keys=keys, t=t)
     df = df.withColumns({"_bb_m": m, "_bb_sd": sd})
     up = F.col("_bb_m") + F.lit(k) * F.col("_bb_sd")
     lo = F.col("_bb_m") - F.lit(k) * F.col("_bb_sd")
+    edges = {"bb_upper": up, "bb_lower": lo} if bands else {}
     return df.withColumns(
-        {
+        edges | {
             "bb_width": div(up - lo, F.col("_bb_m") + F.lit(1e-10)),
             "bb_pos": div(F.col(x) - lo, up - lo + F.lit(1e-10)),
         }

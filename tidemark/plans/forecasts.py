@@ -30,6 +30,8 @@ from tidemark.plans.serving import backfill_labels
 from tidemark.session import output_dir
 from tidemark.sources.tables import family_forecast, forecasts, serving
 
+#: Levels of the bank's tail quantiles, in percent.
+TAIL_PERCENTS = range(1, 21)
 # Weights of the three model families in the tail-risk position.
 FAMILY_WEIGHTS = {"alpha": 0.234, "beta": 0.6, "gamma": 0.166}
 

@@ -168,85 +168,71 @@ def regime_distribution(spark: SparkSession, base_dir: str, last: int = 100, ski
     )
 
 
-# Feature presets of the hybrid strategies: lags of the two labels, volatility
-# and momentum windows, and the extra indicator blocks each one adds.
-HYBRID_PRESETS = {
-    "gen3": {"lags": (1, 2, 3, 5, 10), "vols": (5, 22), "moms": (5, 22), "extra": ("zscore",)},
-    "gen4": {
-        "lags": (1, 2, 3, 5, 10, 22), "vols": (5, 10, 22, 66), "moms": (5, 10, 22),
-        "extra": ("zscore", "vol_flag", "ema", "macd", "rsi", "bollinger", "rate", "stress", "kdj"),
-    },
-    "lean": {"lags": (1, 2, 3, 5, 10), "vols": (5, 22), "moms": (5, 22), "extra": ("ema", "macd", "rsi", "flash")},
-    "final": {
-        "lags": (1, 2, 3, 5, 10, 22), "vols": (5, 22, 66), "moms": (5,),
-        "extra": ("ema", "macd", "rsi", "ratios"),
-    },
-}
-
-
-def hybrid_features(h: DataFrame, preset: str = "final", keys=schema.KEYS) -> DataFrame:
-    """One of the hybrid feature sets, then zero fill of every added column.
+def hybrid_features(h: DataFrame, keys=schema.KEYS) -> DataFrame:
+    """The hybrid's feature set, then zero fill of every added column.
 
     ``h`` must hold series_id, date_id and both labels. The label lags are the
     model inputs; the labels themselves stay for training.
     """
-    spec = HYBRID_PRESETS[preset]
-    base_cols = set(h.columns)
-    names = {schema.RETURN: "fr", schema.RATE: "rf"}
-    df = add_lags(h, lags=spec["lags"], names=names, keys=keys)
-    df = ind.with_lagged_return(df, keys=keys)
-    df = ind.return_stats(df, moms=spec["moms"], vols=spec["vols"], keys=keys)
-    extra = spec["extra"]
-    if "zscore" in extra and "zscore_22" not in df.columns:
-        df = df.withColumn("zscore_22", div(F.col(ind.X) - F.col("mom_22"), F.col("vol_22") + F.lit(1e-8)))
-    if "vol_flag" in extra:
-        df = df.withColumn("vol_rising", (F.col("vol_22") > F.col("vol_66")).cast("int"))
-    if "ema" in extra:
-        spans = (5, 26) if preset == "final" else (12, 26) if preset == "lean" else (5, 12, 26)
-        if "macd" in extra:
-            spans = tuple(sorted(set(spans) | {12, 26}))
-        df = ind.ema_set(df, spans=spans, keys=keys)
-        drop = [c for c in ("cross_12_26", "macd_signal", "macd_hist") if preset != "gen4" and c in df.columns]
-        df = df.drop(*drop)
-    if "rsi" in extra:
-        df = ind.rsi_set(df, keys=keys)
-        if preset != "gen4":
-            df = df.drop("rsi_high", "rsi_low")
-        else:
-            df = df.withColumns({"rsi_high": F.col("rsi_high").cast("int"), "rsi_low": F.col("rsi_low").cast("int")})
-    if "bollinger" in extra:
-        df = bollinger(df, ind.X, 20, 2.0, keys=keys)
-    if "rate" in extra:
-        df = ind.rate_trend(df, keys=keys).withColumn("rate_rising", F.col("rate_rising").cast("int"))
-    if "stress" in extra:
-        df = df.withColumns(
-            {
-                "stress": div(F.col("vol_22"), F.col("vol_66")) * (F.lit(1.0) - F.lit(10.0) * F.col("mom_22")),
-                "trend_strength": div(F.abs(F.col("mom_22")), F.col("vol_22") + F.lit(1e-8)),
-            }
-        )
-    if "kdj" in extra:
-        # Returns carry no high/low bars, so the stochastic lines sit at their midpoint.
-        df = df.withColumns({"k": F.lit(50.0), "d": F.lit(50.0), "j": F.lit(50.0)})
-    if "ratios" in extra:
-        df = df.withColumns(
-            {
-                "vol_ratio": div(F.col("vol_22"), F.col("vol_66") + F.lit(1e-8)),
-                "flash": div(F.col("vol_5"), F.col("vol_22") + F.lit(1e-8)),
-            }
-        )
-    if "flash" in extra:
-        df = df.withColumn("vol_ratio", div(F.col("vol_5"), F.col("vol_22") + F.lit(1e-8)))
-    added = [c for c in df.columns if c not in base_cols]
-    return df.na.fill(0.0, added)
-
-
-def hybrid_feature_table(spark: SparkSession, base_dir: str, preset: str = "final") -> DataFrame:
+    df = add_lags(h, lags=(1, 2, 3, 5, 10, 22), names={schema.RETURN: "fr", schema.RATE: "rf"}, keys=keys)
+    df = ind.return_stats(ind.with_lagged_return(df, keys=keys), moms=(5,), vols=(5, 22, 66), keys=keys)
+    df = ind.ema_set(df, keys=keys).drop("cross_12_26", "macd_signal", "macd_hist")
+    df = ind.rsi_set(df, keys=keys).drop("rsi_high", "rsi_low")
+    df = df.withColumns(
+        {
+            "vol_ratio": div(F.col("vol_22"), F.col("vol_66") + F.lit(1e-8)),
+            "flash": div(F.col("vol_5"), F.col("vol_22") + F.lit(1e-8)),
+        }
+    )
+    return df.na.fill(0.0, [c for c in df.columns if c not in h.columns])
+
+
+def hybrid_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The final hybrid's feature table: label lags, volatilities, momentum, EMA cross,
     RSI, MACD and volatility ratios per history row, zero-filled."""
     h = _h(spark, base_dir, schema.RETURN, schema.RATE)
-    out = hybrid_features(h, preset)
-    return out.drop(schema.RETURN, schema.RATE)
+    return hybrid_features(h).drop(schema.RETURN, schema.RATE)
+
+
+# Columns of the three earlier hybrids' feature tables. gen4 has every column but vol_ratio.
+GEN3_FEATURES = (
+    *(f"lag_{label}_{k}" for label in "rf" for k in (1, 2, 3, 5, 10)), "vol_5", "vol_22", "mom_5", "mom_22", "zscore_22",
+)
+LEAN_FEATURES = (*GEN3_FEATURES[:-1], "ema_12", "ema_26", "macd", "rsi", "vol_ratio")
+PRESET_COLUMNS = (
+    *(f"lag_{label}_{k}" for label in "rf" for k in (1, 2, 3, 5, 10, 22)),
+    "vol_5", "vol_10", "vol_22", "vol_66", "vol_regime", "mom_5", "mom_10", "mom_22", "zscore_22",
+    "ema_5", "ema_12", "ema_26", "cross_5_12", "cross_12_26", "macd", "macd_signal", "macd_hist",
+    "rsi", "rsi_high", "rsi_low", "bb_upper", "bb_lower", "bb_width", "bb_pos", "kdj_k", "kdj_d", "kdj_j",
+    "rf_diff", "rf_mom_5", "rf_mom_22", "rate_rising", "stress_index", "trend_strength", "vol_ratio",
+)
+EARLIER_PRESETS = {"gen3": GEN3_FEATURES, "gen4": PRESET_COLUMNS[:-1], "lean": LEAN_FEATURES}
+
+
+def hybrid_feature_presets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature tables of the three earlier hybrids, one row per preset and history row.
+
+    All presets share one pass over the history. A column outside a row's preset
+    is null; inside it, warm-up rows and other missing values are 0. Returns carry
+    no high and low bars, so the stochastic lines sit at their midpoint of 50.
+    """
+    h = _h(spark, base_dir, schema.RETURN, schema.RATE).na.fill(0.0)
+    h = add_lags(h, names={schema.RETURN: "r", schema.RATE: "f"})
+    h = ind.volatility_ratios(ind.return_stats(ind.with_lagged_return(h)))
+    h = h.withColumns({
+        "vol_regime": F.col("vol_rising"), "stress_index": F.col("stress"), "vol_ratio": F.col("flash"),
+        **{f"kdj_{line}": F.lit(50.0) for line in "kdj"},
+    })
+    h = ind.rate_trend(bollinger(ind.rsi_set(ind.ema_set(h)), ind.X, bands=True))
+    kinds = dict(h.dtypes)
+    h = h.withColumn("preset", F.explode(F.array(*map(F.lit, EARLIER_PRESETS))))
+
+    def filled(name: str):
+        value = F.col(name).cast("int") if kinds[name] == "boolean" else F.col(name)
+        users = [preset for preset, columns in EARLIER_PRESETS.items() if name in columns]
+        return F.when(F.col("preset").isin(users), F.coalesce(value, F.lit(0))).alias(name)
+
+    return h.select("preset", "series_id", "date_id", *map(filled, PRESET_COLUMNS))
 
 
 def blend_weight_schedules(spark: SparkSession, base_dir: str) -> DataFrame:

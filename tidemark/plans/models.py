@@ -96,7 +96,7 @@ def model_table(spark: SparkSession, base_dir: str, feed_dir: str | None = None)
 
 def with_indicators(rows: DataFrame) -> DataFrame:
     """Timeline rows with zero-filled raw features and the final hybrid indicators."""
-    return hybrid_features(rows, "final").na.fill(0, [*schema.D_COLUMNS, *schema.FEATURE_COLUMNS])
+    return hybrid_features(rows).na.fill(0, [*schema.D_COLUMNS, *schema.FEATURE_COLUMNS])
 
 
 def saved_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
