@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.lasso_path import lasso_path
+
 
 def _pairs(k: int):
     return [(i, j) for i in range(k) for j in range(i, k)]
@@ -100,35 +102,25 @@ def ridge_solution(m: np.ndarray, rhs: np.ndarray, alpha: float):
     return inv @ rhs, inv
 
 
-def lasso_solution(m: np.ndarray, rhs: np.ndarray, alpha: float, tol: float = 1e-14,
-                   max_iter: int = 100_000):
-    """min SSE / 2n + alpha |w|_1 with an unpenalised intercept, by coordinate descent.
+def lasso_solutions(m: np.ndarray, rhs: np.ndarray, alphas: Sequence[float]) -> list[np.ndarray | None]:
+    """min SSE / 2n + alpha |w|_1 with an unpenalised intercept, at every alpha.
 
-    Works on the centred Gram matrix, so each sweep costs O(k^2) whatever the
-    number of rows.
+    Works on the centred Gram matrix, so the cost does not depend on the number
+    of rows.
     """
     n = m[0, 0]
     if n <= 0:
-        return None
+        return [None] * len(alphas)
     mean_x = m[0, 1:] / n
     mean_y = rhs[0] / n
-    g = m[1:, 1:] / n - np.outer(mean_x, mean_x)
-    c = rhs[1:] / n - mean_x * mean_y
-    k = len(c)
-    w = np.zeros(k)
-    for _ in range(max_iter):
-        delta = 0.0
-        for j in range(k):
-            if g[j, j] <= 0:
-                continue
-            rho = c[j] - g[j] @ w + g[j, j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / g[j, j]
-            delta = max(delta, abs(new - w[j]))
-            w[j] = new
-        if delta < tol:
-            break
-    b = mean_y - mean_x @ w
-    return np.concatenate([[b], w])
+    gram = m[1:, 1:] / n - np.outer(mean_x, mean_x)
+    found = lasso_path(gram, rhs[1:] / n - mean_x * mean_y, alphas)
+    return [np.concatenate([[mean_y - mean_x @ w], w]) for w in found]
+
+
+def lasso_solution(m: np.ndarray, rhs: np.ndarray, alpha: float) -> np.ndarray | None:
+    """:func:`lasso_solutions` at one alpha."""
+    return lasso_solutions(m, rhs, [alpha])[0]
 
 
 def sse(row, theta: np.ndarray, k: int) -> float:
@@ -162,9 +154,10 @@ def solve_groups(grams: DataFrame, keys: Sequence[str], k: int, alphas: Sequence
                 if row["g_n"] < min_rows:
                     continue
                 m, rhs = system(row, k)
-                for a in alphas:
+                lassos = lasso_solutions(m, rhs, alphas) if kind == "lasso" else ()
+                for place, a in enumerate(alphas):
                     if kind == "lasso":
-                        theta = lasso_solution(m, rhs, a)
+                        theta = lassos[place]
                     elif kind == "ols" and not full_rank(m):
                         theta = None
                     else:
@@ -253,9 +246,10 @@ def expanding_penalty_search(rows: DataFrame, keys: Sequence[str], features: Seq
                 tr = {c: row[f"t_{c}"] for c in gcols}
                 te = {c: row[c] for c in gcols}
                 mtr, rhs = system(tr, nf)
-                for a in alphas:
+                lassos = lasso_solutions(mtr, rhs, alphas) if kind == "lasso" else ()
+                for place, a in enumerate(alphas):
                     if kind == "lasso":
-                        theta = lasso_solution(mtr, rhs, a)
+                        theta = lassos[place]
                     else:
                         sol = ridge_solution(mtr, rhs, a)
                         theta = None if sol is None else sol[0]

@@ -67,6 +67,42 @@ def turnover_terms(rows: DataFrame) -> DataFrame:
     )
 
 
+def turnover_terms_by_setting(rows: DataFrame, settings: pd.DataFrame) -> DataFrame:
+    """Like :func:`turnover_terms`, under many settings at once: ``terms`` has one value per row of ``settings``.
+
+    ``rows`` needs series_id, date_id, family, valid, median, var and
+    tail_quantiles. ``settings`` has the penalties ``w_var``, ``w_tail``,
+    ``w_cvar`` and ``w_turnover``, the number of quantiles ``n_levels`` and of past
+    outputs ``n_anchor`` to use, and the share ``w_naive`` of the naive signal.
+    """
+    one = {name: settings[name].to_numpy() for name in settings}
+    every, reach = np.arange(len(settings)), int(settings["n_anchor"].max())
+    recent = np.arange(reach)[:, None] < one["n_anchor"]
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date_id", kind="stable")
+        terms = np.ones((len(pdf), len(settings)))
+        past = np.full((reach, len(settings)), ANCHOR_START)
+        for place, (valid, median, var, quantiles) in enumerate(zip(*(pdf[c] for c in ("valid", "median", "var", "tail_quantiles")), strict=True)):
+            if not valid:
+                continue
+            levels = np.arange(1, len(quantiles) + 1)
+            means = np.cumsum(quantiles) / levels
+            squares = np.cumsum(np.square(quantiles)) / levels
+            cvar = means[one["n_levels"] - 1]
+            tail_var = np.maximum(squares[one["n_levels"] - 1] - cvar**2, 0)
+            anchor = (past * recent).sum(0) / one["n_anchor"]
+            weights = [dict(var=one["w_var"][c], tail=one["w_tail"][c], cvar=one["w_cvar"][c], anchor=one["w_turnover"][c]) for c in every]
+            chosen = np.array([utility_position_py(median, var, cvar[c], tail_var[c], anchor[c], weights[c]) for c in every])
+            naive = np.clip(139.36 * median + 0.449 * cvar + 1, 0, 2)
+            terms[place] = (1 - one["w_naive"]) * chosen + one["w_naive"] * naive
+            past = np.vstack([chosen, past[:-1]])
+        return pdf[["series_id", "date_id", "family"]].assign(terms=list(terms))
+
+    slim = rows.select("series_id", "date_id", "family", F.coalesce("valid", F.lit(False)).alias("valid"), "median", "var", "tail_quantiles")
+    return slim.groupBy("series_id", "family").applyInPandas(replay, "series_id long, date_id long, family string, terms array<double>")
+
+
 def online_linear_path(u: np.ndarray, y: np.ndarray, eta: float, alpha: float,
                        w0=None, b0: float = 0.0):
     """Forecast first, then one gradient step on the previous row.

@@ -183,8 +183,8 @@ def threshold_rules(f, level_4, level_5, tau) -> tuple[Column, Column]:
     return F.when(f > 0, level_4).otherwise(F.lit(0.0)), F.when(f > tau, level_5).otherwise(F.lit(0.0))
 
 
-def best_candidate(rows: DataFrame, candidates: list[dict[str, float]], position) -> DataFrame:
-    """The candidate whose position errs least against the return, its mean squared error and the rows used.
+def candidate_errors(rows: DataFrame, candidates: list[dict[str, float]], position) -> DataFrame:
+    """Mean squared error of every candidate's position against the return, its place in the list and the rows used.
 
     ``rows`` holds forecasts ``f`` and returns ``r``; ``position`` maps the
     candidate's column name to a position. Candidates are expanded inside the
@@ -198,17 +198,23 @@ def best_candidate(rows: DataFrame, candidates: list[dict[str, float]], position
     errors = expanded.groupBy("c").agg(
         F.avg(F.pow(position("c") - F.col("r"), 2)).alias("mse"), F.count(F.lit(1)).alias("n_rows")
     )
-    return errors.orderBy("mse", "c.place").limit(1).select(*(f"c.{name}" for name in candidates[0]), "mse", "n_rows")
+    return errors.select("c.*", "mse", "n_rows")
 
 
-def best_thresholds(rows: DataFrame, trials: int = 30, seed: int = 42) -> DataFrame:
-    """The two exposure levels and the threshold whose mean position errs least."""
+def best_candidate(rows: DataFrame, candidates: list[dict[str, float]], position) -> DataFrame:
+    """The candidate of :func:`candidate_errors` with the least error."""
+    return candidate_errors(rows, candidates, position).orderBy("mse", "place").limit(1).drop("place")
 
-    def position(c: str) -> Column:
-        first, second = threshold_rules("f", F.col(f"{c}.level_4"), F.col(f"{c}.level_5"), F.col(f"{c}.tau"))
-        return (first + second) / 2
 
-    return best_candidate(rows, threshold_candidates(trials, seed), position)
+def threshold_position(c: str) -> Column:
+    """Mean of both threshold rules under the candidate in column ``c``."""
+    first, second = threshold_rules("f", F.col(f"{c}.level_4"), F.col(f"{c}.level_5"), F.col(f"{c}.tau"))
+    return (first + second) / 2
+
+
+def best_thresholds(rows: DataFrame, trials: int = 30, seed: int = 42) -> DataFrame:
+    """The two exposure levels and the threshold whose mean position errs least."""
+    return best_candidate(rows, threshold_candidates(trials, seed), threshold_position)
 
 
 def best_weights(rows: DataFrame, rules: list[Column], trials: int = 30, seed: int = 42) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from tidemark import schema
 from tidemark.operators import folds
 from tidemark.operators.boosting import Booster, BoosterFit, TreeModel, booster_errors, fit_boosters, forecast_column
+from tidemark.operators.extra_trees import ExtraTrees, fit_extra_trees
 from tidemark.operators.online import WARM_UP
 from tidemark.plans.indicators import hybrid_features
 from tidemark.plans.serving import backfill_labels
@@ -51,11 +52,9 @@ BOOSTERS = {
 }
 STACK = ("stack_a", "stack_b", "stack_c")
 
-# Forest settings: a random forest and an extra-trees style forest (no bootstrap).
-FOREST_PRESETS = {
-    "forest": dict(numTrees=100, maxDepth=15, minInstancesPerNode=3, featureSubsetStrategy="sqrt", bootstrap=True),
-    "extra_trees": dict(numTrees=100, maxDepth=12, minInstancesPerNode=3, featureSubsetStrategy="sqrt", bootstrap=False),
-}
+# Settings of the random forest, and of the forest whose trees cut at random places.
+FOREST = dict(numTrees=100, maxDepth=15, minInstancesPerNode=3, featureSubsetStrategy="sqrt", bootstrap=True)
+EXTRA_TREES = ExtraTrees(trees=100, depth=10, least_rows=3)
 
 INDICATORS = ("lag_fr_1", "lag_fr_2", "lag_fr_3", "lag_fr_5", "lag_fr_10", "lag_fr_22",
               "lag_rf_1", "lag_rf_2", "lag_rf_3", "lag_rf_5", "lag_rf_10", "lag_rf_22",
@@ -133,25 +132,18 @@ def boosted_tree_forecasts(spark: SparkSession, base_dir: str, booster: Booster
     return served.select("series_id", "date_id", forecast_column(served, model, MODEL_FEATURES).alias("forecast"))
 
 
-def random_forest_forecasts(spark: SparkSession, base_dir: str,
-                            presets=("forest", "extra_trees")) -> DataFrame:
-    """A random forest and an extra-trees style forest forecasting each serving row's return."""
+def random_forest_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A random forest and a forest of trees with random cuts (``extra_trees``) forecasting each serving row's return."""
     table = saved_model_table(spark, base_dir)
-    train = training(table)
-    served = table.where(F.col("source") == "serving")
-    fitted = fit_concurrently([
-        (lambda name=name: Pipeline(stages=[assembler(), RandomForestRegressor(
-            featuresCol="features", labelCol=Y, seed=11, **FOREST_PRESETS[name])]).fit(train))
-        for name in presets
+    train, served = training(table), table.where(F.col("source") == "serving")
+    forest, extra = fit_concurrently([
+        lambda: Pipeline(stages=[assembler(), RandomForestRegressor(featuresCol="features", labelCol=Y, seed=11, **FOREST)]).fit(train),
+        lambda: fit_extra_trees(train, MODEL_FEATURES, Y, EXTRA_TREES, seed=11),
     ])
-    outs = [
-        model.transform(served).select(
-            "series_id", "date_id", F.lit(name).alias("model"),
-            F.col("prediction").alias("forecast"),
-        )
-        for name, model in zip(presets, fitted)
-    ]
-    return outs[0].unionByName(outs[1]) if len(outs) == 2 else outs[0]
+    names = ["series_id", "date_id"]
+    return forest.transform(served).select(*names, F.lit("forest").alias("model"), F.col("prediction").alias("forecast")).unionByName(
+        served.select(*names, F.lit("extra_trees").alias("model"), forecast_column(served, extra, MODEL_FEATURES).alias("forecast"))
+    )
 
 
 def fit_stack(table: DataFrame, features, label: str, k: int, boosters: dict[str, Booster], fold: str = "block"):
