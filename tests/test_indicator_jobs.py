@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tidemark import schema
@@ -128,3 +129,16 @@ def test_blend_weight_schedules(spark, data_root, dataset):
         np.testing.assert_array_equal(g["w_regime"].to_numpy(dtype=float), w_regime)
         np.testing.assert_array_equal(g["w_ratio"].to_numpy(dtype=float), w_ratio)
         np.testing.assert_array_equal(g["w_shock"].to_numpy(dtype=float), np.array(w_shock))
+
+
+def test_rolling_standardize_keeps_its_digits_far_from_zero(spark):
+    rng = np.random.default_rng(5)
+    steady = 1e6 + rng.normal(size=1200)
+    drifting = np.linspace(0, 1e6, 1200) + rng.normal(size=1200)
+    rows = pd.DataFrame({"series_id": 1, "date_id": np.arange(1200), "steady": steady, "drifting": drifting})
+    got = indicators.rolling_standardize(spark.createDataFrame(rows), ["steady", "drifting"]).toPandas().sort_values("date_id")
+    for name in ("steady", "drifting"):
+        for place in (10, 29, 251, 252, 253, 700, 1199):
+            frame = rows[name].to_numpy()[max(0, place - 251) : place + 1].astype(np.longdouble)
+            want = (frame[-1] - frame.mean()) / (frame.std(ddof=1) + 1e-8) if place >= 29 else 0
+            assert got[f"z_{name}"].iloc[place] == pytest.approx(float(want), abs=1e-9)

@@ -6,6 +6,7 @@ twenty lower-tail quantiles (levels 0.01 ... 0.20) and a log variance.
 
 from __future__ import annotations
 
+import json
 import random
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -190,10 +191,9 @@ def candidate_errors(rows: DataFrame, candidates: list[dict[str, float]], positi
     candidate's column name to a position. Candidates are expanded inside the
     scan and folded into partial sums, so the expanded rows are never shuffled.
     """
-    array = F.array(*[
-        F.struct(F.lit(place).alias("place"), *[F.lit(float(value)).alias(name) for name, value in one.items()])
-        for place, one in enumerate(candidates)
-    ])
+    listed = json.dumps([{"place": place, **one} for place, one in enumerate(candidates)])
+    kind = ", ".join(f"{name}: double" for name in candidates[0])
+    array = F.from_json(F.lit(listed), f"array<struct<place: int, {kind}>>")
     expanded = rows.where("f is not null and r is not null").select("f", "r", F.explode(array).alias("c"))
     errors = expanded.groupBy("c").agg(
         F.avg(F.pow(position("c") - F.col("r"), 2)).alias("mse"), F.count(F.lit(1)).alias("n_rows")

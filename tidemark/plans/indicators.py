@@ -52,18 +52,20 @@ def rolling_standardize(df: DataFrame, cols, n: int = 252, min_rows: int = 30,
     column. Instead rows are cut into blocks of n: the frame is the current
     block's prefix plus the tail of the previous block, and both come from
     running sums inside a block (previous block total minus its prefix up to the
-    same offset). Every term is O(1) per row, all columns share the same three
-    window specs, and sums never run over more than one block, which keeps the
-    rounding of the moment formula at the size of one frame.
+    same offset). Every term is O(1) per row, and all columns share the same three
+    window specs. A block's sums are taken about its first value, and those of the
+    previous block are moved to it, so no digits are lost when values lie far from 0.
     """
     t = schema.TIME
     ordered = Window.partitionBy(*keys).orderBy(t)
     filled = df.na.fill(0.0, list(cols)).withColumn("_i", F.row_number().over(ordered) - 1)
     staged = filled.withColumns({"_blk": F.floor(F.col("_i") / n), "_off": F.col("_i") % n})
     in_block = Window.partitionBy(*keys, "_blk").orderBy(t).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumns({f"_ref_{c}": F.first(c).over(in_block) for c in cols})
+    away = {c: F.col(c) - F.col(f"_ref_{c}") for c in cols}
     staged = staged.withColumns(
-        {f"_p1_{c}": F.sum(c).over(in_block) for c in cols}
-        | {f"_p2_{c}": F.sum(F.col(c) * F.col(c)).over(in_block) for c in cols}
+        {f"_p1_{c}": F.sum(away[c]).over(in_block) for c in cols}
+        | {f"_p2_{c}": F.sum(away[c] * away[c]).over(in_block) for c in cols}
     )
     staged = staged.withColumn("_end", F.col("_off") == n - 1)
     # Blocks number the rows in date order, so (block, date) is the same row
@@ -72,23 +74,25 @@ def rolling_standardize(df: DataFrame, cols, n: int = 252, min_rows: int = 30,
     by_block = Window.partitionBy(*keys).orderBy("_blk", t)
     before = by_block.rowsBetween(Window.unboundedPreceding, -1)
     has_prev = F.col("_blk") > 0
-    moments = {}
+    tails = {}
     for c in cols:
         for m in ("_p1_", "_p2_"):
-            p = F.col(f"{m}{c}")
-            carry = F.last(F.when(F.col("_end"), p), True).over(before)
-            tail = carry - F.lag(p, n).over(by_block)
-            moments[f"{m}w_{c}"] = p + F.when(has_prev, tail).otherwise(F.lit(0.0))
-    staged = staged.withColumns(moments)
+            carry = F.last(F.when(F.col("_end"), F.col(f"{m}{c}")), True).over(before)
+            tails[f"{m}t_{c}"] = F.when(has_prev, carry - F.lag(f"{m}{c}", n).over(by_block)).otherwise(F.lit(0.0))
+        moved = F.lag(f"_ref_{c}", n).over(by_block) - F.col(f"_ref_{c}")
+        tails[f"_by_{c}"] = F.when(has_prev, moved).otherwise(F.lit(0.0))
+    staged = staged.withColumns(tails)
     size = F.least(F.col("_i") + 1, F.lit(n)).cast("double")
     out = {}
     for c in cols:
-        s1, s2 = F.col(f"_p1_w_{c}"), F.col(f"_p2_w_{c}")
+        tail, by, rows = F.col(f"_p1_t_{c}"), F.col(f"_by_{c}"), F.lit(n - 1) - F.col("_off")
+        s1 = F.col(f"_p1_{c}") + tail + rows * by
+        s2 = F.col(f"_p2_{c}") + F.col(f"_p2_t_{c}") + by * (2 * tail + rows * by)
         mean = s1 / size
         var = F.greatest((s2 - s1 * mean) / (size - 1), F.lit(0.0))
-        z = div(F.col(c) - mean, F.sqrt(var) + F.lit(1e-8))
+        z = div(away[c] - mean, F.sqrt(var) + F.lit(1e-8))
         out[f"{prefix}{c}"] = F.when(F.col("_i") + 1 >= min_rows, z).otherwise(F.lit(0.0))
-    helpers = ["_i", "_blk", "_off", "_end"] + [f"{m}{c}" for c in cols for m in ("_p1_", "_p2_", "_p1_w_", "_p2_w_")]
+    helpers = ["_i", "_blk", "_off", "_end"] + [f"{m}{c}" for c in cols for m in ("_ref_", "_p1_", "_p2_", "_p1_t_", "_p2_t_", "_by_")]
     return staged.withColumns(out).drop(*helpers)
 
 
