@@ -78,7 +78,8 @@ def linear_vote_strategy(spark: SparkSession, base_dir: str, k: int = 5, mult: f
     without a model hold the neutral position 1.
     """
     feats = list(VOTE_FEATURES)
-    frame = _vote_frame(spark, base_dir)
+    # Quartiles, folds, fits and served rows all read the filled frame, so its windows run once.
+    frame = _vote_frame(spark, base_dir).select("series_id", "date_id", "source", "label", *feats).checkpoint()
     complete = F.col("label").isNotNull()
     for c in feats:
         complete = complete & F.col(c).isNotNull()
@@ -95,7 +96,7 @@ def linear_vote_strategy(spark: SparkSession, base_dir: str, k: int = 5, mult: f
             cols.append(((F.col(c) - q[1]) / F.when(iqr.isNull() | (iqr == 0), F.lit(1.0)).otherwise(iqr)).alias(c))
         return j.select("series_id", "date_id", "label", *cols)
 
-    train_s = folds.indexed(scaled(train))
+    train_s = folds.indexed(scaled(train)).checkpoint()
     choices = {}
     for kind, grid in (("ridge", penalty_grid(50, -3, 3)), ("lasso", penalty_grid(50, -4, 1))):
         mean = expanding_penalty_search(train_s, ["series_id"], feats, "label", grid, kind, k, min_test=5)
