@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators.windows import ema, rolling_mean, rolling_std, rsi, span_alpha
+from tidemark.operators.windows import carry, ema, frame, rolling_mean, rolling_std, rsi, span_alpha
 
 X = [None, 0.01, -0.02, 0.03, 0.0, 0.02]
 
@@ -89,3 +90,10 @@ def test_pandas_equivalence_without_nulls(spark):
     got = column(ema(series_frame(spark, vals), "x", "y", span_alpha(12)), "y")
     want = pd.Series(vals).ewm(span=12, adjust=False).mean().tolist()
     assert np.allclose(got, want, atol=1e-14)
+
+
+def test_carried_columns_come_back_in_place(spark):
+    df = spark.createDataFrame([(1, 2, None, 5.0), (1, 1, 7, 4.0), (2, 1, 8, None)], "series_id long, date_id long, a int, y double")
+    got = carry(df, ["a", "not there"], lambda rows: rows.withColumn("n", F.count("y").over(frame(2))).where("y > 0 or y is null").drop("y"))
+    assert got.dtypes == [("series_id", "bigint"), ("date_id", "bigint"), ("a", "int"), ("n", "bigint")]
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, 1, 7, 1), (1, 2, None, 2), (2, 1, 8, 0)]
