@@ -10,7 +10,7 @@ from tidemark.functions.numeric import div
 from tidemark.functions.sizing import ratio_weight, regime_label, regime_weight, shock_weight
 from tidemark.operators.indicators import nonnull_zscore
 from tidemark.operators.online import WARM_UP, OnlineModel, linear_forecasts
-from tidemark.operators.windows import rolling_mean
+from tidemark.operators.windows import carry, rolling_mean
 from tidemark.plans.models import MODEL_FEATURES, Y, timeline, training, with_indicators
 from tidemark.sources.tables import history, series_window, with_row_index
 
@@ -39,13 +39,13 @@ def history_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _with_inputs(rows: DataFrame) -> DataFrame:
-    table = with_indicators(rows.withColumn("label", F.col(Y)).na.fill(0.0, [Y, schema.RATE]))
-    return table.withColumns({"mom_22": rolling_mean("x", 22), "served": F.col("source") == "serving"})
+    rows = rows.withColumn("label", F.col(Y)).na.fill(0.0, [Y, schema.RATE])
+    return with_indicators(rows, {"mom_22": rolling_mean("x", 22), "served": F.col("source") == "serving"})
 
 
 def hybrid_training(rows: DataFrame) -> DataFrame:
     """The history rows that the trees learn from: all but the first of each series, whose windows are not full."""
-    return training(with_row_index(rows).where((F.col("row_index") >= WARM_UP) & F.col("label").isNotNull()))
+    return training(carry(rows, MODEL_FEATURES, with_row_index).where((F.col("row_index") >= WARM_UP) & F.col("label").isNotNull()))
 
 
 def hybrid_linear_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
