@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schema
 from tidemark.operators import folds
-from tidemark.operators.boosting import Booster, BoosterFit, fit_boosters, forecast_column
+from tidemark.operators.boosting import Booster, BoosterFit, fit_boosters, forecast_column, random_forest
 from tidemark.operators.extra_trees import ExtraTrees, fit_extra_trees
 from tidemark.plans.models import fit_concurrently
 from tidemark.plans.tail_risk import tail_features
@@ -19,7 +17,7 @@ from tidemark.session import output_dir
 from tidemark.sources.tables import history
 
 BOOSTED = Booster(trees=300, rate=0.05, depth=5, column_share=0.8)
-FOREST = dict(numTrees=100, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="onethird", seed=11)
+FOREST = random_forest(trees=100, depth=10, least_rows=3, node_share=1 / 3)
 EXTRA = ExtraTrees(trees=100, depth=10, least_rows=3)
 
 
@@ -42,18 +40,18 @@ def family_forecasts(rows: DataFrame, features: tuple[str, ...], label: str, k:
     per family.
     """
     test_folds = range(1, k + 1)
-    boosted = fit_boosters(rows, features, label, [BoosterFit(BOOSTED, leave_out=tuple(range(fold, k + 1))) for fold in test_folds], "fold")
-    vectors = VectorAssembler(inputCols=list(features), outputCol="inputs")
-    grower = RandomForestRegressor(featuresCol="inputs", labelCol=label, predictionCol="forest", **FOREST)
+    fits = [BoosterFit(settings, leave_out=tuple(range(fold, k + 1))) for settings in (BOOSTED, FOREST) for fold in test_folds]
+    models = fit_boosters(rows, features, label, fits, "fold")
+    boosted, forests = models[:k], models[k:]
     earlier = [rows.where(F.col("fold") < fold) for fold in test_folds]
-    forests = fit_concurrently([lambda part=part: grower.fit(vectors.transform(part)) for part in earlier])
     extra = fit_concurrently([lambda part=part: fit_extra_trees(part, features, label, EXTRA) for part in earlier])
     means = [part.agg(F.avg(label)).first()[0] for part in earlier]
     parts = []
     for place, fold in enumerate(test_folds):
-        part = forests[place].transform(vectors.transform(rows.where(F.col("fold") == fold)))
+        part = rows.where(F.col("fold") == fold)
         parts.append(part.select(
-            "series_id", "date_id", "fold", F.col(label).alias("realised"), "forest",
+            "series_id", "date_id", "fold", F.col(label).alias("realised"),
+            forecast_column(part, forests[place], features).alias("forest"),
             forecast_column(part, boosted[place], features).alias("boosted"),
             forecast_column(part, extra[place], features).alias("extra"),
             F.lit(means[place]).alias("mean"),
