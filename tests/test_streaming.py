@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tidemark.plans.models import timeline
 from tidemark.plans.strategies import online_hybrid_strategy
 from tidemark.streaming.hybrid import FEATURES, stream_feature_state, stream_online_hybrid
 from tidemark.streaming.ingest import stream_serving_ingest
-from tidemark.streaming.positions import stream_tail_risk_positions
+from tidemark.streaming.positions import stream_rule_positions, stream_tail_risk_positions
+from tidemark.streaming.runner import job_dirs
 from tidemark.testing import same_rows
 
 
@@ -91,6 +94,35 @@ def test_tail_risk_stream_equals_batch_across_restart(spark, data, scratch_dir):
     assert problem is None, problem
 
 
+def test_rule_positions_write_one_file_per_series_and_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/forecast_bank.parquet")
+    schema = "series_id long, date_id long, family string, median double"
+
+    def arrive(k, rows):
+        path = f"{work}/forecast_bank.parquet/part-{k}.parquet"
+        spark.createDataFrame(rows, schema).toPandas().astype({"series_id": "Int64", "date_id": "Int64"}).to_parquet(path, index=False)
+        arrived(path, k)
+
+    def files():
+        return glob.glob(f"{job_dirs(spark, 'stream_rule_positions', work)[1].removeprefix('file:')}/signals/series_id=*/*.parquet")
+
+    series = [1, 2, None]
+    first = [(s, d, "alpha", 0.01) for s in series for d in [*range(40), None]]
+    arrive(0, [*first, *first, (1, 99, "beta", 0.01), (3, 0, "alpha", None)])
+    stream_rule_positions(spark, work)
+    assert len(files()) == 4
+    # Days already read come again with another forecast, beside new days.
+    arrive(1, [(s, d, "alpha", -0.01) for s in series for d in [*range(20, 60), None]])
+    result = stream_rule_positions(spark, work).toPandas()
+    assert len(files()) == 4 + 3
+
+    up = 0.16 * (2 + 2 + 0.80007 + 0.60013 + 0.09) + 0.2 * 0.01
+    expected = [(s, d, up) for s, d, _, _ in first] + [(s, d, 0.0) for s in series for d in range(40, 60)] + [(3, 0, 1.0)]
+    problem = same_rows(result, pd.DataFrame(expected, columns=["series_id", "date_id", "position"]))
+    assert problem is None, problem
+
+
 def test_serving_ingest_keeps_dates_increasing(spark, data):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     split_table(spark, data, work, "serving_feed", ["arrival_id"], 4)

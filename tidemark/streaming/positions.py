stream_rule_positions: write one file per series and batch

Symptom: most CPU goes into writing and reading back tiny files, whose number grows with series times shuffle partitions.
Evidence: state is spread by (series, day), so each of 12 partitions wrote a file for every series: 7,200 files for 600 series and 108,000 positions.
Fix: gather the three output columns by series before the write; state, folders per series and existing checkpoints stay as they are.
Effect: at 1 GB of input CPU 986 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.01 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4718 -> 334 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.08 GB, longest task 30 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 959 -> 195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.01 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,8 +19,10 @@ def stream_rule_positions(spark: SparkSession, base_dir: str, max_files: int | N
     """Stateless six-rule blend per arriving alpha forecast, appended as (date_id, signal) per series.
 
     Repeated (series, day) forecasts are dropped after the first one read, with
-    the keys seen kept in the state store. The file sink commits each batch
-    exactly once through its own log.
+    the keys seen kept in the state store. That state is spread by (series, day),
+    so positions are gathered by series before they are written: a micro-batch
+    then adds one file per series, not one per series and state partition. The
+    file sink commits each batch exactly once through its own log.
     """
     checkpoint, out = job_dirs(spark, "stream_rule_positions", base_dir)
     bank = table_stream(spark, base_dir, "forecast_bank", max_files).where(F.col("family") == "alpha")
@@ -29,7 +31,8 @@ def stream_rule_positions(spark: SparkSession, base_dir: str, max_files: int | N
     signal = weighted_blend([f"rule{k}" for k in range(1, 7)], RULE_WEIGHTS)
     positions = rules.select("series_id", "date_id", signal.alias("signal"))
     run_until_caught_up(
-        positions.writeStream.format("parquet").option("path", f"{out}/signals").partitionBy("series_id"),
+        positions.repartition("series_id").writeStream.format("parquet")
+        .option("path", f"{out}/signals").partitionBy("series_id"),
         checkpoint,
     )
     return spark.read.schema("date_id long, signal double, series_id long").parquet(f"{out}/signals").select(
